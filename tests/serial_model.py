@@ -71,3 +71,70 @@ def saga(accounts, requests):
             book[o]["version"] += 1
             out[r["txn_id"]] = ("COMPLETADA", 3)
     return out, book
+
+
+def _steps(pasos):
+    st = {}
+    for p in pasos:
+        st.setdefault(p["orden_id"], {}).setdefault(p["numero_paso"], set()).add(p["estado"])
+    return st
+
+
+def compensate(accounts, ordenes, pasos):
+    book = {a["numero_cuenta"]: dict(a) for a in accounts if a["saldo"] is not None}
+    st = _steps(pasos)
+    out = {}
+    todo = sorted((o for o in ordenes if o["estado"] == "COMPENSANDO"),
+                  key=lambda o: (o["timestamp_inicio"], o["orden_id"]))
+    for o in todo:
+        s = st.get(o["orden_id"], {})
+        failed = [n for n, v in sorted(s.items()) if "FALLIDO" in v]
+        if not failed:
+            out[o["orden_id"]] = ("COMPENSANDO", 0)
+            continue
+        f = failed[0]
+        undo2 = f > 2 and "EJECUTADO" in s.get(2, set())
+        undo1 = f > 1 and "EJECUTADO" in s.get(1, set())
+        d = o["datos"]
+        if undo2:
+            dest = None if d is None else d["cuenta_destino"]
+            m = None if d is None else d["monto"]
+            if d is None or m is None or dest is None or dest not in book or book[dest]["saldo"] < m:
+                out[o["orden_id"]] = ("COMPENSANDO", 0)
+                continue
+            book[dest]["saldo"] -= m
+        if undo1 and d is not None and d["cuenta_origen"] in book:
+            book[d["cuenta_origen"]]["version"] -= 1
+        out[o["orden_id"]] = ("COMPENSADA", int(undo1) + int(undo2))
+    return out, book
+
+
+def resume(accounts, ordenes, pasos):
+    book = {a["numero_cuenta"]: dict(a) for a in accounts if a["saldo"] is not None}
+    st = _steps(pasos)
+    out = {}
+    todo = sorted((o for o in ordenes if o["estado"] == "EN PROGRESO"),
+                  key=lambda o: (o["timestamp_inicio"], o["orden_id"]))
+    for o in todo:
+        s = st.get(o["orden_id"], {})
+        if not ("EJECUTADO" in s.get(1, set()) and "EJECUTADO" in s.get(2, set()) and "PENDIENTE" in s.get(3, set())):
+            out[o["orden_id"]] = (o["estado"], o["paso_actual"])
+            continue
+        d = o["datos"]
+        ok = (d is not None and d["monto"] is not None and d["cuenta_origen"] is not None
+              and d["cuenta_destino"] is not None and d["cuenta_origen"] in book
+              and book[d["cuenta_origen"]]["saldo"] >= d["monto"])
+        if ok:
+            book[d["cuenta_origen"]]["saldo"] -= d["monto"]
+            out[o["orden_id"]] = ("COMPLETADA", 3)
+            continue
+        rev = (d is not None and d["monto"] is not None and d["cuenta_destino"] is not None
+               and d["cuenta_destino"] in book and book[d["cuenta_destino"]]["saldo"] >= d["monto"])
+        if rev:
+            book[d["cuenta_destino"]]["saldo"] -= d["monto"]
+            if d["cuenta_origen"] in book:
+                book[d["cuenta_origen"]]["version"] -= 1
+            out[o["orden_id"]] = ("COMPENSADA", 3)
+        else:
+            out[o["orden_id"]] = ("COMPENSANDO", 3)
+    return out, book

@@ -138,3 +138,30 @@ def resume(accounts, ordenes, pasos):
         else:
             out[o["orden_id"]] = ("COMPENSANDO", 3)
     return out, book
+
+
+def fulfil(productos, pedidos, detalle):
+    stock = {p["producto_id"]: p["stock"] for p in productos}
+    known = set(stock)
+    todo = sorted({o["pedido_id"] for o in pedidos
+                   if o["estado"] is not None and o["estado"].strip().lower() == "procesando"})
+    lines = {}
+    for d in detalle:
+        lines.setdefault(d["pedido_id"], []).append(d)
+    out = {}
+    for oid in todo:
+        ls = lines.get(oid, [])
+        ok = bool(ls) and all(d["cantidad"] is not None and d["cantidad"] > 0 and d["precio_unitario"] is not None
+                              and d["producto_id"] in known and stock[d["producto_id"]] is not None for d in ls)
+        if ok:
+            need = {}
+            for d in ls:
+                need[d["producto_id"]] = need.get(d["producto_id"], 0) + d["cantidad"]
+            ok = all(q <= stock[p] for p, q in need.items())
+        if ok:
+            for p, q in need.items():
+                stock[p] -= q
+            out[oid] = (True, sum(d["cantidad"] * d["precio_unitario"] for d in ls))
+        else:
+            out[oid] = (False, None)
+    return out, stock

@@ -15,6 +15,7 @@ CASES = [
     ("run_monthly_revenue_by_category", "MONTHLY_REVENUE_BY_CATEGORY_SQL"),
     ("run_customer_lifetime_summary", "CUSTOMER_LIFETIME_SUMMARY_SQL"),
     ("run_newest_orders_per_customer", "NEWEST_ORDERS_PER_CUSTOMER_SQL"),
+    ("run_order_totals_from_lines", "ORDER_TOTALS_FROM_LINES_SQL"),
 ]
 
 
@@ -26,3 +27,23 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES)
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_as_sql(getattr(retail, job)(spark, odd_dir), odd_dir, getattr(retail, sql))
+
+
+def test_approx_distinct_within_bounds(spark, sf001, odd_dir):
+    from tests.helpers import duck
+    for base in (sf001, odd_dir):
+        exact = {}
+        sql = retail.TOP_PRODUCTS_CITY_MONTH_SQL.split("g AS (")[0] + """x AS (SELECT 1)
+        SELECT lower(trim(c.ciudad)), CAST(date_trunc('month', o.fecha_pedido) AS DATE), count(DISTINCT o.pedido_id),
+               count(DISTINCT o.cliente_id)
+        FROM o JOIN cur c ON o.cliente_id = c.cliente_id
+        WHERE o.fecha_pedido >= DATE '2024-01-01' AND lower(trim(o.estado)) = 'completado' GROUP BY 1, 2"""
+        for city, mes, n, k in duck(base).execute(sql).fetchall():
+            exact[(city, mes)] = (n, k)
+        got = {(r.ciudad, r.mes): (r.pedidos, r.clientes_aprox)
+               for r in retail.run_approx_unique_customers_city_month(spark, base).collect()}
+        assert set(got) == set(exact)
+        for key, (n, k) in exact.items():
+            gn, gk = got[key]
+            assert gn == n
+            assert (gk == k) if k <= 10 else abs(gk - k) <= 0.05 * k

@@ -9,9 +9,8 @@ in a single task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,39 +34,23 @@ def increasing_ids(df: DataFrame, order: Sequence[Column], start: Column | int,
     return ordered.withColumn(id_col, base + F.monotonically_increasing_id())
 
 
-def _prefix_within_partition(value_col: str, count_col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            counts = pdf[count_col].astype("int64")
-            before = counts.cumsum() - counts + seen
-            seen += int(counts.sum())
-            yield pd.DataFrame({"_pid": pdf["_pid"], value_col: pdf[value_col],
-                                "_before": before, count_col: counts})
-    return run
-
-
 def global_rank(df: DataFrame, value_col: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
     """``RANK() OVER (ORDER BY value_col)``: ties share a rank and leave gaps; nulls rank last.
 
-    Works on the histogram of distinct values: it is range partitioned and
-    sorted, each partition streams a prefix count of its own values, and the
-    totals of earlier partitions (one row per partition) are added as
-    offsets.  Equal values always share a partition.
+    Works on the histogram of distinct values: it is range partitioned, each
+    range counts the rows before each value inside it, and the totals of the
+    earlier ranges (one row per range, broadcast) are added as offsets.
+    Equal values always share a range, and no window spans the whole table.
     """
     order = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
     hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = hist.repartitionByRange(order).sortWithinPartitions(order).withColumn("_pid", F.spark_partition_id())
-    value_type = df.schema[value_col].dataType
-    schema = T.StructType([
-        T.StructField("_pid", T.IntegerType()), T.StructField(value_col, value_type),
-        T.StructField("_before", T.LongType()), T.StructField("_n", T.LongType()),
-    ])
-    local = ranged.select("_pid", value_col, "_n").mapInPandas(_prefix_within_partition(value_col, "_n"), schema)
+    ranged = hist.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
     totals = local.groupBy("_pid").agg(F.sum("_n").alias("_tot"))
     offsets = totals.withColumn(
-        "_off", F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_off")
+        "_off", F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0))).select("_pid", "_off")
     ranks = local.join(F.broadcast(offsets), "_pid").select(
         F.col(value_col).alias("_v"), (F.lit(1) + F.col("_off") + F.col("_before")).cast(T.IntegerType()).alias(rank_col))
     return df.join(ranks, F.col(value_col).eqNullSafe(F.col("_v")), "left").drop("_v")

@@ -43,10 +43,12 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     candidates = spark.read.parquet(f"{workdir}/orders")
     demand = (lines.join(candidates.filter("_cand").select("pedido_id"), "pedido_id", "left_semi")
               .groupBy("pedido_id", "producto_id").agg(F.sum("cantidad").cast("bigint").alias("demanda"), F.first("stock").alias("stock")))
+    alone = demand.groupBy("pedido_id").agg(F.bool_and(F.col("demanda") <= F.col("stock")).alias("_fits_alone"))
+    demand = demand.join(alone.filter("_fits_alone").select("pedido_id"), "pedido_id", "left_semi")
     demand.write.parquet(f"{workdir}/demand")
     demand = spark.read.parquet(f"{workdir}/demand")
     prior = Window.partitionBy("producto_id").orderBy("pedido_id").rowsBetween(Window.unboundedPreceding, -1)
-    accepted = candidates.filter("_cand").select("pedido_id", F.lit(True).alias("ok"))
+    accepted = demand.select("pedido_id").distinct().select("pedido_id", F.lit(True).alias("ok"))
     rounds = 0
     while True:
         rounds += 1

@@ -121,56 +121,79 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
                        max_rounds: int | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Exact serial acceptance of transfers whose credits may fund later debits.
 
-    ``candidates``: ``rid`` string, ``ord`` bigint (serial order), ``origin``,
-    ``dest`` (strings), ``amt`` cents, ``moves`` (an accepted request moves
-    money; false for a check-only request).  Every origin must be an account.
-    ``accounts``: ``acct``, ``amt`` (starting cents).
-
-    Returns ``(decisions, balances, rounds)``: ``rid, accepted`` per candidate,
-    ``acct, balance`` per account after the whole batch, and the number of
-    fold rounds run.  ``max_rounds`` (None: until the fixed point, which is
+    ``candidates``: ``rid`` string, ``ord`` bigint (serial order, unique),
+    ``origin``, ``dest`` (strings), ``amt`` cents, ``moves`` (an accepted
+    request moves money; false for a check-only request).  Every origin must
+    be an account.  ``accounts``: ``acct``, ``amt`` (starting cents).
+
+    Round 1 folds every debit with no credits.  Each later round uses the
+    credits accepted in the round before.  Decisions before the first one
+    that changed in the previous round can no longer change, so a round
+    only folds the requests from that point on, starting from balances
+    summed over the settled prefix; the work per round shrinks as the
+    settled prefix grows.
+
+    Returns ``(decisions, balances, rounds)``: ``rid, accepted`` per
+    candidate, ``acct, balance`` per account after the whole batch, and the
+    number of fold rounds.  ``max_rounds`` (None: until the fixed point,
     reached in at most one round per candidate plus one) raises when hit.
     """
     spark = candidates.sparkSession
     cand_path = f"{workdir}/candidates"
     candidates.select("rid", "ord", "origin", "dest", "amt", "moves").write.parquet(cand_path)
     cand = spark.read.parquet(cand_path)
-    opens = accounts.select(F.col("acct"), F.lit(OPEN).alias("kind"), F.col("amt"),
-                            F.lit(None).cast("string").alias("rid"), F.lit(None).cast("bigint").alias("ord"),
-                            F.lit(-1).alias("_k"))
-    self_t = F.col("origin") == F.col("dest")
+    moving = F.col("moves") & (F.col("origin") != F.col("dest"))
     debits = cand.select(F.col("origin").alias("acct"),
-                         F.when(F.col("moves") & ~self_t, F.lit(DEBIT)).otherwise(F.lit(PROBE)).alias("kind"),
+                         F.when(moving, F.lit(DEBIT)).otherwise(F.lit(PROBE)).alias("kind"),
                          "amt", "rid", "ord", F.lit(1).alias("_k"))
-    prev = None
-    rounds = 0
-    while True:
+    order = [F.col("ord").asc_nulls_first(), F.col("_k")]
+
+    def opens(balance: DataFrame) -> DataFrame:
+        return balance.select("acct", F.lit(OPEN).alias("kind"), "amt", F.lit(None).cast("string").alias("rid"),
+                              F.lit(None).cast("bigint").alias("ord"), F.lit(-1).alias("_k"))
+
+    def net_of(decisions: DataFrame, below: int | None) -> DataFrame:
+        """Starting balances plus the money moved by accepted requests with ``ord < below``."""
+        acc = cand.filter(moving).join(decisions.filter("accepted").select("rid"), "rid", "left_semi")
+        if below is not None:
+            acc = acc.filter(F.col("ord") < F.lit(below))
+        legs = acc.select(F.explode(F.array(
+            F.struct(F.col("origin").alias("acct"), (-F.col("amt")).alias("amt")),
+            F.struct(F.col("dest").alias("acct"), F.col("amt").alias("amt")))).alias("l")).select("l.*")
+        moved = legs.groupBy("acct").agg(F.sum("amt").alias("_d"))
+        return (accounts.join(moved, "acct", "left")
+                .select("acct", (F.col("amt") + F.coalesce(F.col("_d"), F.lit(0))).alias("amt")))
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{workdir}/{name}")
+        return spark.read.parquet(f"{workdir}/{name}")
+
+    folded = fold_accounts(opens(accounts).unionByName(debits), order)
+    decisions = save(folded.filter(F.col("kind") >= DEBIT).select("rid", "accepted"), "round_0001")
+    frontier = (decisions.filter("accepted").join(cand.select("rid", "ord"), "rid")
+                .agg(F.min("ord")).first()[0])
+    rounds = 1
+    while frontier is not None:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        if prev is None:
-            events = opens.unionByName(debits)
-        else:
-            credits = (cand.filter(F.col("moves") & ~self_t)
-                       .join(prev.filter("accepted").select("rid"), "rid", "left_semi")
-                       .select(F.col("dest").alias("acct"), F.lit(CREDIT).alias("kind"), "amt", "rid", "ord",
-                               F.lit(0).alias("_k")))
-            events = opens.unionByName(debits).unionByName(credits)
-        folded = fold_accounts(events, [F.col("ord").asc_nulls_first(), F.col("_k")])
-        path = f"{workdir}/round_{rounds:04d}"
-        folded.write.parquet(path)
-        folded = spark.read.parquet(path)
-        decisions = folded.filter(F.col("kind") >= DEBIT).select("rid", "accepted")
-        if prev is None:
-            changed = decisions.filter("accepted").join(cand.filter(F.col("moves") & ~self_t), "rid", "left_semi") \
-                .limit(1).count()
-        else:
-            changed = (decisions.join(prev.withColumnRenamed("accepted", "_prev"), "rid")
-                       .filter(F.col("accepted") != F.col("_prev")).limit(1).count())
-        prev = decisions
-        if changed == 0:
-            balances = folded.filter(F.col("kind") == OPEN).select("acct", "balance")
-            return decisions, balances, rounds
+        start = net_of(decisions, frontier)
+        credits = (cand.filter(moving & (F.col("ord") >= F.lit(frontier)))
+                   .join(decisions.filter("accepted").select("rid"), "rid", "left_semi")
+                   .select(F.col("dest").alias("acct"), F.lit(CREDIT).alias("kind"), "amt", "rid", "ord",
+                           F.lit(0).alias("_k")))
+        tail = debits.filter(F.col("ord") >= F.lit(frontier))
+        folded = fold_accounts(opens(start).unionByName(tail).unionByName(credits), order)
+        fresh = folded.filter(F.col("kind") >= DEBIT).select("rid", "accepted")
+        fresh = save(fresh, f"round_{rounds:04d}_tail")
+        diff = (fresh.join(decisions.withColumnRenamed("accepted", "_prev"), "rid")
+                .filter(F.col("accepted") != F.col("_prev")).join(cand.select("rid", "ord"), "rid")
+                .agg(F.min("ord")).first()[0])
+        settled = decisions.join(cand.filter(F.col("ord") < F.lit(frontier)).select("rid"), "rid", "left_semi")
+        decisions = save(settled.unionByName(fresh), f"round_{rounds:04d}")
+        frontier = diff
+    balances = net_of(decisions, None).select("acct", F.col("amt").alias("balance"))
+    return decisions, balances, rounds
 
 
 def single_pass(candidates: DataFrame, accounts: DataFrame, order: Sequence[str]) -> DataFrame:

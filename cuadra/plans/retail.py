@@ -139,12 +139,27 @@ WHERE lower(trim(c.ciudad)) = 'chiclayo' AND o.fecha_pedido >= DATE '2025-01-01'
 """
 
 
-def order_line_enriched(clientes: DataFrame, pedidos: DataFrame, detalle: DataFrame, productos: DataFrame) -> DataFrame:
-    """One wide row per order line with its order, customer and product."""
+JOIN_HINTS = ("broadcast", "shuffle_hash", "merge", "shuffle_replicate_nl")
+
+
+def order_line_enriched(clientes: DataFrame, pedidos: DataFrame, detalle: DataFrame, productos: DataFrame,
+                        join_hint: str | None = None) -> DataFrame:
+    """One wide row per order line with its order, customer and product.
+
+    ``join_hint`` forces one join strategy for the three joins (one of
+    ``JOIN_HINTS``); every strategy returns the same rows.  Without it
+    Spark chooses, and adaptive execution broadcasts a side whose measured
+    size is under the broadcast threshold.  The nested-loop strategy is
+    quadratic and only suits small inputs.
+    """
     customers = current_customers(clientes).select("cliente_id", "ciudad")
     orders = distinct_rows(pedidos).select("pedido_id", "cliente_id", "fecha_pedido", "estado", "total")
     lines = distinct_rows(detalle)
     products = distinct_rows(productos).select("producto_id", "nombre_producto", "categoria")
+    if join_hint:
+        if join_hint not in JOIN_HINTS:
+            raise ValueError(f"unknown join strategy {join_hint!r}")
+        orders, customers, products = (orders.hint(join_hint), customers.hint(join_hint), products.hint(join_hint))
     return (lines.join(orders, "pedido_id").join(customers, "cliente_id").join(products, "producto_id")
             .select("detalle_id", "pedido_id", "producto_id", "cantidad", "precio_unitario", "fecha_pedido",
                     "estado", "total", "cliente_id", "ciudad", "nombre_producto", "categoria",

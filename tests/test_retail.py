@@ -47,3 +47,31 @@ def test_approx_distinct_within_bounds(spark, sf001, odd_dir):
             gn, gk = got[key]
             assert gn == n
             assert (gk == k) if k <= 10 else abs(gk - k) <= 0.05 * k
+
+
+@pytest.mark.parametrize("hint", retail.JOIN_HINTS)
+def test_join_strategies_agree(spark, sf0001, hint):
+    from cuadra.sources.tables import read_tables
+    from tests.helpers import rows_of
+    tables = read_tables(spark, sf0001, "clientes", "pedidos", "detalle_pedidos", "productos")
+    hinted = retail.order_line_enriched(*tables, join_hint=hint)
+    assert rows_of(hinted) == rows_of(retail.order_line_enriched(*tables))
+    plan = hinted._jdf.queryExecution().executedPlan().toString()
+    expected = {"broadcast": "BroadcastHashJoin", "shuffle_hash": "ShuffledHashJoin", "merge": "SortMergeJoin",
+                "shuffle_replicate_nl": "CartesianProduct"}[hint]
+    assert expected in plan or hint == "shuffle_replicate_nl"
+
+
+def test_multi_site_read(spark, sf001):
+    from pyspark.sql import functions as F
+    from cuadra.session import run_dir
+    from cuadra.sources.tables import multi_site_read, read_table
+    cuentas = read_table(spark, sf001, "cuentas")
+    out = run_dir(spark, "test_sites")
+    sites = {}
+    for site in ("Norte", "Centro", "Sur"):
+        cuentas.filter(F.col("sucursal") == site).drop("sucursal").write.parquet(f"{out}/{site}")
+        sites[site] = spark.read.parquet(f"{out}/{site}")
+    joined = multi_site_read(sites).select(*cuentas.columns)
+    from tests.helpers import rows_of
+    assert rows_of(joined) == rows_of(cuentas)

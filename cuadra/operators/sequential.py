@@ -40,7 +40,7 @@ FOLD_OUT = T.StructType([
 ])
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_partition(batches: Iterator[pd.DataFrame], keep: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
     cur = None
     bal = 0
     for pdf in batches:
@@ -87,19 +87,26 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         b -= mm
             bal = b
         ev = kind >= DEBIT
-        yield pd.DataFrame({"acct": acct[ev], "rid": rid[ev], "kind": kind[ev].astype("int32"),
+        out = pd.DataFrame({"acct": acct[ev], "rid": rid[ev], "kind": kind[ev].astype("int32"),
                             "accepted": accepted[ev], "balance": np.zeros(int(ev.sum()), dtype=np.int64)})
+        for c in keep:
+            out[c] = pdf[c].to_numpy()[ev]
+        yield out
         if out_acct:
-            yield pd.DataFrame({"acct": out_acct, "rid": [None] * len(out_acct),
-                                "kind": np.full(len(out_acct), OPEN, dtype="int32"),
-                                "accepted": np.zeros(len(out_acct), dtype=bool),
-                                "balance": np.array(out_bal, dtype=np.int64)})
+            yield _open_rows(out_acct, out_bal, keep)
     if cur is not None:
-        yield pd.DataFrame({"acct": [cur], "rid": [None], "kind": np.array([OPEN], dtype="int32"),
-                            "accepted": [False], "balance": np.array([bal], dtype=np.int64)})
+        yield _open_rows([cur], [bal], keep)
 
 
-def fold_accounts(events: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _open_rows(accts: list, bals: list, keep: Sequence[str]) -> pd.DataFrame:
+    out = pd.DataFrame({"acct": accts, "rid": [None] * len(accts), "kind": np.full(len(accts), OPEN, dtype="int32"),
+                        "accepted": np.zeros(len(accts), dtype=bool), "balance": np.array(bals, dtype=np.int64)})
+    for c in keep:
+        out[c] = None
+    return out
+
+
+def fold_accounts(events: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ()) -> DataFrame:
     """Run the ordered balance fold.
 
     ``events`` has ``acct`` (string), ``kind`` (OPEN: starting balance,
@@ -107,14 +114,17 @@ def fold_accounts(events: DataFrame, order: Sequence[Column | str]) -> DataFrame
     (cents, bigint), ``rid`` (string id of the request) and the ``order``
     columns.  OPEN rows must sort first in their account.  The output holds
     one row per DEBIT or PROBE with ``accepted`` and one OPEN row per account
-    carrying its final ``balance``.
+    carrying its final ``balance``.  Columns named in ``keep`` are passed
+    through on the DEBIT and PROBE rows (null on OPEN rows).
     """
-    cols = ["acct", "kind", "amt", "rid"]
+    cols = ["acct", "kind", "amt", "rid"] + [c for c in keep if c not in ("acct", "kind", "amt", "rid")]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     prepared = (events.repartition("acct")
                 .sortWithinPartitions(F.col("acct"), *order_cols)
                 .select(*cols))
-    return prepared.mapInPandas(_fold_partition, FOLD_OUT)
+    schema = T.StructType(FOLD_OUT.fields + [events.schema[c] for c in keep])
+    keep = tuple(keep)
+    return prepared.mapInPandas(lambda it: _fold_partition(it, keep), schema)
 
 
 def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
@@ -131,7 +141,8 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
     that changed in the previous round can no longer change, so a round
     only folds the requests from that point on, starting from balances
     summed over the settled prefix; the work per round shrinks as the
-    settled prefix grows.
+    settled prefix grows.  Request columns and the previous decision ride
+    through the fold, so a round needs no join back to the requests.
 
     Returns ``(decisions, balances, rounds)``: ``rid, accepted`` per
     candidate, ``acct, balance`` per account after the whole batch, and the
@@ -139,61 +150,77 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
     reached in at most one round per candidate plus one) raises when hit.
     """
     spark = candidates.sparkSession
-    cand_path = f"{workdir}/candidates"
-    candidates.select("rid", "ord", "origin", "dest", "amt", "moves").write.parquet(cand_path)
-    cand = spark.read.parquet(cand_path)
+    keep = ["amt", "ord", "origin", "dest", "moves", "_prev"]
     moving = F.col("moves") & (F.col("origin") != F.col("dest"))
-    debits = cand.select(F.col("origin").alias("acct"),
-                         F.when(moving, F.lit(DEBIT)).otherwise(F.lit(PROBE)).alias("kind"),
-                         "amt", "rid", "ord", F.lit(1).alias("_k"))
     order = [F.col("ord").asc_nulls_first(), F.col("_k")]
 
     def opens(balance: DataFrame) -> DataFrame:
         return balance.select("acct", F.lit(OPEN).alias("kind"), "amt", F.lit(None).cast("string").alias("rid"),
-                              F.lit(None).cast("bigint").alias("ord"), F.lit(-1).alias("_k"))
-
-    def net_of(decisions: DataFrame, below: int | None) -> DataFrame:
-        """Starting balances plus the money moved by accepted requests with ``ord < below``."""
-        acc = cand.filter(moving).join(decisions.filter("accepted").select("rid"), "rid", "left_semi")
-        if below is not None:
-            acc = acc.filter(F.col("ord") < F.lit(below))
-        legs = acc.select(F.explode(F.array(
+                              F.lit(None).cast("bigint").alias("ord"), F.lit(None).cast("string").alias("origin"),
+                              F.lit(None).cast("string").alias("dest"), F.lit(None).cast("boolean").alias("moves"),
+                              F.lit(None).cast("boolean").alias("_prev"), F.lit(-1).alias("_k"))
+
+    def debit_events(d: DataFrame) -> DataFrame:
+        return d.select(F.col("origin").alias("acct"), F.when(moving, F.lit(DEBIT)).otherwise(F.lit(PROBE)).alias("kind"),
+                        "amt", "rid", "ord", "origin", "dest", "moves", F.col("accepted").alias("_prev"),
+                        F.lit(1).alias("_k"))
+
+    def credit_events(d: DataFrame) -> DataFrame:
+        return d.filter(F.col("accepted") & moving).select(
+            F.col("dest").alias("acct"), F.lit(CREDIT).alias("kind"), "amt", "rid", "ord", "origin", "dest", "moves",
+            F.col("accepted").alias("_prev"), F.lit(0).alias("_k"))
+
+    def net_of(d: DataFrame) -> DataFrame:
+        """Starting balances plus the money moved by the accepted requests in ``d``."""
+        legs = d.filter(F.col("accepted") & moving).select(F.explode(F.array(
             F.struct(F.col("origin").alias("acct"), (-F.col("amt")).alias("amt")),
             F.struct(F.col("dest").alias("acct"), F.col("amt").alias("amt")))).alias("l")).select("l.*")
         moved = legs.groupBy("acct").agg(F.sum("amt").alias("_d"))
         return (accounts.join(moved, "acct", "left")
                 .select("acct", (F.col("amt") + F.coalesce(F.col("_d"), F.lit(0))).alias("amt")))
 
+    def decided(folded: DataFrame) -> DataFrame:
+        return folded.filter(F.col("kind") >= DEBIT).select("rid", "ord", "origin", "dest", F.col("amt"), "moves",
+                                                              "accepted", "_prev")
+
     def save(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{workdir}/{name}")
         return spark.read.parquet(f"{workdir}/{name}")
 
-    folded = fold_accounts(opens(accounts).unionByName(debits), order)
-    decisions = save(folded.filter(F.col("kind") >= DEBIT).select("rid", "accepted"), "round_0001")
-    frontier = (decisions.filter("accepted").join(cand.select("rid", "ord"), "rid")
-                .agg(F.min("ord")).first()[0])
+    first = candidates.select("rid", "ord", "origin", "dest", "amt", "moves", F.lit(False).alias("accepted"))
+    folded = fold_accounts(opens(accounts).unionByName(debit_events(first)), order, keep)
+    fresh = save(decided(folded), "round_0001")
+    pieces = [(fresh, None)]
+    frontier = fresh.filter("accepted").agg(F.min("ord")).first()[0]
     rounds = 1
+
+    def current() -> DataFrame:
+        out = None
+        for i, (piece, lo) in enumerate(pieces):
+            hi = pieces[i + 1][1] if i + 1 < len(pieces) else None
+            part = piece
+            if lo is not None:
+                part = part.filter(F.col("ord") >= F.lit(lo))
+            if hi is not None:
+                part = part.filter(F.col("ord") < F.lit(hi))
+            out = part if out is None else out.unionByName(part)
+        return out.select("rid", "ord", "origin", "dest", "amt", "moves", "accepted")
+
     while frontier is not None:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        start = net_of(decisions, frontier)
-        credits = (cand.filter(moving & (F.col("ord") >= F.lit(frontier)))
-                   .join(decisions.filter("accepted").select("rid"), "rid", "left_semi")
-                   .select(F.col("dest").alias("acct"), F.lit(CREDIT).alias("kind"), "amt", "rid", "ord",
-                           F.lit(0).alias("_k")))
-        tail = debits.filter(F.col("ord") >= F.lit(frontier))
-        folded = fold_accounts(opens(start).unionByName(tail).unionByName(credits), order)
-        fresh = folded.filter(F.col("kind") >= DEBIT).select("rid", "accepted")
-        fresh = save(fresh, f"round_{rounds:04d}_tail")
-        diff = (fresh.join(decisions.withColumnRenamed("accepted", "_prev"), "rid")
-                .filter(F.col("accepted") != F.col("_prev")).join(cand.select("rid", "ord"), "rid")
-                .agg(F.min("ord")).first()[0])
-        settled = decisions.join(cand.filter(F.col("ord") < F.lit(frontier)).select("rid"), "rid", "left_semi")
-        decisions = save(settled.unionByName(fresh), f"round_{rounds:04d}")
-        frontier = diff
-    balances = net_of(decisions, None).select("acct", F.col("amt").alias("balance"))
-    return decisions, balances, rounds
+        now = current()
+        start = net_of(now.filter(F.col("ord") < F.lit(frontier)))
+        tail = now.filter(F.col("ord") >= F.lit(frontier))
+        events = opens(start).unionByName(debit_events(tail)).unionByName(credit_events(tail))
+        folded = fold_accounts(events, order, keep)
+        fresh = save(decided(folded), f"round_{rounds:04d}")
+        pieces.append((fresh, frontier))
+        frontier = fresh.filter(F.col("accepted") != F.col("_prev")).agg(F.min("ord")).first()[0]
+    decisions = current()
+    balances = net_of(decisions).select("acct", F.col("amt").alias("balance"))
+    return decisions.select("rid", "accepted"), balances, rounds
 
 
 def single_pass(candidates: DataFrame, accounts: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -48,24 +48,48 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     demand.write.parquet(f"{workdir}/demand")
     demand = spark.read.parquet(f"{workdir}/demand")
     prior = Window.partitionBy("producto_id").orderBy("pedido_id").rowsBetween(Window.unboundedPreceding, -1)
-    accepted = demand.select("pedido_id").distinct().select("pedido_id", F.lit(True).alias("ok"))
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{workdir}/{name}")
+        return spark.read.parquet(f"{workdir}/{name}")
+
+    # Round 1 assumes every order that fits alone is accepted.  Later rounds refold only the
+    # orders from the first changed decision on: decisions before it can no longer change.
+    pieces = [(save(demand.select("pedido_id").distinct().withColumn("ok", F.lit(True)), "round_0000"), None)]
+
+    def current() -> DataFrame:
+        out = None
+        for i, (piece, lo) in enumerate(pieces):
+            hi = pieces[i + 1][1] if i + 1 < len(pieces) else None
+            part = piece.select("pedido_id", "ok")
+            if lo is not None:
+                part = part.filter(F.col("pedido_id") >= F.lit(lo))
+            if hi is not None:
+                part = part.filter(F.col("pedido_id") < F.lit(hi))
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    frontier = demand.agg(F.min("pedido_id")).first()[0]
     rounds = 0
-    while True:
+    while frontier is not None:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        d = demand.join(accepted.withColumnRenamed("ok", "_prev"), "pedido_id")
-        used = F.coalesce(F.sum(F.when(F.col("_prev"), F.col("demanda")).otherwise(F.lit(0))).over(prior), F.lit(0))
-        fits = d.withColumn("_fits", F.col("demanda") <= F.col("stock") - used)
-        new = fits.groupBy("pedido_id").agg(F.bool_and("_fits").alias("ok"))
-        path = f"{workdir}/round_{rounds:04d}"
-        new.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = (new.join(accepted.withColumnRenamed("ok", "_old"), "pedido_id")
-                   .filter(F.col("ok") != F.col("_old")).limit(1).count())
-        accepted = new
-        if changed == 0:
-            break
+        now = current()
+        settled = (demand.filter(F.col("pedido_id") < F.lit(frontier))
+                   .join(now.filter("ok").select("pedido_id"), "pedido_id", "left_semi")
+                   .groupBy("producto_id").agg(F.sum("demanda").alias("_base")))
+        tail = (demand.filter(F.col("pedido_id") >= F.lit(frontier))
+                .join(now.withColumnRenamed("ok", "_prev"), "pedido_id")
+                .join(settled, "producto_id", "left"))
+        used = (F.coalesce(F.col("_base"), F.lit(0))
+                + F.coalesce(F.sum(F.when(F.col("_prev"), F.col("demanda")).otherwise(F.lit(0))).over(prior), F.lit(0)))
+        fits = tail.withColumn("_fits", F.col("demanda") <= F.col("stock") - used)
+        new = fits.groupBy("pedido_id").agg(F.bool_and("_fits").alias("ok"), F.first("_prev").alias("_prev"))
+        new = save(new, f"round_{rounds:04d}")
+        pieces.append((new, frontier))
+        frontier = new.filter(F.col("ok") != F.col("_prev")).agg(F.min("pedido_id")).first()[0]
+    accepted = current()
     result = candidates.join(accepted, "pedido_id", "left").select(
         "pedido_id", F.coalesce(F.col("ok"), F.lit(False)).alias("confirmado"),
         F.when(F.coalesce(F.col("ok"), F.lit(False)), F.col("_total")).alias("total"))

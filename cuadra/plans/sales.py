@@ -189,13 +189,36 @@ def partition_sales_by_year(ventas: DataFrame, years=YEARS) -> DataFrame:
 
 
 def load_partitioned_sales(ventas: DataFrame, table_path: str, quarantine_path: str, years=YEARS) -> DataFrame:
-    """Write the yearly (and monthly) partitioned table and its quarantine; report rows per partition."""
-    routed = partition_sales_by_year(ventas, years).persist()
-    layout.write_partitioned(routed.filter(F.col("anio").isNotNull()), table_path, ["anio", "mes"])
-    routed.filter(F.col("anio").isNull()).drop("anio", "mes").write.parquet(quarantine_path)
-    report = layout.partition_distribution(routed, ["anio"], "fecha_venta")
-    out = report.select(F.col("anio").cast("int").alias("anio"), "filas", "primera", "ultima")
-    return out
+    """Write the yearly (and monthly) partitioned table and its quarantine; report rows per partition.
+
+    Nothing is cached: each write filters on the routing column, which
+    depends only on the sale date, so the filter runs before the
+    de-duplicating shuffle and each write reads only its own rows.  The
+    report reads back the partition and date columns of what was written.
+    """
+    spark = ventas.sparkSession
+    routed = partition_sales_by_year(ventas, years)
+    inside = F.col("anio").isNotNull()
+    outside = F.col("anio").isNull()
+    if sorted(years) == list(range(min(years), max(years) + 1)):
+        lo, hi = F.lit(dt.date(min(years), 1, 1)), F.lit(dt.date(max(years) + 1, 1, 1))
+        d = F.col("fecha_venta")
+        inside = inside & (d >= lo) & (d < hi)
+        outside = outside & (d.isNull() | (d < lo) | (d >= hi))
+    layout.write_partitioned(routed.filter(inside), table_path, ["anio", "mes"])
+    routed.filter(outside).drop("anio", "mes").write.parquet(quarantine_path)
+    return partitioned_load_report(spark, table_path, quarantine_path)
+
+
+def partitioned_load_report(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+    """Rows and first and last sale date per yearly partition, plus the quarantine under ``anio`` null."""
+    table = layout.partition_distribution(spark.read.parquet(table_path).select("anio", "fecha_venta"),
+                                          ["anio"], "fecha_venta")
+    rejected = (spark.read.parquet(quarantine_path).select("fecha_venta")
+                .agg(F.count(F.lit(1)).alias("filas"), F.min("fecha_venta").alias("primera"),
+                     F.max("fecha_venta").alias("ultima"))
+                .filter(F.col("filas") > 0).select(F.lit(None).cast("int").alias("anio"), "filas", "primera", "ultima"))
+    return table.select(F.col("anio").cast("int").alias("anio"), "filas", "primera", "ultima").unionByName(rejected)
 
 
 SALES_PARTITIONED_LOAD_SQL = """
@@ -215,10 +238,11 @@ def hybrid_sales(ventas: DataFrame, year: int = 2024, modulus: int = 4) -> DataF
 
 
 def load_hybrid_sales(ventas: DataFrame, table_path: str, year: int = 2024, modulus: int = 4) -> DataFrame:
-    rows = hybrid_sales(ventas, year, modulus).persist()
-    layout.write_partitioned(rows, table_path, ["anio", "bucket"])
-    return rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("filas"),
-                                      F.count_distinct("cliente_id").alias("clientes"))
+    """Write ``year`` partitioned by year and bucket; report rows and customers per bucket from the written table."""
+    layout.write_partitioned(hybrid_sales(ventas, year, modulus), table_path, ["anio", "bucket"])
+    written = ventas.sparkSession.read.parquet(table_path).select("bucket", "cliente_id")
+    return written.groupBy(F.col("bucket").cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("filas"), F.count_distinct("cliente_id").alias("clientes"))
 
 
 SALES_HYBRID_LOAD_SQL = """
@@ -234,10 +258,12 @@ def load_month_partition(ventas: DataFrame, table_path: str, table: str = "venta
     lo, hi = layout.month_bounds(year, month)
     rows = distinct_rows(ventas.select(*VENTAS_COLUMNS)
                          .filter((F.col("fecha_venta") >= F.lit(lo)) & (F.col("fecha_venta") < F.lit(hi))))
-    rows = rows.withColumn("anio", F.lit(year)).withColumn("mes", F.lit(month)).persist()
+    rows = rows.withColumn("anio", F.lit(year)).withColumn("mes", F.lit(month))
     layout.write_partition_dynamic(rows, table_path, ["anio", "mes"])
     name = f"{table}_{year}_{month:02d}"
-    return rows.agg(F.count(F.lit(1)).alias("filas")).select(
+    written = (ventas.sparkSession.read.parquet(table_path)
+               .filter((F.col("anio") == year) & (F.col("mes") == month)).select("fecha_venta"))
+    return written.agg(F.count(F.lit(1)).alias("filas")).select(
         F.lit(name).alias("nombre_particion"), F.lit(lo).alias("desde"), F.lit(hi).alias("hasta"), "filas")
 
 

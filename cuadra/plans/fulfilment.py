@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from cuadra.functions.money import line_amount, money_sum
 from cuadra.functions.text import equals_clean
+from cuadra.operators import mutate
 from cuadra.session import run_dir
 from cuadra.sources.tables import distinct_rows, read_table
 
@@ -96,16 +97,14 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     result.write.parquet(f"{workdir}/result")
     result = spark.read.parquet(f"{workdir}/result")
     confirmed = result.filter("confirmado").select("pedido_id")
-    taken = (demand.join(confirmed, "pedido_id", "left_semi").groupBy("producto_id")
-             .agg(F.sum("demanda").alias("_taken")))
-    new_products = distinct_rows(productos).join(taken, "producto_id", "left").select(
-        *[(F.col("stock") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int").alias("stock") if c == "stock"
-          else F.col(c) for c in productos.columns])
+    taken = (demand.join(confirmed, "pedido_id", "left_semi")
+             .select("producto_id", (-F.col("demanda")).alias("delta")))
+    new_products = mutate.apply_deltas(distinct_rows(productos), taken, ["producto_id"], "stock")
     res = result.select("pedido_id", F.col("confirmado").alias("_c"), F.col("total").alias("_t"))
-    new_orders = distinct_rows(pedidos).join(res, "pedido_id", "left").select(
-        *[F.when(F.col("_c"), F.lit("CONFIRMADO")).otherwise(F.col("estado")).alias("estado") if c == "estado"
-          else F.when(F.col("_c"), F.col("_t")).otherwise(F.col("total").cast(T.DecimalType(38, 2))).alias("total")
-          if c == "total" else F.col(c) for c in pedidos.columns])
+    new_orders = mutate.update_where(
+        distinct_rows(pedidos).join(res, "pedido_id", "left"), F.col("_c"),
+        {"estado": F.lit("CONFIRMADO"), "total": F.col("_t").cast(T.DecimalType(38, 2))},
+    ).select(*pedidos.columns)
     subtotals = distinct_rows(detalle).join(confirmed, "pedido_id", "left_semi").withColumn(
         "subtotal", line_amount("cantidad", "precio_unitario"))
     return result, new_products, new_orders, subtotals, rounds

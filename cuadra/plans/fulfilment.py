@@ -25,9 +25,49 @@ from cuadra.session import run_dir
 from cuadra.sources.tables import distinct_rows, read_table
 
 
+SERIAL_TAIL_ROWS = 200_000
+
+
+def _serial_tail(batches):
+    """One ordered pass over the unsettled orders: accept an order when every product still covers it."""
+    import pandas as pd
+
+    left: dict = {}
+    cur, lines = None, []
+
+    def decide(order, ls):
+        ok = all(q <= left[p] for p, q in ls)
+        if ok:
+            for p, q in ls:
+                left[p] -= q
+        return order, ok
+
+    out = []
+    for pdf in batches:
+        for oid, pid, q, stock in zip(pdf["pedido_id"].tolist(), pdf["producto_id"].tolist(),
+                                      pdf["demanda"].tolist(), pdf["_left"].tolist()):
+            left.setdefault(pid, stock)
+            if oid != cur:
+                if cur is not None:
+                    out.append(decide(cur, lines))
+                cur, lines = oid, []
+            lines.append((pid, q))
+        if out:
+            yield pd.DataFrame(out, columns=["pedido_id", "ok"])
+            out = []
+    if cur is not None:
+        yield pd.DataFrame([decide(cur, lines)], columns=["pedido_id", "ok"])
+
+
 def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame, workdir: str,
-                  status: str = "Procesando", max_rounds: int | None = None):
-    """Confirm orders in ``status`` against stock.  Returns ``(result, products, orders, lines, rounds)``."""
+                  status: str = "Procesando", max_rounds: int | None = None,
+                  serial_tail_rows: int = SERIAL_TAIL_ROWS):
+    """Confirm orders in ``status`` against stock.  Returns ``(result, products, orders, lines, rounds)``.
+
+    When the demand rows not yet settled number at most ``serial_tail_rows``
+    (counted first), they are finished exactly in one ordered pass instead
+    of further rounds; the size check bounds that single task.
+    """
     spark = pedidos.sparkSession
     orders = distinct_rows(pedidos).filter(equals_clean("estado", status)).select("pedido_id")
     products = distinct_rows(productos).select("producto_id", "stock")
@@ -73,6 +113,19 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     frontier = demand.agg(F.min("pedido_id")).first()[0]
     rounds = 0
     while frontier is not None:
+        if demand.filter(F.col("pedido_id") >= F.lit(frontier)).count() <= serial_tail_rows:
+            now = current()
+            settled = (demand.filter(F.col("pedido_id") < F.lit(frontier))
+                       .join(now.filter("ok").select("pedido_id"), "pedido_id", "left_semi")
+                       .groupBy("producto_id").agg(F.sum("demanda").alias("_base")))
+            tail = (demand.filter(F.col("pedido_id") >= F.lit(frontier)).join(settled, "producto_id", "left")
+                    .select("pedido_id", "producto_id", "demanda",
+                            (F.col("stock") - F.coalesce(F.col("_base"), F.lit(0))).cast("bigint").alias("_left")))
+            ordered = tail.repartition(1).sortWithinPartitions("pedido_id", "producto_id")
+            done = ordered.mapInPandas(_serial_tail, "pedido_id bigint, ok boolean")
+            pieces.append((save(done, "serial_tail"), frontier))
+            rounds += 1
+            break
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")

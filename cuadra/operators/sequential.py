@@ -127,8 +127,32 @@ def fold_accounts(events: DataFrame, order: Sequence[Column | str], keep: Sequen
     return prepared.mapInPandas(lambda it: _fold_partition(it, keep), schema)
 
 
+SERIAL_TAIL_ROWS = 200_000
+
+TAIL_OUT = "rid string, ord bigint, origin string, dest string, amt bigint, moves boolean, accepted boolean"
+
+
+def _serial_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One pass over requests in serial order with a balance per account."""
+    bal: dict = {}
+    for pdf in batches:
+        accepted = []
+        for o, d, m, mv, so, sd in zip(pdf["origin"].tolist(), pdf["dest"].tolist(), pdf["amt"].tolist(),
+                                       pdf["moves"].tolist(), pdf["_so"].tolist(), pdf["_sd"].tolist()):
+            b = bal.setdefault(o, so)
+            ok = b >= m
+            if ok and mv and o != d:
+                bal[o] = b - m
+                bal[d] = bal.setdefault(d, sd) + m
+            accepted.append(ok)
+        out = pdf[["rid", "ord", "origin", "dest", "amt", "moves"]].copy()
+        out["accepted"] = accepted
+        yield out
+
+
 def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
-                       max_rounds: int | None = None) -> tuple[DataFrame, DataFrame, int]:
+                       max_rounds: int | None = None,
+                       serial_tail_rows: int = SERIAL_TAIL_ROWS) -> tuple[DataFrame, DataFrame, int]:
     """Exact serial acceptance of transfers whose credits may fund later debits.
 
     ``candidates``: ``rid`` string, ``ord`` bigint (serial order, unique),
@@ -148,6 +172,10 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
     candidate, ``acct, balance`` per account after the whole batch, and the
     number of fold rounds.  ``max_rounds`` (None: until the fixed point,
     reached in at most one round per candidate plus one) raises when hit.
+
+    When the unsettled requests number at most ``serial_tail_rows`` (counted
+    first), they are finished exactly in one pass in request order instead
+    of further rounds; the size check bounds that single task.
     """
     spark = candidates.sparkSession
     keep = ["amt", "ord", "origin", "dest", "moves", "_prev"]
@@ -187,7 +215,20 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
         df.write.parquet(f"{workdir}/{name}")
         return spark.read.parquet(f"{workdir}/{name}")
 
+    def serial_tail(settled: DataFrame | None, tail: DataFrame) -> DataFrame:
+        start = net_of(settled) if settled is not None else accounts
+        so = start.select(F.col("acct").alias("origin"), F.col("amt").alias("_so"))
+        sd = start.select(F.col("acct").alias("dest"), F.col("amt").alias("_sd"))
+        rows = (tail.select("rid", "ord", "origin", "dest", "amt", "moves").join(so, "origin", "left")
+                .join(sd, "dest", "left").repartition(1).sortWithinPartitions("ord"))
+        return rows.mapInPandas(_serial_requests, TAIL_OUT)
+
     first = candidates.select("rid", "ord", "origin", "dest", "amt", "moves", F.lit(False).alias("accepted"))
+    first = save(first, "candidates")
+    if first.count() <= serial_tail_rows:
+        decisions = save(serial_tail(None, first), "serial_tail")
+        balances = net_of(decisions).select("acct", F.col("amt").alias("balance"))
+        return decisions.select("rid", "accepted"), balances, 1
     folded = fold_accounts(opens(accounts).unionByName(debit_events(first)), order, keep)
     fresh = save(decided(folded), "round_0001")
     pieces = [(fresh, None)]
@@ -211,8 +252,12 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
         now = current()
-        start = net_of(now.filter(F.col("ord") < F.lit(frontier)))
         tail = now.filter(F.col("ord") >= F.lit(frontier))
+        if tail.count() <= serial_tail_rows:
+            done = save(serial_tail(now.filter(F.col("ord") < F.lit(frontier)), tail), "serial_tail")
+            pieces.append((done, frontier))
+            break
+        start = net_of(now.filter(F.col("ord") < F.lit(frontier)))
         events = opens(start).unionByName(debit_events(tail)).unionByName(credit_events(tail))
         folded = fold_accounts(events, order, keep)
         fresh = save(decided(folded), f"round_{rounds:04d}")

@@ -34,7 +34,7 @@ def retail_rules():
 
 
 def retail_load_validate(clientes: DataFrame, productos: DataFrame, pedidos: DataFrame, detalle: DataFrame):
-    """Key, reference and domain violations of the shop tables, and their clean rows.
+    """Key, foreign-key and domain violations of the shop tables, and their clean rows.
 
     Exact repeats are dropped and only the newest customer version is kept
     first.  Returns ``(violations, clean)`` where ``clean`` maps each table
@@ -114,7 +114,7 @@ def run_retail_load_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- ledger load -----------------------------------------------------------------------------------------
 
 def ledger_load_validate(cuentas: DataFrame, transacciones_log: DataFrame):
-    """Not-null, key, balance, length and reference violations of accounts and journal."""
+    """Not-null, key, balance, length and foreign-key violations of accounts and journal."""
     acc = checks.flag_duplicates(cuentas, ["numero_cuenta"], "_dup_n")
     acc = checks.flag_duplicates(acc, ["sucursal", "id"], "_dup_k")
     acc_rules = [

@@ -338,6 +338,22 @@ def approx_unique_customers_city_month(clientes: DataFrame, pedidos: DataFrame,
     )
 
 
+def order_status_summary(pedidos: DataFrame) -> DataFrame:
+    """Orders and recorded amount per cleaned status and order month, with the orders lacking a total."""
+    orders = distinct_rows(pedidos)
+    return orders.groupBy(clean_key("estado").alias("estado"), month_start("fecha_pedido").alias("mes")).agg(
+        F.count_distinct("pedido_id").alias("pedidos"), money_sum("total").alias("importe"),
+        F.count_if(F.col("total").isNull()).alias("sin_total"))
+
+
+ORDER_STATUS_SUMMARY_SQL = """
+SELECT lower(trim(estado)) AS estado, CAST(date_trunc('month', fecha_pedido) AS DATE) AS mes,
+       count(DISTINCT pedido_id) AS pedidos, CAST(sum(total) AS DECIMAL(38,2)) AS importe,
+       count(*) FILTER (WHERE total IS NULL) AS sin_total
+FROM (SELECT DISTINCT * FROM pedidos) GROUP BY 1, 2
+"""
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------------------
 
 def run_top_products_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -398,3 +414,7 @@ def run_newest_orders_per_customer(spark: SparkSession, base_dir: str) -> DataFr
 def run_approx_unique_customers_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_unique_customers_city_month(*read_tables(spark, base_dir, "clientes", "pedidos"))
 
+
+
+def run_order_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_status_summary(*read_tables(spark, base_dir, "pedidos"))

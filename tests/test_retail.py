@@ -16,6 +16,7 @@ CASES = [
     ("run_customer_lifetime_summary", "CUSTOMER_LIFETIME_SUMMARY_SQL"),
     ("run_newest_orders_per_customer", "NEWEST_ORDERS_PER_CUSTOMER_SQL"),
     ("run_order_totals_from_lines", "ORDER_TOTALS_FROM_LINES_SQL"),
+    ("run_order_status_summary", "ORDER_STATUS_SUMMARY_SQL"),
 ]
 
 

@@ -112,3 +112,13 @@ def test_chain_rounds_without_serial_finish(spark):
     touched, _, _ = transfers.post_transfers(cuentas, reqs, run_dir(spark, "test_chain"), serial_tail_rows=0)
     got = {r.numero_cuenta: (r.saldo_final, r.version_final, r.movimientos) for r in touched.collect()}
     assert got == {"A": (Decimal("0.00"), 3, 2), "B": (Decimal("50.00"), 4, 3), "C": (Decimal("50.00"), 4, 2)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_settlement_conserves_money_across_sites(spark, folder):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = transfers.run_settlement_site_balances(spark, base).collect()
+    assert {r.sucursal for r in rows} == {"Norte", "Centro", "Sur"}
+    assert sum(r.diferencia for r in rows) == 0
+    assert sum(r.cuentas_cambiadas for r in rows) > 0

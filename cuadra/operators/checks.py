@@ -31,6 +31,12 @@ def max_length(col: str, n: int) -> Rule:
     return Rule("length", col, F.coalesce(F.length(col) > n, F.lit(False)))
 
 
+def fits_decimal(col: str, precision: int, scale: int) -> Rule:
+    """``DECIMAL(p, s)`` range: broken when the value does not fit (``try_cast`` gives null on overflow)."""
+    c = F.col(col)
+    return Rule("domain", col, c.isNotNull() & c.try_cast(f"decimal({precision},{scale})").isNull())
+
+
 def check(col: str, ok: Column) -> Rule:
     """``CHECK (ok)``: broken when ``ok`` is false (a null passes)."""
     return Rule("check", col, F.coalesce(~ok, F.lit(False)))

@@ -201,6 +201,17 @@ def big_order_customers(clientes: DataFrame, pedidos: DataFrame, min_total: floa
     return current_customers(clientes).join(big, "cliente_id", "left_semi").select("cliente_id", "nombre")
 
 
+def big_order_customers_exists(clientes: DataFrame, pedidos: DataFrame, min_total: float = 500) -> DataFrame:
+    """The same customers written as a correlated ``EXISTS`` in Spark SQL; Catalyst turns it into the same semi join."""
+    spark = clientes.sparkSession
+    cur = f"cur_{abs(hash((id(clientes), id(pedidos))))}"
+    ped = f"ped_{abs(hash((id(pedidos), id(clientes))))}"
+    current_customers(clientes).createOrReplaceTempView(cur)
+    pedidos.createOrReplaceTempView(ped)
+    return spark.sql(f"SELECT cliente_id, nombre FROM {cur} c WHERE EXISTS "
+                     f"(SELECT 1 FROM {ped} p WHERE p.cliente_id = c.cliente_id AND p.total > {float(min_total)})")
+
+
 BIG_ORDER_CUSTOMERS_SQL = """
 WITH cur AS (
   SELECT * FROM clientes QUALIFY row_number() OVER (PARTITION BY cliente_id ORDER BY actualizado_en DESC) = 1

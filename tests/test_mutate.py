@@ -57,3 +57,15 @@ def test_atomic_groups(spark):
     rb = spark.createDataFrame([("t4",)], "txn string")
     out = mutate.atomic_groups(ch, "txn", F.col("monto") > 0, rb)
     assert sorted((r.txn, r.monto) for r in out.collect()) == [("t1", 10), ("t1", 20)]
+
+
+def test_checks_pass_fail_and_null(spark):
+    from cuadra.operators import checks
+    df = spark.createDataFrame([(1, "abc", Decimal("5.00")), (2, "abcdef", Decimal("123456.00")), (3, None, None)],
+                               "k bigint, s string, m decimal(12,2)")
+    rules = [checks.max_length("s", 5), checks.fits_decimal("m", 5, 2), checks.check("m", F.col("m") >= 0),
+             checks.not_null("s")]
+    got = sorted((r.row_key, r.rule, r.column_name) for r in checks.violations(df, "t", F.col("k"), rules).collect())
+    assert got == [(2, "domain", "m"), (2, "length", "s"), (3, "not_null", "s")]
+    clean, bad = checks.split_clean(df, rules)
+    assert [r.k for r in clean.collect()] == [1] and sorted(r.k for r in bad.collect()) == [2, 3]

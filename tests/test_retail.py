@@ -76,3 +76,12 @@ def test_multi_site_read(spark, sf001):
     joined = multi_site_read(sites).select(*cuentas.columns)
     from tests.helpers import rows_of
     assert rows_of(joined) == rows_of(cuentas)
+
+
+def test_in_and_exists_forms_agree(spark, sf001):
+    from cuadra.sources.tables import read_tables
+    from tests.helpers import rows_of
+    clientes, pedidos = read_tables(spark, sf001, "clientes", "pedidos")
+    exists = retail.big_order_customers_exists(clientes, pedidos)
+    assert rows_of(exists) == rows_of(retail.big_order_customers(clientes, pedidos))
+    assert "LeftSemi" in exists._jdf.queryExecution().executedPlan().toString()

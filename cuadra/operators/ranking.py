@@ -28,6 +28,8 @@ def increasing_ids(df: DataFrame, order: Sequence[Column], start: Column | int,
 
     A range-partitioned sort makes the partition index follow ``order``, so
     ``monotonically_increasing_id`` taken right after it increases with it.
+    ``order`` should end in a unique column: the row order inside each range
+    is then fixed, and a recomputed task assigns the same ids.
     """
     base = start if isinstance(start, Column) else F.lit(start)
     ordered = df.orderBy(*order)

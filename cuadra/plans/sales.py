@@ -188,9 +188,12 @@ def partition_sales_by_year(ventas: DataFrame, years=YEARS) -> DataFrame:
     return routed.withColumn("mes", F.month("fecha_venta"))
 
 
-def load_partitioned_sales(ventas: DataFrame, table_path: str, quarantine_path: str, years=YEARS) -> DataFrame:
+def load_partitioned_sales(ventas: DataFrame, table_path: str, quarantine_path: str, years=YEARS,
+                           renumber_from: int | None = None) -> DataFrame:
     """Write the yearly (and monthly) partitioned table and its quarantine; report rows per partition.
 
+    With ``renumber_from`` the copy gets new unique ids from that value up,
+    increasing with sale date (gaps allowed); otherwise ids are kept.
     Nothing is cached: each write filters on the routing column, which
     depends only on the sale date, so the filter runs before the
     de-duplicating shuffle and each write reads only its own rows.  The
@@ -198,6 +201,11 @@ def load_partitioned_sales(ventas: DataFrame, table_path: str, quarantine_path:
     """
     spark = ventas.sparkSession
     routed = partition_sales_by_year(ventas, years)
+    if renumber_from is not None:
+        # New unique ids increasing with (fecha_venta, old id).  The local sort fixes the row order
+        # inside each range, so a recomputed task assigns the same ids.
+        routed = (routed.sortWithinPartitions("fecha_venta", *[c for c in VENTAS_COLUMNS if c != "fecha_venta"])
+                  .withColumn("id", F.lit(renumber_from) + F.monotonically_increasing_id()))
     inside = F.col("anio").isNotNull()
     outside = F.col("anio").isNull()
     if sorted(years) == list(range(min(years), max(years) + 1)):

@@ -70,3 +70,16 @@ def test_retention_keeps_later_years(spark, sf001):
     assert sales.retention_limit_year(dt.date(2025, 1, 31), 1) == 2024
     assert sales.retention_limit_year(dt.date(2025, 1, 31), 2) == 2024
     assert sales.retention_limit_year(dt.date(2025, 1, 31), 13) == 2023
+
+
+def test_partitioned_copy_with_new_ids(spark, sf001):
+    v = read_table(spark, sf001, "ventas")
+    out = run_dir(spark, "test_renumber")
+    sales.load_partitioned_sales(v, f"{out}/t", f"{out}/q", renumber_from=1)
+    t = spark.read.parquet(f"{out}/t")
+    q = spark.read.parquet(f"{out}/q")
+    ids = t.select("id").union(q.select("id"))
+    assert ids.distinct().count() == ids.count() == v.distinct().count()
+    assert ids.agg(F.min("id")).first()[0] >= 1
+    rest = [c for c in sales.VENTAS_COLUMNS if c != "id"]
+    assert rows_of(t.select(*rest).union(q.select(*rest))) == rows_of(v.distinct().select(*rest))

@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadra.plans.transfers import (account_counts, static_reason, account_book, classify_requests,
@@ -73,8 +72,7 @@ def settle_stream(stream: DataFrame, cuentas: DataFrame, root: str, checkpoint_d
             "txn_id", "seq", F.when(F.col("aceptada"), F.lit("CONFIRMADA")).otherwise(F.lit("ABORTADA"))
             .alias("estado_global"),
             F.when(F.col("aceptada"), F.lit(None).cast("string"))
-            .otherwise(F.coalesce(static_reason(), F.lit("saldo_insuficiente"))).alias("motivo"),
-            F.lit(batch_id).cast(T.LongType()).alias("lote"))
+            .otherwise(F.coalesce(static_reason(), F.lit("saldo_insuficiente"))).alias("motivo"))
         out.write.mode("overwrite").parquet(f"{root}/decisions/lote={batch_id}")
         accepted = decided.filter("aceptada")
         snapshot = new_account_snapshot(accounts, balances, account_counts(accepted), as_of)
@@ -92,4 +90,5 @@ def run_stream_transfer_settlement(spark: SparkSession, base_dir: str) -> DataFr
     q = settle_stream(request_stream(spark, f"{base_dir}/transferencias.parquet*"),
                       read_table(spark, base_dir, "cuentas"), out, f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    return decisions.select("txn_id", "seq", "estado_global", "motivo", F.col("lote").cast("bigint").alias("lote"))

@@ -76,3 +76,20 @@ def test_transfer_stream_settles_every_request_once(spark, sf001):
     ended_negative = {r.numero_cuenta for r in final.filter(F.col("saldo") < 0).collect()}
     started_negative = {r.numero_cuenta for r in cuentas.filter(F.col("saldo") < 0).collect()}
     assert ended_negative <= started_negative
+
+
+def test_transfer_stream_restart_decides_each_request_once(spark, sf0001):
+    out = run_dir(spark, "test_stream_transfers_restart")
+    split_feed(os.path.join(sf0001, "transferencias.parquet"), f"{out}/all", 4, "recibido_en")
+    os.makedirs(f"{out}/feed")
+    files = sorted(os.listdir(f"{out}/all"))
+    cuentas = read_table(spark, sf0001, "cuentas")
+    for chunk in (files[:2], files[2:]):
+        for f in chunk:
+            os.link(f"{out}/all/{f}", f"{out}/feed/{f}")
+        stream_transfers.settle_stream(stream_transfers.request_stream(spark, f"{out}/feed", 1), cuentas,
+                                       f"{out}/root", f"{out}/cp").awaitTermination()
+    dec = spark.read.parquet(f"{out}/root/decisions")
+    distinct = read_table(spark, sf0001, "transferencias").distinct()
+    assert Counter(r.txn_id for r in dec.collect()) == Counter(r.txn_id for r in distinct.collect())
+    assert len({r.lote for r in dec.collect()}) >= 2

@@ -23,6 +23,19 @@ def top_n_per_group(df: DataFrame, group: Sequence[str | Column], order: Sequenc
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
+def distinct_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "posicion") -> DataFrame:
+    """The first ``k`` distinct rows by ``order``, numbered from 1, without de-duplicating the whole input.
+
+    ``order`` must determine a row up to exact copies.  A ``dense_rank``
+    limit lets copies tie, and Spark applies it in every task before the
+    single-partition exchange, so only the rows of the ``k`` best keys (with
+    their copies) move; those few rows are then de-duplicated and numbered.
+    """
+    w = Window.orderBy(*order)
+    best = df.withColumn("_dr", F.dense_rank().over(w)).filter(F.col("_dr") <= k).drop("_dr")
+    return top_n_per_group(best.dropDuplicates().withColumn("_one", F.lit(1)), ["_one"], order, k, rank_col).drop("_one")
+
+
 def increasing_ids(df: DataFrame, order: Sequence[Column], start: Column | int, id_col: str) -> DataFrame:
     """Unique ids, increasing with ``order``, from ``start`` up; gaps are allowed.
 

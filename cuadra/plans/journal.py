@@ -272,13 +272,11 @@ def transaction_audit(legs: DataFrame, txn: str | None = None) -> DataFrame:
 
 
 def newest_legs(legs: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` newest legs, numbered from 1 (a distributed top-k)."""
-    order = [F.col("timestamp_inicio").desc(), F.col("id").desc()]
-    top = legs.orderBy(*order).limit(k)
-    from cuadra.operators.ranking import top_n_per_group
-    numbered = top_n_per_group(top.withColumn("_one", F.lit(1)), ["_one"], order, k, "posicion")
-    return numbered.select(F.col("posicion").cast("int").alias("posicion"), "id", "transaccion_id", "sucursal",
-                           "cuenta_id", "tipo_operacion", "monto", "estado", "timestamp_inicio")
+    """The ``k`` newest distinct legs, numbered from 1; the journal is never de-duplicated whole."""
+    from cuadra.operators.ranking import distinct_top_k
+    cols = ["id", "transaccion_id", "sucursal", "cuenta_id", "tipo_operacion", "monto", "estado", "timestamp_inicio"]
+    top = distinct_top_k(legs, [F.col("timestamp_inicio").desc(), F.col("id").desc()], k, "posicion")
+    return top.select(F.col("posicion").cast("int").alias("posicion"), *cols)
 
 
 NEWEST_LEGS_SQL = """
@@ -398,7 +396,7 @@ def run_transaction_audit(spark, base_dir):
 
 
 def run_newest_legs(spark, base_dir):
-    return newest_legs(_legs(spark, base_dir))
+    return newest_legs(read_table(spark, base_dir, "transacciones_log"))
 
 
 def run_account_statement(spark, base_dir):

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cuadra.functions.dates import month_start
 from cuadra.functions.money import money_sum
 from cuadra.operators import layout
-from cuadra.operators.ranking import top_n_per_group
+from cuadra.operators.ranking import distinct_top_k, top_n_per_group
 from cuadra.session import run_dir
 from cuadra.sources.tables import distinct_rows, read_table
 
@@ -50,18 +50,17 @@ def customer_recent_sales(ventas: DataFrame, customer: int = 5000, since: dt.dat
                           k: int = 100, buckets: int | None = None) -> DataFrame:
     """The ``k`` newest sales of ``customer`` since ``since``, newest first, numbered from 1.
 
-    The cut is a distributed top-k (each task keeps its own ``k`` best),
-    so the hot customer costs the same as any other.  With ``buckets`` the
+    Each task keeps only the rows of its ``k`` best keys before anything is
+    shuffled, and copies are dropped among those few rows, so the hot
+    customer costs the same as any other.  With ``buckets`` the
     input is the hybrid layout and only the customer's bucket is read.
     """
     cond = (F.col("cliente_id") == F.lit(customer)) & (F.col("fecha_venta") >= F.lit(since))
     if buckets:
         cond = cond & layout.key_bucket_filter("cliente_id", customer, buckets)
-    rows = distinct_rows(ventas.filter(cond).select(*VENTAS_COLUMNS))
-    order = [F.col("fecha_venta").desc(), F.col("id").desc()]
-    top = rows.orderBy(*order).limit(k)
-    numbered = top_n_per_group(top.withColumn("_one", F.lit(1)), ["_one"], order, k, "posicion")
-    return numbered.select(F.col("posicion").cast("int").alias("posicion"), *VENTAS_COLUMNS)
+    rows = ventas.filter(cond).select(*VENTAS_COLUMNS)
+    top = distinct_top_k(rows, [F.col("fecha_venta").desc(), F.col("id").desc()], k, "posicion")
+    return top.select(F.col("posicion").cast("int").alias("posicion"), *VENTAS_COLUMNS)
 
 
 CUSTOMER_RECENT_SALES_SQL = """

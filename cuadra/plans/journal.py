@@ -259,12 +259,16 @@ def newest_transaction_id(legs: DataFrame) -> DataFrame:
 
 
 def transaction_audit(legs: DataFrame, txn: str | None = None) -> DataFrame:
-    """All legs of ``txn`` at every site with the transaction's decision; the newest transaction by default."""
+    """All legs of ``txn`` at every site with the transaction's decision; the newest transaction by default.
+
+    The journal is cut to the one transaction first (a one-row broadcast),
+    and only its legs are de-duplicated.
+    """
     if txn is None:
         target = newest_transaction_id(legs)
     else:
         target = legs.sparkSession.range(1).select(F.lit(txn).alias("_txn"))
-    mine = legs.join(F.broadcast(target), F.col("transaccion_id") == F.col("_txn"), "left_semi")
+    mine = distinct_rows(legs.join(F.broadcast(target), F.col("transaccion_id") == F.col("_txn"), "left_semi"))
     dec = decide_transactions(mine).select("transaccion_id", "estado_global")
     return mine.join(dec, "transaccion_id").select(
         "id", "sucursal", "cuenta_id", "tipo_operacion", "monto", "estado", "timestamp_inicio", "timestamp_prepare",
@@ -392,7 +396,7 @@ def run_unbalanced_transactions(spark, base_dir):
 
 
 def run_transaction_audit(spark, base_dir):
-    return transaction_audit(_legs(spark, base_dir))
+    return transaction_audit(read_table(spark, base_dir, "transacciones_log"))
 
 
 def run_newest_legs(spark, base_dir):

@@ -146,7 +146,7 @@ def newest_order_audit(saga_ordenes: DataFrame, saga_pasos: DataFrame) -> DataFr
     """The newest order (greatest start time, then id) with its steps in step order."""
     newest = (saga_ordenes.orderBy(F.col("timestamp_inicio").desc(), F.col("orden_id").desc()).limit(1)
               .select("orden_id", F.col("estado").alias("estado_orden"), "paso_actual"))
-    steps = distinct_rows(saga_pasos)
+    steps = distinct_rows(saga_pasos.join(F.broadcast(newest.select("orden_id")), "orden_id", "left_semi"))
     return (F.broadcast(newest).join(steps, "orden_id")
             .select("orden_id", "estado_orden", "paso_actual", "numero_paso", "nombre_paso",
                     F.col("estado").alias("estado_paso"), "error_mensaje")

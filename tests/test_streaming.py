@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ def split_feed(src: str, folder: str, parts: int, order_col: str) -> list[str]:
     return paths
 
 
-def test_ingest_restart_equals_batch_load(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_restart_equals_batch_load(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     out = run_dir(spark, "test_stream_ingest")
     feed = f"{out}/feed"
     split_feed(os.path.join(sf001, "ventas.parquet"), f"{out}/all", 6, "created_at")
@@ -49,7 +52,9 @@ def test_ingest_restart_equals_batch_load(spark, sf001):
                        stream_sales.STREAM_SALES_PARTITIONED_INGEST_SQL)
 
 
-def test_branch_totals_match_batch(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_branch_totals_match_batch(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     out = run_dir(spark, "test_stream_totals")
     split_feed(os.path.join(sf001, "ventas.parquet"), f"{out}/feed", 5, "created_at")
     q = stream_sales.keep_totals_table(

@@ -76,16 +76,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame], keep: Sequence[str] = ()) -
                 continue
             i0 = int(bad[0])
             accepted[s:s + i0] = checked[:i0]
-            b = int(before[i0])
-            kl, ml = k[i0:].tolist(), m[i0:].tolist()
-            for j, (kk, mm) in enumerate(zip(kl, ml)):
-                if kk <= CREDIT:
-                    b += mm
-                elif b >= mm:
-                    accepted[s + i0 + j] = True
-                    if kk == DEBIT:
-                        b -= mm
-            bal = b
+            bal = _walk(k[i0:], m[i0:], int(before[i0]), accepted, s + i0)
         ev = kind >= DEBIT
         out = pd.DataFrame({"acct": acct[ev], "rid": rid[ev], "kind": kind[ev].astype("int32"),
                             "accepted": accepted[ev], "balance": np.zeros(int(ev.sum()), dtype=np.int64)})
@@ -106,6 +97,36 @@ def _open_rows(accts: list, bals: list, keep: Sequence[str]) -> pd.DataFrame:
     return out
 
 
+CHUNK = 1024
+
+
+def _walk(k: np.ndarray, m: np.ndarray, b: int, accepted: np.ndarray, at: int) -> int:
+    """Fold events from a debit that did not fit; returns the final balance.
+
+    Events go in chunks: a chunk whose debits all fit is accepted in one
+    vectorised step, and only chunks holding a failing debit are walked one
+    event at a time.
+    """
+    for lo in range(0, len(k), CHUNK):
+        kc, mc = k[lo:lo + CHUNK], m[lo:lo + CHUNK]
+        if lo > 0:
+            delta = np.where(kc <= CREDIT, mc, np.where(kc == DEBIT, -mc, 0))
+            before = b + np.cumsum(delta) - delta
+            checked = kc >= DEBIT
+            if not np.any(checked & (before < mc)):
+                accepted[at + lo:at + lo + len(kc)] = checked
+                b = int(before[-1] + delta[-1])
+                continue
+        for j, (kk, mm) in enumerate(zip(kc.tolist(), mc.tolist())):
+            if kk <= CREDIT:
+                b += mm
+            elif b >= mm:
+                accepted[at + lo + j] = True
+                if kk == DEBIT:
+                    b -= mm
+    return b
+
+
 def fold_accounts(events: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ()) -> DataFrame:
     """Run the ordered balance fold.
 

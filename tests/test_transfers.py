@@ -122,3 +122,30 @@ def test_settlement_conserves_money_across_sites(spark, folder):
     assert {r.sucursal for r in rows} == {"Norte", "Centro", "Sur"}
     assert sum(r.diferencia for r in rows) == 0
     assert sum(r.cuentas_cambiadas for r in rows) > 0
+
+
+def test_fold_walks_long_runs_exactly():
+    # Long made-up runs for one account: compare the chunked fold with a plain loop.
+    import numpy as np
+    import pandas as pd
+    from cuadra.operators import sequential as sq
+    rng = np.random.default_rng(7)
+    n = 5000
+    kind = rng.choice([sq.CREDIT, sq.DEBIT, sq.DEBIT, sq.PROBE], size=n)
+    amt = rng.integers(1, 2000, size=n)
+    start = 3000
+    pdf = pd.DataFrame({"acct": ["A"] * (n + 1), "kind": np.concatenate(([sq.OPEN], kind)),
+                        "amt": np.concatenate(([start], amt)), "rid": [None] + [str(i) for i in range(n)]})
+    out = pd.concat(list(sq._fold_partition(iter([pdf.iloc[:2500], pdf.iloc[2500:]]))))
+    got = out[out["kind"] >= sq.DEBIT]["accepted"].tolist()
+    b, want = start, []
+    for k, m in zip(kind.tolist(), amt.tolist()):
+        if k == sq.CREDIT:
+            b += m
+        else:
+            ok = b >= m
+            want.append(ok)
+            if ok and k == sq.DEBIT:
+                b -= m
+    assert got == want
+    assert out[out["kind"] == sq.OPEN]["balance"].tolist() == [b]

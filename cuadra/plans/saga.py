@@ -128,6 +128,17 @@ def saga_payload_json(saga_ordenes: DataFrame) -> DataFrame:
         F.col("datos"), {"ignoreNullFields": "false"})).alias("datos_json"))
 
 
+SAGA_PAYLOAD_JSON_SQL = """
+SELECT orden_id,
+       CASE WHEN datos IS NULL THEN NULL ELSE
+         '{"cuenta_origen":' || coalesce(CAST(to_json(datos.cuenta_origen) AS VARCHAR), 'null')
+         || ',"cuenta_destino":' || coalesce(CAST(to_json(datos.cuenta_destino) AS VARCHAR), 'null')
+         || ',"monto":' || coalesce(printf('%.2f', datos.monto), 'null')
+         || ',"db_destino":' || coalesce(CAST(to_json(datos.db_destino) AS VARCHAR), 'null') || '}' END AS datos_json
+FROM saga_ordenes
+"""
+
+
 def saga_outcome_summary(saga_ordenes: DataFrame) -> DataFrame:
     """Orders, open orders and amounts per status and step reached."""
     return saga_ordenes.groupBy("estado", "paso_actual").agg(

@@ -93,3 +93,4 @@ def test_summary_and_audit_match_sql(spark, sf001, odd_dir):
     for b in (sf001, odd_dir):
         assert_same_as_sql(saga.run_saga_outcome_summary(spark, b), b, saga.SAGA_OUTCOME_SUMMARY_SQL)
         assert_same_as_sql(saga.run_saga_audit(spark, b), b, saga.SAGA_AUDIT_SQL)
+        assert_same_as_sql(saga.run_saga_payload_json(spark, b), b, saga.SAGA_PAYLOAD_JSON_SQL)

@@ -49,6 +49,7 @@ def absorb(spark: SparkSession, folder: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no space ahead of need, in each partition
     source = session.read.parquet(f"{folder}/arrivals")
     # ~id falls as the id rises, for every 64-bit id
     stays = F.struct("n_chars", F.bitwise_not("doc_id").alias("id"), F.bitwise_not("row").alias("row"), "file")

@@ -51,18 +51,24 @@ def faults(value, schema: Mapping, at: str = "$") -> list[str]:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level``: one more than the highest level of the calls that a call refers to.
-
-    All calls whose references are settled get their level in one round; each
-    round is written out.  References to unknown calls don't count.  Calls
-    that refer to each other in a circle, and those that need them, get null.
+    """``conv_id``, ``call_id`` and ``level``: a call comes after all calls of lower levels, and by turn within its own.
+
+    Where every call of a conversation refers to earlier turns only, the turns
+    are in order already and all levels are 0.  Elsewhere, a level is one more
+    than the highest of the calls referred to: all calls whose references are
+    settled get theirs in one round, and each round is written out.
+    References to unknown calls don't count.  Calls that refer to each other
+    in a circle, and those that need them, get null.
     """
     keys = ["conv_id", "call_id"]
-    refs = calls.select(*keys, F.explode("refers_to").alias("ref")).distinct()
-    known = calls.select(F.col("conv_id"), F.col("call_id").alias("ref")).distinct()
-    open_refs = written(refs.join(known, ["conv_id", "ref"], "left_semi"), "call_references")
-    waiting = written(calls.select(*keys).distinct(), "waiting_calls")
-    done, level = None, 0
+    refs = calls.select(*keys, "turn", F.explode("refers_to").alias("ref")).distinct()
+    known = calls.select("conv_id", F.col("call_id").alias("ref"), F.col("turn").alias("_then"))
+    open_refs = refs.join(known, ["conv_id", "ref"])
+    tangled = written(open_refs.filter("_then is null or turn is null or _then >= turn").select("conv_id").distinct(), "tangled_conversations")
+    in_order = calls.join(tangled, "conv_id", "left_anti").select(*keys, F.lit(0).alias("level"))
+    open_refs = written(open_refs.join(tangled, "conv_id", "left_semi").select(*keys, "ref"), "call_references")
+    waiting = written(calls.join(tangled, "conv_id", "left_semi").select(*keys), "waiting_calls")
+    done, level = in_order, 0
     while not waiting.isEmpty():
         ready = written(waiting.join(open_refs, keys, "left_anti").withColumn("level", F.lit(level)), "call_levels")
         if ready.isEmpty():
@@ -70,8 +76,8 @@ def call_levels(calls: DataFrame) -> DataFrame:
         else:
             waiting = written(waiting.join(ready, keys, "left_anti"), "waiting_calls")
             open_refs = written(open_refs.join(ready.select("conv_id", F.col("call_id").alias("ref")), ["conv_id", "ref"], "left_anti"), "call_references")
-        done, level = ready if done is None else done.unionByName(ready), level + 1
-    return done if done is not None else waiting.withColumn("level", F.lit(None).cast("int"))
+        done, level = done.unionByName(ready), level + 1
+    return done
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Documents encoded together; longest word, and number of words, that a process remembers.
-DOCUMENTS, LONGEST_WORD, WORDS = 500, 100, 1_000_000
+DOCUMENTS, LONGEST_WORD, WORDS = 500, 100, 600_000
 
 
 class WordTokenizer:
@@ -35,8 +35,7 @@ class WordTokenizer:
 
     def _learn(self, words: Iterable[str]) -> list[str]:
         """Encode the new words together, and cut the ids where a token starts past the end of a word."""
-        new = [w for w in words if w not in self.known and 0 < len(w) <= LONGEST_WORD
-               and not w[0].isspace() and not w[-1].isspace()]
+        new = [w for w in words if 0 < len(w) <= LONGEST_WORD and not w[0].isspace() and not w[-1].isspace()]
         for k in range(0, len(new), 2000):
             some = new[k:k + 2000]
             found = self.tokenizer.encode_batch([" " + " ".join(some)], add_special_tokens=False)[0]
@@ -48,16 +47,16 @@ class WordTokenizer:
         return new
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.split(" ") for t in texts]
-        new = self._learn(set().union(*parts))
-        known, out = self.known, []
-        for text, words, head in zip(texts, parts, self._whole([p[0] for p in parts])):
-            try:
-                if len(words) > 1 and words[0][-1:].isspace():
-                    raise KeyError(words[0])
-                out.append(head + b"".join([known[w] for w in words[1:]]))
-            except KeyError:
-                out += self._whole([text])
+        parts, known, out = [t.split(" ") for t in texts], self.known, []
+        found = [list(map(known.get, words)) for words in parts]
+        missing = [[k for k, ids in enumerate(x) if ids is None and k] for x in found]
+        new = self._learn({words[k] for words, some in zip(parts, missing) for k in some})
+        for text, words, ids, some, head in zip(texts, parts, found, missing, self._whole([p[0] for p in parts])):
+            ids[0] = head
+            for k in some:
+                ids[k] = known.get(words[k])
+            apart = len(words) == 1 or not (words[0][-1:].isspace() or some and None in ids)
+            out.append(b"".join(ids) if apart else self._whole([text])[0])
         if len(known) > WORDS:
             for w in new:
                 del known[w]

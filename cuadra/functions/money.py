@@ -38,3 +38,16 @@ def to_cents(col: Column | str) -> Column:
 def from_cents(col: Column | str, dtype: T.DecimalType = T.DecimalType(15, 2)) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (c.cast(T.DecimalType(20, 0)) / F.lit(100)).cast(dtype)
+
+
+def fitting(new: str, old: str, dtype: T.DecimalType) -> Column:
+    """``new`` in the type of a table's column; an amount too large for it leaves ``old``."""
+    cast = F.col(new).try_cast(dtype)
+    return F.when(F.col(new).isNotNull() & cast.isNull(), F.col(old)).otherwise(cast)
+
+
+def average_money(col: str) -> Column:
+    """The average of a decimal(p, 2) column, rounded once, half up, to 2 places."""
+    cents, n = F.sum(F.col(col) * 100).cast("decimal(38,0)"), F.count(col)
+    half_up = F.floor((F.abs(cents) * 2 + n) / (n * 2))
+    return F.when(n > 0, F.signum(cents).cast("int") * half_up / F.lit(100))

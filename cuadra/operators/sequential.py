@@ -148,32 +148,8 @@ def fold_accounts(events: DataFrame, order: Sequence[Column | str], keep: Sequen
     return prepared.mapInPandas(lambda it: _fold_partition(it, keep), schema)
 
 
-SERIAL_TAIL_ROWS = 200_000
-
-TAIL_OUT = "rid string, ord bigint, origin string, dest string, amt bigint, moves boolean, accepted boolean"
-
-
-def _serial_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One pass over requests in serial order with a balance per account."""
-    bal: dict = {}
-    for pdf in batches:
-        accepted = []
-        for o, d, m, mv, so, sd in zip(pdf["origin"].tolist(), pdf["dest"].tolist(), pdf["amt"].tolist(),
-                                       pdf["moves"].tolist(), pdf["_so"].tolist(), pdf["_sd"].tolist()):
-            b = bal.setdefault(o, so)
-            ok = b >= m
-            if ok and mv and o != d:
-                bal[o] = b - m
-                bal[d] = bal.setdefault(d, sd) + m
-            accepted.append(ok)
-        out = pdf[["rid", "ord", "origin", "dest", "amt", "moves"]].copy()
-        out["accepted"] = accepted
-        yield out
-
-
 def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
-                       max_rounds: int | None = None,
-                       serial_tail_rows: int = SERIAL_TAIL_ROWS) -> tuple[DataFrame, DataFrame, int]:
+                       max_rounds: int | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Exact serial acceptance of transfers whose credits may fund later debits.
 
     ``candidates``: ``rid`` string, ``ord`` bigint (serial order, unique),
@@ -181,22 +157,17 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
     request moves money; false for a check-only request).  Every origin must
     be an account.  ``accounts``: ``acct``, ``amt`` (starting cents).
 
-    Round 1 folds every debit with no credits.  Each later round uses the
-    credits accepted in the round before.  Decisions before the first one
-    that changed in the previous round can no longer change, so a round
-    only folds the requests from that point on, starting from balances
-    summed over the settled prefix; the work per round shrinks as the
-    settled prefix grows.  Request columns and the previous decision ride
-    through the fold, so a round needs no join back to the requests.
+    Round 1 folds every debit with no credits.  A decision that changes also
+    changes the credits of its destination, so each later round folds only
+    the accounts whose incoming credits changed in the round before.  Once
+    none did, the decisions are those of serial order.  Request columns and
+    the previous decision ride through the fold, so a round needs no join
+    back to the requests.
 
     Returns ``(decisions, balances, rounds)``: ``rid, accepted`` per
     candidate, ``acct, balance`` per account after the whole batch, and the
     number of fold rounds.  ``max_rounds`` (None: until the fixed point,
     reached in at most one round per candidate plus one) raises when hit.
-
-    When the unsettled requests number at most ``serial_tail_rows`` (counted
-    first), they are finished exactly in one pass in request order instead
-    of further rounds; the size check bounds that single task.
     """
     spark = candidates.sparkSession
     keep = ["amt", "ord", "origin", "dest", "moves", "_prev"]
@@ -236,55 +207,28 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
         df.write.parquet(f"{workdir}/{name}")
         return spark.read.parquet(f"{workdir}/{name}")
 
-    def serial_tail(settled: DataFrame | None, tail: DataFrame) -> DataFrame:
-        start = net_of(settled) if settled is not None else accounts
-        so = start.select(F.col("acct").alias("origin"), F.col("amt").alias("_so"))
-        sd = start.select(F.col("acct").alias("dest"), F.col("amt").alias("_sd"))
-        rows = (tail.select("rid", "ord", "origin", "dest", "amt", "moves").join(so, "origin", "left")
-                .join(sd, "dest", "left").repartition(1).sortWithinPartitions("ord"))
-        return rows.mapInPandas(_serial_requests, TAIL_OUT)
-
-    first = candidates.select("rid", "ord", "origin", "dest", "amt", "moves", F.lit(False).alias("accepted"))
-    first = save(first, "candidates")
-    if first.count() <= serial_tail_rows:
-        decisions = save(serial_tail(None, first), "serial_tail")
-        balances = net_of(decisions).select("acct", F.col("amt").alias("balance"))
-        return decisions.select("rid", "accepted"), balances, 1
-    folded = fold_accounts(opens(accounts).unionByName(debit_events(first)), order, keep)
-    fresh = save(decided(folded), "round_0001")
-    pieces = [(fresh, None)]
-    frontier = fresh.filter("accepted").agg(F.min("ord")).first()[0]
-    rounds = 1
+    def changed_accounts(decisions: DataFrame, rounds: int) -> DataFrame:
+        changed = decisions.filter(moving & (F.col("accepted") != F.col("_prev")))
+        return save(changed.select(F.col("dest").alias("acct")).distinct(), f"accounts_{rounds:04d}")
 
-    def current() -> DataFrame:
-        out = None
-        for i, (piece, lo) in enumerate(pieces):
-            hi = pieces[i + 1][1] if i + 1 < len(pieces) else None
-            part = piece
-            if lo is not None:
-                part = part.filter(F.col("ord") >= F.lit(lo))
-            if hi is not None:
-                part = part.filter(F.col("ord") < F.lit(hi))
-            out = part if out is None else out.unionByName(part)
-        return out.select("rid", "ord", "origin", "dest", "amt", "moves", "accepted")
-
-    while frontier is not None:
+    def named(touched: DataFrame, side: str) -> DataFrame:
+        return touched.select(F.col("acct").alias(side))
+
+    first = save(candidates.select("rid", "ord", "origin", "dest", "amt", "moves", F.lit(False).alias("accepted")), "candidates")
+    active = accounts.join(first.select(F.col("origin").alias("acct")).distinct(), "acct", "left_semi")
+    decisions = save(decided(fold_accounts(opens(active).unionByName(debit_events(first)), order, keep)), "round_0001")
+    rounds = 1
+    touched = changed_accounts(decisions, rounds)
+    while not touched.isEmpty():
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        now = current()
-        tail = now.filter(F.col("ord") >= F.lit(frontier))
-        if tail.count() <= serial_tail_rows:
-            done = save(serial_tail(now.filter(F.col("ord") < F.lit(frontier)), tail), "serial_tail")
-            pieces.append((done, frontier))
-            break
-        start = net_of(now.filter(F.col("ord") < F.lit(frontier)))
-        events = opens(start).unionByName(debit_events(tail)).unionByName(credit_events(tail))
-        folded = fold_accounts(events, order, keep)
-        fresh = save(decided(folded), f"round_{rounds:04d}")
-        pieces.append((fresh, frontier))
-        frontier = fresh.filter(F.col("accepted") != F.col("_prev")).agg(F.min("ord")).first()[0]
-    decisions = current()
+        events = (opens(accounts.join(touched, "acct", "left_semi"))
+                  .unionByName(debit_events(decisions.join(named(touched, "origin"), "origin", "left_semi")))
+                  .unionByName(credit_events(decisions.join(named(touched, "dest"), "dest", "left_semi"))))
+        same = decisions.join(named(touched, "origin"), "origin", "left_anti").withColumn("_prev", F.col("accepted"))
+        decisions = save(same.unionByName(decided(fold_accounts(events, order, keep))), f"round_{rounds:04d}")
+        touched = changed_accounts(decisions, rounds)
     balances = net_of(decisions).select("acct", F.col("amt").alias("balance"))
     return decisions.select("rid", "accepted"), balances, rounds
 

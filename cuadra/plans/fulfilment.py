@@ -18,55 +18,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuadra.functions.money import line_amount, money_sum
+from cuadra.functions.money import fitting, line_amount, money_sum
 from cuadra.functions.text import equals_clean
 from cuadra.operators import mutate
 from cuadra.session import run_dir
 from cuadra.sources.tables import distinct_rows, read_table
 
 
-SERIAL_TAIL_ROWS = 200_000
-
-
-def _serial_tail(batches):
-    """One ordered pass over the unsettled orders: accept an order when every product still covers it."""
-    import pandas as pd
-
-    left: dict = {}
-    cur, lines = None, []
-
-    def decide(order, ls):
-        ok = all(q <= left[p] for p, q in ls)
-        if ok:
-            for p, q in ls:
-                left[p] -= q
-        return order, ok
-
-    out = []
-    for pdf in batches:
-        for oid, pid, q, stock in zip(pdf["pedido_id"].tolist(), pdf["producto_id"].tolist(),
-                                      pdf["demanda"].tolist(), pdf["_left"].tolist()):
-            left.setdefault(pid, stock)
-            if oid != cur:
-                if cur is not None:
-                    out.append(decide(cur, lines))
-                cur, lines = oid, []
-            lines.append((pid, q))
-        if out:
-            yield pd.DataFrame(out, columns=["pedido_id", "ok"])
-            out = []
-    if cur is not None:
-        yield pd.DataFrame([decide(cur, lines)], columns=["pedido_id", "ok"])
-
-
 def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame, workdir: str,
-                  status: str = "Procesando", max_rounds: int | None = None,
-                  serial_tail_rows: int = SERIAL_TAIL_ROWS):
+                  status: str = "Procesando", max_rounds: int | None = None):
     """Confirm orders in ``status`` against stock.  Returns ``(result, products, orders, lines, rounds)``.
 
-    When the demand rows not yet settled number at most ``serial_tail_rows``
-    (counted first), they are finished exactly in one ordered pass instead
-    of further rounds; the size check bounds that single task.
+    Round 1 takes every order that fits alone as accepted.  An order whose
+    decision changes frees or takes stock of its products, so each later
+    round weighs only the lines of those products again.  Once no decision
+    changes, the result is that of serial order.
     """
     spark = pedidos.sparkSession
     orders = distinct_rows(pedidos).filter(equals_clean("estado", status)).select("pedido_id")
@@ -94,56 +60,23 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
         df.write.parquet(f"{workdir}/{name}")
         return spark.read.parquet(f"{workdir}/{name}")
 
-    # Round 1 assumes every order that fits alone is accepted.  Later rounds refold only the
-    # orders from the first changed decision on: decisions before it can no longer change.
-    pieces = [(save(demand.select("pedido_id").distinct().withColumn("ok", F.lit(True)), "round_0000"), None)]
-
-    def current() -> DataFrame:
-        out = None
-        for i, (piece, lo) in enumerate(pieces):
-            hi = pieces[i + 1][1] if i + 1 < len(pieces) else None
-            part = piece.select("pedido_id", "ok")
-            if lo is not None:
-                part = part.filter(F.col("pedido_id") >= F.lit(lo))
-            if hi is not None:
-                part = part.filter(F.col("pedido_id") < F.lit(hi))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    frontier = demand.agg(F.min("pedido_id")).first()[0]
-    rounds = 0
-    while frontier is not None:
-        if demand.filter(F.col("pedido_id") >= F.lit(frontier)).count() <= serial_tail_rows:
-            now = current()
-            settled = (demand.filter(F.col("pedido_id") < F.lit(frontier))
-                       .join(now.filter("ok").select("pedido_id"), "pedido_id", "left_semi")
-                       .groupBy("producto_id").agg(F.sum("demanda").alias("_base")))
-            tail = (demand.filter(F.col("pedido_id") >= F.lit(frontier)).join(settled, "producto_id", "left")
-                    .select("pedido_id", "producto_id", "demanda",
-                            (F.col("stock") - F.coalesce(F.col("_base"), F.lit(0))).cast("bigint").alias("_left")))
-            ordered = tail.repartition(1).sortWithinPartitions("pedido_id", "producto_id")
-            done = ordered.mapInPandas(_serial_tail, "pedido_id bigint, ok boolean")
-            pieces.append((save(done, "serial_tail"), frontier))
-            rounds += 1
-            break
+    lines_now, touched, rounds = demand.withColumn("_fits", F.lit(True)).withColumn("ok", F.lit(True)), None, 0
+    while touched is None or not touched.isEmpty():
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        now = current()
-        settled = (demand.filter(F.col("pedido_id") < F.lit(frontier))
-                   .join(now.filter("ok").select("pedido_id"), "pedido_id", "left_semi")
-                   .groupBy("producto_id").agg(F.sum("demanda").alias("_base")))
-        tail = (demand.filter(F.col("pedido_id") >= F.lit(frontier))
-                .join(now.withColumnRenamed("ok", "_prev"), "pedido_id")
-                .join(settled, "producto_id", "left"))
-        used = (F.coalesce(F.col("_base"), F.lit(0))
-                + F.coalesce(F.sum(F.when(F.col("_prev"), F.col("demanda")).otherwise(F.lit(0))).over(prior), F.lit(0)))
-        fits = tail.withColumn("_fits", F.col("demanda") <= F.col("stock") - used)
-        new = fits.groupBy("pedido_id").agg(F.bool_and("_fits").alias("ok"), F.first("_prev").alias("_prev"))
-        new = save(new, f"round_{rounds:04d}")
-        pieces.append((new, frontier))
-        frontier = new.filter(F.col("ok") != F.col("_prev")).agg(F.min("pedido_id")).first()[0]
-    accepted = current()
+        used = F.coalesce(F.sum(F.when(F.col("ok"), F.col("demanda")).otherwise(F.lit(0))).over(prior), F.lit(0))
+        again = lines_now if touched is None else lines_now.join(touched, "producto_id", "left_semi")
+        weighed = again.withColumn("_fits", F.col("demanda") <= F.col("stock") - used)
+        if touched is not None:
+            weighed = weighed.unionByName(lines_now.join(touched, "producto_id", "left_anti"))
+        orders_now = weighed.groupBy("pedido_id").agg(F.bool_and("_fits").alias("_ok"))
+        lines_now = save(weighed.join(orders_now, "pedido_id").select(
+            "pedido_id", "producto_id", "demanda", "stock", "_fits", F.col("_ok").alias("ok"),
+            (F.col("ok") != F.col("_ok")).alias("_changed")), f"round_{rounds:04d}")
+        touched = save(lines_now.filter("_changed").select("producto_id").distinct(), f"products_{rounds:04d}")
+        lines_now = lines_now.drop("_changed")
+    accepted = lines_now.select("pedido_id", "ok").distinct()
     result = candidates.join(accepted, "pedido_id", "left").select(
         "pedido_id", F.coalesce(F.col("ok"), F.lit(False)).alias("confirmado"),
         F.when(F.coalesce(F.col("ok"), F.lit(False)), F.col("_total")).alias("total"))
@@ -156,7 +89,7 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     res = result.select("pedido_id", F.col("confirmado").alias("_c"), F.col("total").alias("_t"))
     new_orders = mutate.update_where(
         distinct_rows(pedidos).join(res, "pedido_id", "left"), F.col("_c"),
-        {"estado": F.lit("CONFIRMADO"), "total": F.col("_t").cast(T.DecimalType(38, 2))},
+        {"estado": F.lit("CONFIRMADO"), "total": fitting("_t", "total", pedidos.schema["total"].dataType)},
     ).select(*pedidos.columns)
     subtotals = distinct_rows(detalle).join(confirmed, "pedido_id", "left_semi").withColumn(
         "subtotal", line_amount("cantidad", "precio_unitario"))

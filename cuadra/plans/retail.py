@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuadra.functions.dates import month_start
-from cuadra.functions.money import line_amount, money_sum
+from cuadra.functions.money import fitting, line_amount, money_sum
 from cuadra.functions.text import clean_key, equals_clean
 from cuadra.operators.ranking import global_rank, top_n_per_group
 from cuadra.sources.tables import current_customers, distinct_rows, read_tables
@@ -256,7 +256,7 @@ def order_snapshot_with_line_totals(pedidos: DataFrame, totals: DataFrame) -> Da
     """The order table with ``total`` replaced by the total of its lines."""
     t = totals.select("pedido_id", "total_lineas")
     return (distinct_rows(pedidos).join(t, "pedido_id", "left")
-            .withColumn("total", F.col("total_lineas")).drop("total_lineas"))
+            .withColumn("total", fitting("total_lineas", "total", pedidos.schema["total"].dataType)).drop("total_lineas"))
 
 
 ORDER_TOTALS_FROM_LINES_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuadra.functions.dates import month_start
-from cuadra.functions.money import money_sum
+from cuadra.functions.money import average_money, money_sum
 from cuadra.operators import layout
 from cuadra.operators.ranking import distinct_top_k, top_n_per_group
 from cuadra.session import run_dir
@@ -35,7 +35,7 @@ def period_summary(ventas: DataFrame, desde: dt.date = dt.date(2023, 6, 1), hast
     rows = distinct_rows(ventas.filter(cond).select(*VENTAS_COLUMNS))
     return rows.agg(
         F.count(F.lit(1)).alias("filas"),
-        F.round(F.avg("total"), 2).cast(T.DecimalType(16, 2)).alias("promedio_total"),
+        average_money("total").cast(T.DecimalType(16, 2)).alias("promedio_total"),
         F.min("fecha_venta").alias("primera"), F.max("fecha_venta").alias("ultima"))
 
 
@@ -46,7 +46,7 @@ FROM (SELECT DISTINCT * FROM ventas) WHERE fecha_venta BETWEEN DATE '2023-06-01'
 """
 
 
-def customer_recent_sales(ventas: DataFrame, customer: int = 5000, since: dt.date = dt.date(2024, 1, 1),
+def customer_recent_sales(ventas: DataFrame, customer: int = 1, since: dt.date = dt.date(2024, 1, 1),
                           k: int = 100, buckets: int | None = None) -> DataFrame:
     """The ``k`` newest sales of ``customer`` since ``since``, newest first, numbered from 1.
 
@@ -66,7 +66,7 @@ def customer_recent_sales(ventas: DataFrame, customer: int = 5000, since: dt.dat
 CUSTOMER_RECENT_SALES_SQL = """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY fecha_venta DESC, id DESC) AS INTEGER) AS posicion, *
-  FROM (SELECT DISTINCT * FROM ventas) WHERE cliente_id = 5000 AND fecha_venta >= DATE '2024-01-01')
+  FROM (SELECT DISTINCT * FROM ventas) WHERE cliente_id = 1 AND fecha_venta >= DATE '2024-01-01')
 WHERE posicion <= 100
 """
 

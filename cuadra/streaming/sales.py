@@ -1,11 +1,9 @@
 """Structured Streaming over the sales feed: partitioned ingest and running branch-day totals.
 
-Rows arrive in ``created_at`` order.  Exact repeated rows are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time: copies share their
-arrival time, so they always meet inside the watermark, and the state holds
-only the rows of the last ``delay`` of arrivals.  Lateness of the sale date
-itself (``created_at`` long after ``fecha_venta``) never drops a row: the
-watermark is on arrival, not on the sale date.
+Copies of a sale share its id, and the ids seen stay in the stream's state
+without a watermark, so no row is dropped however late its file arrives.  For
+large feeds, keep that state on disk with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -19,8 +17,6 @@ from cuadra.operators import layout
 from cuadra.plans.sales import VENTAS_COLUMNS, YEARS
 from cuadra.sources.schemas import VENTAS
 
-ARRIVAL = "_llegada"
-
 
 def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The sales feed under ``source`` (a folder or a file pattern) as a stream with the declared schema."""
@@ -30,22 +26,20 @@ def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def distinct_arrivals(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop exact repeated rows across micro-batches, keeping state for ``delay`` of arrivals."""
-    return (stream.withColumn(ARRIVAL, F.col("created_at").cast("timestamp"))
-            .withWatermark(ARRIVAL, delay)
-            .dropDuplicatesWithinWatermark(VENTAS_COLUMNS))
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """The first row of each sale id over all micro-batches."""
+    return stream.dropDuplicates(["id"])
 
 
 def ingest_partitioned(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint_dir: str,
-                       delay: str = "1 day", available_now: bool = True, years=YEARS) -> list[StreamingQuery]:
+                       available_now: bool = True, years=YEARS) -> list[StreamingQuery]:
     """Stream distinct sales into the yearly (and monthly) partitioned table; other years to quarantine.
 
     Both sinks are file sinks with their own checkpoints, so a restart
     resumes from the last committed micro-batch without losing or repeating
     rows.
     """
-    rows = distinct_arrivals(stream, delay)
+    rows = distinct_arrivals(stream)
     routed = layout.route_by_range(rows, "fecha_venta", layout.year_bounds(years), "anio") \
         .withColumn("mes", F.month("fecha_venta"))
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
@@ -67,14 +61,14 @@ def ingest_report(spark: SparkSession, table_path: str, quarantine_path: str) ->
     return table.unionByName(rejected)
 
 
-def branch_day_totals(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+def branch_day_totals(stream: DataFrame) -> DataFrame:
     """Running rows and amount per branch and sale day over distinct arrivals.
 
     The grouping keys hold no event time, so every branch-day stays in the
     state and a row recorded 400 days late still updates its day; the state
     is bounded by branches x calendar days, not by rows.
     """
-    rows = distinct_arrivals(stream, delay)
+    rows = distinct_arrivals(stream)
     return rows.groupBy("sucursal_id", "fecha_venta").agg(
         F.count(F.lit(1)).alias("ventas"), money_sum("total").alias("importe"))
 

@@ -12,6 +12,7 @@ inside the arrival watermark.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from cuadra.plans.transfers import (account_counts, static_reason, account_book,
                                     new_account_snapshot, settle_serially)
 from cuadra.sources.schemas import CUENTAS, TRANSFERENCIAS
 
-ARRIVAL = "_llegada"
 REQUEST_COLUMNS = TRANSFERENCIAS.fieldNames()
 
 
@@ -32,9 +32,9 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def distinct_requests(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    return (stream.withColumn(ARRIVAL, F.col("recibido_en").cast("timestamp"))
-            .withWatermark(ARRIVAL, delay).dropDuplicatesWithinWatermark(REQUEST_COLUMNS))
+def distinct_requests(stream: DataFrame) -> DataFrame:
+    """The first arrival of each request; retries repeat its ``seq`` and are dropped however late they come."""
+    return stream.dropDuplicates(["seq"])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -64,7 +64,7 @@ def settle_stream(stream: DataFrame, cuentas: DataFrame, root: str, checkpoint_d
             requests = requests.join(done, "txn_id", "left_anti")
         book = account_book(accounts)
         classified = classify_requests(requests, book)
-        work = f"{root}/work/lote={batch_id:010d}/{spark.sparkContext.applicationId}"
+        work = f"{root}/work/lote={batch_id:010d}/{uuid.uuid4().hex}"  # a repeated batch writes anew
         decisions, balances, _ = settle_serially(classified, book, work)
         decided = classified.join(decisions, "txn_id", "left").withColumn(
             "aceptada", F.coalesce(F.col("aceptada"), F.lit(False)))

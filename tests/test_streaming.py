@@ -98,3 +98,17 @@ def test_transfer_stream_restart_decides_each_request_once(spark, sf0001):
     distinct = read_table(spark, sf0001, "transferencias").distinct()
     assert Counter(r.txn_id for r in dec.collect()) == Counter(r.txn_id for r in distinct.collect())
     assert len({r.lote for r in dec.collect()}) >= 2
+
+
+def test_an_old_file_that_arrives_last_loses_no_row(spark, sf0001):
+    from cuadra.sources.tables import read_table
+    out = run_dir(spark, "test_late_file")
+    sales = read_table(spark, sf0001, "ventas")
+    newest = sales.agg({"created_at": "max"}).first()[0]
+    late = sales.filter(sales.created_at < newest.replace(year=newest.year - 2))
+    for rows in (sales.exceptAll(late), late):
+        rows.coalesce(1).write.mode("append").parquet(f"{out}/feed")
+        for q in stream_sales.ingest_partitioned(stream_sales.sales_stream(spark, f"{out}/feed"), f"{out}/t", f"{out}/r", f"{out}/c"):
+            q.awaitTermination()
+    report = stream_sales.ingest_report(spark, f"{out}/t", f"{out}/r")
+    assert sum(r.filas for r in report.collect()) == sales.distinct().count()

@@ -91,25 +91,25 @@ def test_request_validate_matches_sql(spark, sf001, odd_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_post_rounds_without_serial_finish(spark, folder):
+def test_post_rounds(spark, folder):
     import os
     from cuadra.sources.tables import read_table
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     acc, req = serial_model.load(spark, base)
     _, final, _ = serial_model.post(acc, req)
     touched, _, _ = transfers.post_transfers(read_table(spark, base, "cuentas"), read_table(spark, base, "transferencias"),
-                                             run_dir(spark, "test_post_rounds"), serial_tail_rows=0)
+                                             run_dir(spark, "test_post_rounds"))
     got = {r.numero_cuenta: (r.saldo_final, r.version_final, r.movimientos) for r in touched.collect()}
     assert got == final
 
 
-def test_chain_rounds_without_serial_finish(spark):
+def test_chain_rounds(spark):
     # B starts empty and can pay C only after A's transfer lands.
     cuentas, reqs = make(spark, {"A": "100.00", "B": "0.00", "C": "0.00"},
                          [("A", "B", "60", "2PC"), ("B", "C", "50", "2PC"), ("B", "C", "20", "2PC"),
                           ("C", "C", "40", "2PC"), ("A", "B", None, "2PC"), ("A", "Z", "1", "2PC"),
                           ("A", "B", "40", "2PC"), ("A", "B", "0.01", "2PC")])
-    touched, _, _ = transfers.post_transfers(cuentas, reqs, run_dir(spark, "test_chain"), serial_tail_rows=0)
+    touched, _, _ = transfers.post_transfers(cuentas, reqs, run_dir(spark, "test_chain"))
     got = {r.numero_cuenta: (r.saldo_final, r.version_final, r.movimientos) for r in touched.collect()}
     assert got == {"A": (Decimal("0.00"), 3, 2), "B": (Decimal("50.00"), 4, 3), "C": (Decimal("50.00"), 4, 2)}
 
@@ -149,3 +149,13 @@ def test_fold_walks_long_runs_exactly():
                 b -= m
     assert got == want
     assert out[out["kind"] == sq.OPEN]["balance"].tolist() == [b]
+
+
+def test_new_legs_get_new_ids(spark, sf0001):
+    from cuadra.sources.tables import read_table
+    journal = read_table(spark, sf0001, "transacciones_log")
+    found = transfers.settle_transfers(read_table(spark, sf0001, "cuentas"), read_table(spark, sf0001, "transferencias"), journal,
+                                       run_dir(spark, "test_leg_ids"))
+    new = [r.id for r in found["legs"].select("id").collect()]
+    assert new and len(set(new)) == len(new)
+    assert min(new) > max(r.id for r in journal.select("id").collect())

@@ -131,4 +131,4 @@ def pack_documents(docs: DataFrame, file: str, capacity: int = 2048) -> DataFram
 
 def run_pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(read_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -3,13 +3,32 @@
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 #: Documents encoded together; longest word, and number of words, that a process remembers.
-DOCUMENTS, LONGEST_WORD, WORDS = 500, 100, 600_000
+DOCUMENTS, LONGEST_WORD, WORDS = 500, 100, 1_000_000
+
+
+#: The pieces of a text whose bytes byte-level BPE merges.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class RankTokenizer:
+    """A byte-level BPE vocabulary stored as ranks (a ``.tiktoken`` file): the same ids at a third of the time."""
+
+    def __init__(self, file: str):
+        import tiktoken
+
+        with open(file, "rb") as f:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(self.encoding.encode_ordinary(t), dtype="<u4").tobytes() for t in texts]
 
 
 class WordTokenizer:
@@ -64,10 +83,10 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=4)
-def tokenizer(file: str) -> WordTokenizer:
+def tokenizer(file: str) -> WordTokenizer | RankTokenizer:
     """The tokenizer of ``file``, loaded once in each Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-    return WordTokenizer(file)
+    return RankTokenizer(file) if file.endswith(".tiktoken") else WordTokenizer(file)
 
 
 def encoded(batches: Iterable, file: str, end_id: int) -> Iterator[tuple[list, list[bytes]]]:

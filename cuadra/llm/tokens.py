@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 #: Documents encoded together; longest word, and number of words, that a process remembers.
 DOCUMENTS, LONGEST_WORD, WORDS = 500, 100, 1_000_000
@@ -15,6 +16,9 @@ DOCUMENTS, LONGEST_WORD, WORDS = 500, 100, 1_000_000
 
 #: The pieces of a text whose bytes byte-level BPE merges.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that ``PIECES`` could exhaust the stack; such a run, but for a last character before a word, is one piece.
+BLANK = 100_000
+BLANKS = regex.compile(rf"\p{{White_Space}}{{{BLANK},}}")
 
 
 class RankTokenizer:
@@ -25,10 +29,19 @@ class RankTokenizer:
 
         with open(file, "rb") as f:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.encoding, self.whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={})
+                                     for p in (PIECES, r"[\s\S]+"))
+
+    def _ids(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in BLANKS.finditer(text) if len(text) > BLANK else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at:run.start()]) + self.whole.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self.encoding.encode_ordinary(t), dtype="<u4").tobytes() for t in texts]
+        return [np.array(self._ids(t), dtype="<u4").tobytes() for t in texts]
 
 
 class WordTokenizer:

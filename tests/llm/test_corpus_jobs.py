@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 import xxhash
 from tokenizers import Tokenizer
 
@@ -46,6 +47,16 @@ def test_tokenizers_agree(rows):
         assert found == [ids_of(file, t, 0)[:-1].tobytes() for t in texts]
 
 
+def test_very_long_white_space(monkeypatch):
+    """Runs of white space of any length give the ids that a single piece has, and a word keeps the space before it."""
+    fast, slow = (tokens.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")) for kind in ("tiktoken", "json"))
+    assert len(fast.encode([" " * 2_000_000 + "x"])[0]) > 0
+    monkeypatch.setattr(tokens, "BLANK", 5)
+    monkeypatch.setattr(tokens, "BLANKS", regex.compile(r"\p{White_Space}{5,}"))
+    texts = [" " * 9, "a" + " " * 9 + "b", "a" + "\n" * 9 + "b c" + " \t" * 9, " " * 9 + "\u3000b", "a" + " " * 5 + "1" + " " * 6 + "\n."]
+    assert fast.encode(texts) == slow.encode(texts)
+
+
 def test_packing(docs, rows):
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), 64)
     found, whole, filled = packing.pack(pieces, 64).collect(), defaultdict(list), defaultdict(list)

@@ -98,13 +98,10 @@ def partition_distribution(df: DataFrame, part_cols: Sequence[str], date_col: st
 def partition_footprint(spark: SparkSession, table_path: str, part_col: str, expected: Sequence[int]) -> DataFrame:
     """Existence, data-file count and stored bytes of each expected partition value.
 
-    Files are listed through the scan's ``_metadata`` columns on the
-    executors; no data column is read.
+    The files are listed, one row for each; none is opened.
     """
-    files = (spark.read.parquet(table_path)
-             .select(F.col(part_col), F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
-             .distinct()
-             .groupBy(part_col).agg(F.count(F.lit(1)).alias("archivos"), F.sum("b").alias("bytes")))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path)
+             .groupBy(part_col).agg(F.count(F.lit(1)).alias("archivos"), F.sum("length").alias("bytes")))
     want = spark.range(len(expected)).select(
         F.element_at(F.array(*[F.lit(int(v)) for v in expected]), (F.col("id") + 1).cast("int")).alias(part_col))
     return (want.join(files, part_col, "left")

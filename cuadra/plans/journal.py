@@ -43,13 +43,14 @@ def decide_transactions(legs: DataFrame) -> DataFrame:
         F.bool_or(F.col("tipo_operacion") == "DEBITO").alias("_deb"),
         F.bool_or(F.col("tipo_operacion") == "CREDITO").alias("_cre"),
         F.sort_array(F.collect_set("sucursal")).alias("participantes"),
+        F.min("timestamp_inicio").alias("timestamp_inicio"),
     )
     decided = F.when(
         F.coalesce(F.col("_deb"), F.lit(False)) & F.coalesce(F.col("_cre"), F.lit(False))
         & (F.col("votos_commit") == F.col("_legs")), F.lit("CONFIRMADA")
     ).when(F.col("votos_abort") >= 1, F.lit("ABORTADA")).otherwise(F.lit("PREPARANDO"))
     return tally.select("transaccion_id", "votos_commit", "votos_abort", decided.alias("estado_global"),
-                        "participantes")
+                        "participantes", "timestamp_inicio")
 
 
 DECIDE_TRANSACTIONS_SQL = """
@@ -67,7 +68,7 @@ FROM (SELECT DISTINCT * FROM transacciones_log) GROUP BY transaccion_id
 def control_rows(decisions: DataFrame, as_of: dt.datetime = AS_OF, coordinator: str = "coordinador") -> DataFrame:
     """One control row per transaction with its participants, votes and decision time."""
     return decisions.select(
-        "transaccion_id", "estado_global", "participantes", "votos_commit", "votos_abort",
+        "transaccion_id", "estado_global", "participantes", "votos_commit", "votos_abort", "timestamp_inicio",
         F.when(F.col("estado_global") != "PREPARANDO", F.lit(as_of)).cast(T.TimestampNTZType()).alias("timestamp_decision"),
         F.lit(coordinator).alias("coordinador"))
 
@@ -135,8 +136,13 @@ FROM cuentas c JOIN a ON a.sucursal = c.sucursal AND a.cuenta_id = c.id
 
 
 def close_legs(legs: DataFrame, decisions: DataFrame, cuentas: DataFrame | None,
-               as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The journal after the decisions: applied legs ``COMMITTED``, open legs of failed ones ``ABORTED``."""
+               as_of: dt.datetime = AS_OF, abort_unapplied: bool = False) -> DataFrame:
+    """The journal after the decisions: applied legs ``COMMITTED``, open legs of failed ones ``ABORTED``.
+
+    A prepared leg whose account is unknown or has no balance moves no money.
+    It stays open, or is ``ABORTED`` with ``abort_unapplied``.  Without
+    ``cuentas`` every account counts as known.
+    """
     dec = decisions.select("transaccion_id", "estado_global")
     j = legs.join(dec, "transaccion_id", "left")
     if cuentas is not None:
@@ -144,9 +150,11 @@ def close_legs(legs: DataFrame, decisions: DataFrame, cuentas: DataFrame | None,
                                                                   F.lit(True).alias("_known"))
         j = j.join(known, ["sucursal", "cuenta_id"], "left")
     else:
-        j = j.withColumn("_known", F.lit(False))
+        j = j.withColumn("_known", F.lit(True))
     commit = (F.col("estado") == "PREPARED") & (F.col("estado_global") == "CONFIRMADA") & F.col("_known").isNotNull()
     abort = F.col("estado").isin(*OPEN_STATES) & F.col("estado_global").isin("ABORTADA", "PREPARANDO")
+    if abort_unapplied:
+        abort = abort | ((F.col("estado") == "PREPARED") & (F.col("estado_global") == "CONFIRMADA") & F.col("_known").isNull())
     ts = F.lit(as_of).cast(T.TimestampNTZType())
     return j.select(
         *[c for c in legs.columns if c not in ("estado", "timestamp_final")],
@@ -207,15 +215,9 @@ def recover_open_transactions(legs: DataFrame, cuentas: DataFrame, as_of: dt.dat
     """Decide every open transaction; returns (decisions, new accounts, closed journal, control rows)."""
     opened = open_transactions(legs)
     decisions = opened.select("transaccion_id", F.col("decision").alias("estado_global"))
-    changes = account_deltas(_applied_legs(legs, decisions, cuentas))
-    acc = cuentas.select("sucursal", F.col("id"), "saldo", "version")
-    changes = acc.join(changes.withColumnRenamed("cuenta_id", "id"), ["sucursal", "id"]).select(
-        "sucursal", "id", (F.col("saldo") + F.col("_delta")).cast(T.DecimalType(15, 2)).alias("saldo_nuevo"),
-        (F.col("version") + F.col("legs_aplicados")).cast("int").alias("version_nueva"))
-    new_accounts = apply_account_changes(cuentas, changes, as_of)
-    journal = close_legs(legs, decisions, cuentas, as_of)
-    control = decisions.select("transaccion_id", "estado_global", F.lit(as_of).cast(T.TimestampNTZType())
-                               .alias("timestamp_decision"))
+    new_accounts = apply_account_changes(cuentas, commit_legs(legs, cuentas, decisions), as_of)
+    journal = close_legs(legs, decisions, cuentas, as_of, abort_unapplied=True)
+    control = control_rows(decide_transactions(legs).drop("estado_global").join(decisions, "transaccion_id"), as_of)
     return opened, new_accounts, journal, control
 
 

@@ -199,8 +199,9 @@ def _opens(book: DataFrame) -> DataFrame:
 def _apply_fold_balances(cuentas: DataFrame, folded: DataFrame, version_delta: DataFrame, as_of: dt.datetime):
     """Snapshot with the fold's final balances and a version change per account."""
     b = folded.filter(F.col("kind") == OPEN).select(F.col("acct").alias("numero_cuenta"), F.col("balance").alias("_c"))
-    v = version_delta.select("numero_cuenta", F.col("delta").alias("_dv"))
+    v = version_delta.select("numero_cuenta", F.col("delta").alias("_delta"))
     j = distinct_rows(cuentas).join(b, "numero_cuenta", "left").join(v, "numero_cuenta", "left")
+    j = j.withColumn("_dv", F.when(F.col("saldo").isNotNull(), F.col("_delta")))  # without a balance an account counts as missing
     new_saldo = F.when(F.col("_c").isNotNull() & F.col("saldo").isNotNull(), from_cents("_c", D15)).otherwise(F.col("saldo"))
     changed = (new_saldo != F.col("saldo")) | F.col("_dv").isNotNull()
     return j.select("id", "numero_cuenta", "titular", new_saldo.alias("saldo"), "sucursal", "fecha_creacion",
@@ -209,6 +210,13 @@ def _apply_fold_balances(cuentas: DataFrame, folded: DataFrame, version_delta: D
                     (F.col("version") + F.coalesce(F.col("_dv"), F.lit(0))).cast("int").alias("version"))
 
 
+def compensation_events(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One ``COMPENSACION_EJECUTADA`` event for each compensated order."""
+    return orders.select("orden_id", F.lit("COMPENSACION_EJECUTADA").alias("tipo_evento"),
+                         F.concat(F.lit("Compensación de "), F.col("orden_id")).alias("descripcion"),
+                         F.lit(as_of).cast(TS).alias("timestamp_evento"))
+
+
 def saga_compensate(saga_ordenes: DataFrame, saga_pasos: DataFrame, cuentas: DataFrame, workdir: str,
                     as_of: dt.datetime = AS_OF):
     """Finish compensation of orders left ``COMPENSANDO``, in start order.
@@ -254,9 +262,7 @@ def saga_compensate(saga_ordenes: DataFrame, saga_pasos: DataFrame, cuentas: Dat
     steps = steps.select(*[F.when(flip, F.lit("COMPENSADO")).otherwise(F.col("estado")).alias("estado") if c == "estado"
                            else F.when(flip, F.lit(as_of).cast(TS)).otherwise(F.col(c)).alias(c)
                            if c == "timestamp_compensacion" else F.col(c) for c in saga_pasos.columns])
-    events = comp.select("orden_id", F.lit("COMPENSACION_EJECUTADA").alias("tipo_evento"),
-                         F.concat(F.lit("Compensación de "), F.col("orden_id")).alias("descripcion"),
-                         F.lit(as_of).cast(TS).alias("timestamp_evento"))
+    events = compensation_events(comp, as_of)
     new_orders = saga_ordenes.join(result, "orden_id", "left").select(
         *[F.coalesce(F.col("estado_nuevo"), F.col("estado")).alias("estado") if c == "estado"
           else F.when(F.col("estado_nuevo") == "COMPENSADA", F.lit(as_of).cast(TS)).otherwise(F.col(c)).alias(c)
@@ -272,7 +278,7 @@ def saga_resume(saga_ordenes: DataFrame, saga_pasos: DataFrame, cuentas: DataFra
     of this job.  A compensation takes the credit back from the destination,
     so it competes for funds with later debits; the fold is repeated with
     the compensations of the last round until no outcome changes.
-    Returns ``(result, accounts, steps, new_orders)``.
+    Returns ``(result, accounts, steps, events, new_orders)``.
     """
     spark = saga_ordenes.sparkSession
     book = account_book(cuentas)
@@ -285,7 +291,7 @@ def saga_resume(saga_ordenes: DataFrame, saga_pasos: DataFrame, cuentas: DataFra
     runnable = (F.coalesce(F.col("ej1"), F.lit(False)) & F.coalesce(F.col("ej2"), F.lit(False))
                 & F.coalesce(F.col("pend3"), F.lit(False)))
     valid3 = (F.col("datos").isNotNull() & F.col("datos.monto").isNotNull() & F.col("datos.cuenta_origen").isNotNull()
-              & F.col("datos.cuenta_destino").isNotNull() & F.col("_o_ok").isNotNull())
+              & F.col("datos.cuenta_destino").isNotNull() & F.col("datos.db_destino").isNotNull() & F.col("_o_ok").isNotNull())
     valid_rev = (F.col("datos").isNotNull() & F.col("datos.monto").isNotNull()
                  & F.col("datos.cuenta_destino").isNotNull() & F.col("_d_ok").isNotNull())
     orders = orders.select("*", runnable.alias("runnable"), valid3.alias("valid3"), valid_rev.alias("valid_rev"))
@@ -350,14 +356,17 @@ def saga_resume(saga_ordenes: DataFrame, saga_pasos: DataFrame, cuentas: DataFra
                  .when(F.col("estado_nuevo") == "COMPENSADA",
                        F.when(n == 3, F.lit("FALLIDO")).otherwise(F.lit("COMPENSADO")))
                  .when(F.col("estado_nuevo") == "COMPENSANDO", F.when(n == 3, F.lit("FALLIDO"))))
+    undone = (F.col("estado_nuevo") == "COMPENSADA") & (n < 3)
     steps = steps.select(*[F.coalesce(new_state, F.col("estado")).alias("estado") if c == "estado"
-                           else F.col(c) for c in saga_pasos.columns])
+                           else F.when(undone, F.lit(as_of).cast(TS)).otherwise(F.col(c)).alias(c)
+                           if c == "timestamp_compensacion" else F.col(c) for c in saga_pasos.columns])
+    events = compensation_events(res.filter(F.col("estado_nuevo") == "COMPENSADA"), as_of)
     new_orders = saga_ordenes.join(result.withColumnRenamed("paso_actual", "_p"), "orden_id", "left").select(
         *[F.coalesce(F.col("estado_nuevo"), F.col("estado")).alias("estado") if c == "estado"
           else F.coalesce(F.col("_p"), F.col("paso_actual")).alias("paso_actual") if c == "paso_actual"
           else F.when(F.col("estado_nuevo").isin("COMPLETADA", "COMPENSADA"), F.lit(as_of).cast(TS))
           .otherwise(F.col(c)).alias(c) if c == "timestamp_final" else F.col(c) for c in saga_ordenes.columns])
-    return result, accounts, steps, new_orders
+    return result, accounts, steps, events, new_orders
 
 
 # -- jobs over a folder of tables -------------------------------------------------------------------------
@@ -403,12 +412,13 @@ def run_saga_compensate(spark, base_dir):
 
 def run_saga_resume(spark, base_dir):
     out = run_dir(spark, "saga_resume")
-    result, accounts, steps, orders = saga_resume(
+    result, accounts, steps, events, orders = saga_resume(
         read_table(spark, base_dir, "saga_ordenes"), read_table(spark, base_dir, "saga_pasos"),
         read_table(spark, base_dir, "cuentas"), out)
     result.write.parquet(f"{out}/result")
     accounts.write.parquet(f"{out}/cuentas")
     steps.write.parquet(f"{out}/saga_pasos")
+    events.write.parquet(f"{out}/saga_eventos")
     orders.write.parquet(f"{out}/saga_ordenes")
     return spark.read.parquet(f"{out}/result")
 

@@ -25,14 +25,24 @@ VENTAS_COLUMNS = ["id", "fecha_venta", "cliente_id", "producto_id", "cantidad",
                   "sucursal_id", "vendedor_id", "created_at"]
 
 
+def sale_rows(ventas: DataFrame, *columns: str) -> DataFrame:
+    """Each sale once, with only ``columns`` shuffled beside its id: rows with the same id are copies."""
+    return distinct_rows(ventas.select("id", *columns))
+
+
 # -- reports ----------------------------------------------------------------------------------------------
 
+def _between(ventas: DataFrame, desde: dt.date, hasta: dt.date, partitioned: bool):
+    """Sales dated in ``[desde, hasta]``; a partitioned copy reads only the folders of that time."""
+    if not partitioned:
+        return F.col("fecha_venta").between(F.lit(desde), F.lit(hasta))
+    return layout.date_partition_filter("fecha_venta", desde, hasta, month_col="mes" if "mes" in ventas.columns else None)
+
+
 def period_summary(ventas: DataFrame, desde: dt.date = dt.date(2023, 6, 1), hasta: dt.date = dt.date(2023, 8, 31),
                    partitioned: bool = False) -> DataFrame:
     """Count, average total (half up, 2 places) and first and last sale date in ``[desde, hasta]``."""
-    cond = (layout.date_partition_filter("fecha_venta", desde, hasta) if partitioned
-            else F.col("fecha_venta").between(F.lit(desde), F.lit(hasta)))
-    rows = distinct_rows(ventas.filter(cond).select(*VENTAS_COLUMNS))
+    rows = sale_rows(ventas.filter(_between(ventas, desde, hasta, partitioned)), "fecha_venta", "total")
     return rows.agg(
         F.count(F.lit(1)).alias("filas"),
         average_money("total").cast(T.DecimalType(16, 2)).alias("promedio_total"),
@@ -58,6 +68,8 @@ def customer_recent_sales(ventas: DataFrame, customer: int = 1, since: dt.date =
     cond = (F.col("cliente_id") == F.lit(customer)) & (F.col("fecha_venta") >= F.lit(since))
     if buckets:
         cond = cond & layout.key_bucket_filter("cliente_id", customer, buckets)
+    if "anio" in ventas.columns:
+        cond = cond & (F.col("anio") >= since.year)
     rows = ventas.filter(cond).select(*VENTAS_COLUMNS)
     top = distinct_top_k(rows, [F.col("fecha_venta").desc(), F.col("id").desc()], k, "posicion")
     return top.select(F.col("posicion").cast("int").alias("posicion"), *VENTAS_COLUMNS)
@@ -73,9 +85,7 @@ WHERE posicion <= 100
 
 def branch_daily_sales(ventas: DataFrame, dia: dt.date = dt.date(2023, 12, 25), partitioned: bool = False) -> DataFrame:
     """Total sales per branch on ``dia``, highest first."""
-    cond = (layout.date_partition_filter("fecha_venta", dia, dia) if partitioned
-            else F.col("fecha_venta") == F.lit(dia))
-    rows = distinct_rows(ventas.filter(cond).select(*VENTAS_COLUMNS))
+    rows = sale_rows(ventas.filter(_between(ventas, dia, dia, partitioned)), "sucursal_id", "total")
     return (rows.groupBy("sucursal_id").agg(money_sum("total").alias("ventas_totales"))
             .orderBy(F.col("ventas_totales").desc(), F.col("sucursal_id").asc()))
 
@@ -88,7 +98,7 @@ FROM (SELECT DISTINCT * FROM ventas) WHERE fecha_venta = DATE '2023-12-25' GROUP
 
 def top_sellers_per_branch(ventas: DataFrame, n: int = 3) -> DataFrame:
     """Per branch and year, the ``n`` sellers with the highest sales amount."""
-    per = (distinct_rows(ventas).filter(F.col("vendedor_id").isNotNull())
+    per = (sale_rows(ventas.filter(F.col("vendedor_id").isNotNull()), "sucursal_id", "fecha_venta", "vendedor_id", "total")
            .groupBy("sucursal_id", F.year("fecha_venta").alias("anio"), "vendedor_id")
            .agg(money_sum("total").alias("importe"), F.count(F.lit(1)).alias("ventas")))
     ranked = top_n_per_group(per, ["sucursal_id", "anio"],
@@ -132,7 +142,8 @@ GROUP BY id HAVING count(*) > 1
 
 def monthly_branch_sales(ventas: DataFrame) -> DataFrame:
     """Rows, units, amount and distinct customers per branch and calendar month."""
-    return distinct_rows(ventas).groupBy("sucursal_id", month_start("fecha_venta").alias("mes")).agg(
+    rows = sale_rows(ventas, "sucursal_id", "fecha_venta", "cantidad", "total", "cliente_id")
+    return rows.groupBy("sucursal_id", month_start("fecha_venta").alias("mes")).agg(
         F.count(F.lit(1)).alias("ventas"), F.sum("cantidad").cast("bigint").alias("unidades"),
         money_sum("total").alias("importe"), F.count_distinct("cliente_id").alias("clientes"))
 
@@ -151,7 +162,8 @@ def customer_yearly_sales(ventas: DataFrame) -> DataFrame:
     Partial aggregation before the shuffle folds the hot customer's rows
     map side, so its group is no heavier than any other after the exchange.
     """
-    return distinct_rows(ventas).groupBy("cliente_id", F.year("fecha_venta").cast("int").alias("anio")).agg(
+    rows = sale_rows(ventas, "cliente_id", "fecha_venta", "total", "producto_id")
+    return rows.groupBy("cliente_id", F.year("fecha_venta").cast("int").alias("anio")).agg(
         F.count(F.lit(1)).alias("ventas"), money_sum("total").alias("importe"),
         F.count_distinct("producto_id").alias("productos"), F.max("fecha_venta").alias("ultima_venta"))
 
@@ -166,7 +178,8 @@ FROM (SELECT DISTINCT * FROM ventas) GROUP BY 1, 2
 
 def product_customer_reach(ventas: DataFrame) -> DataFrame:
     """Per product: distinct buying customers, sales rows, units and amount."""
-    return distinct_rows(ventas).groupBy("producto_id").agg(
+    rows = sale_rows(ventas, "producto_id", "cliente_id", "cantidad", "total")
+    return rows.groupBy("producto_id").agg(
         F.count_distinct("cliente_id").alias("clientes_distintos"), F.count(F.lit(1)).alias("ventas"),
         F.sum("cantidad").cast("bigint").alias("unidades"), money_sum("total").alias("importe"))
 
@@ -367,7 +380,8 @@ def run_sales_hybrid_load(spark, base_dir):
 
 
 def run_month_partition_load(spark, base_dir):
-    out, _ = _partitioned_table(spark, base_dir, "month_partition_load")
+    """Load one month into a table of monthly partitions; no other month is read or written."""
+    out = run_dir(spark, "month_partition_load")
     report = load_month_partition(_ventas(spark, base_dir), f"{out}/ventas_particionada")
     report.write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
@@ -376,9 +390,13 @@ def run_month_partition_load(spark, base_dir):
 def run_sales_retention(spark, base_dir, as_of: dt.date = dt.date(2025, 3, 31), months: int = 24):
     """Build the partitioned table in a new run folder, then drop its expired year folders."""
     out, _ = _partitioned_table(spark, base_dir, "sales_retention")
+    return drop_expired_years(spark, out, as_of, months)
+
+
+def drop_expired_years(spark: SparkSession, out: str, as_of: dt.date, months: int) -> DataFrame:
+    """Drop the expired years of the partitioned table that this run wrote to its folder ``out``; report them."""
     table_path = f"{out}/ventas_particionada"
-    report = retention_report(spark.read.parquet(table_path), as_of, months)
-    report.write.parquet(f"{out}/report")
+    retention_report(spark.read.parquet(table_path), as_of, months).write.parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
     for row in report.select("anio").collect():
         layout.remove_own_dir(spark, f"{table_path}/anio={row['anio']}")

@@ -122,7 +122,7 @@ def resume(accounts, ordenes, pasos):
             continue
         d = o["datos"]
         ok = (d is not None and d["monto"] is not None and d["cuenta_origen"] is not None
-              and d["cuenta_destino"] is not None and d["cuenta_origen"] in book
+              and d["cuenta_destino"] is not None and d["db_destino"] is not None and d["cuenta_origen"] in book
               and book[d["cuenta_origen"]]["saldo"] >= d["monto"])
         if ok:
             book[d["cuenta_origen"]]["saldo"] -= d["monto"]

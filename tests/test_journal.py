@@ -1,8 +1,12 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from cuadra.plans import journal
 from cuadra.session import run_dir
+from cuadra.sources.schemas import TABLES
 from cuadra.sources.tables import read_table
 from tests.helpers import assert_same_as_sql, rows_of
 
@@ -56,3 +60,17 @@ def test_recover_leaves_nothing_open(spark, sf001):
     committed = opened.filter(F.col("decision") == "CONFIRMADA").join(legs, "transaccion_id")
     net = committed.agg(F.sum(F.when(F.col("tipo_operacion") == "DEBITO", -F.col("monto")).otherwise(F.col("monto")))).first()[0]
     assert after - before == (net or 0) or committed.count() == 0
+
+
+def test_recovery_of_odd_legs(spark):
+    """Made-up legs: one account is unknown, and one has only legs without an amount."""
+    start = dt.datetime(2025, 1, 1)
+    legs = spark.createDataFrame(
+        [(1, "T1", "Norte", 1, "DEBITO", None, "PREPARED", start, None, None, None),
+         (2, "T1", "Sur", 9, "CREDITO", Decimal("5.00"), "PREPARED", start, None, None, None)], TABLES["transacciones_log"])
+    cuentas = spark.createDataFrame([(1, "N-1", "A", Decimal("10.00"), "Norte", start, start, 3)], TABLES["cuentas"])
+    _, accounts, closed, control = journal.recover_open_transactions(legs, cuentas)
+    assert [(r.saldo, r.version) for r in accounts.collect()] == [(Decimal("10.00"), 4)]
+    assert {r.id: r.estado for r in closed.collect()} == {1: "COMMITTED", 2: "ABORTED"}
+    row = control.first()
+    assert (row.estado_global, row.participantes, row.votos_commit, row.votos_abort) == ("CONFIRMADA", ["Norte", "Sur"], 2, 0)

@@ -1,10 +1,14 @@
+import datetime as dt
 import json
 import os
 import re
+from decimal import Decimal
 
 import pytest
 
 from cuadra.plans import saga
+from cuadra.session import run_dir
+from cuadra.sources.schemas import TABLES
 from cuadra.sources.tables import read_table
 from tests import serial_model
 from tests.helpers import assert_same_as_sql
@@ -94,3 +98,19 @@ def test_summary_and_audit_match_sql(spark, sf001, odd_dir):
         assert_same_as_sql(saga.run_saga_outcome_summary(spark, b), b, saga.SAGA_OUTCOME_SUMMARY_SQL)
         assert_same_as_sql(saga.run_saga_audit(spark, b), b, saga.SAGA_AUDIT_SQL)
         assert_same_as_sql(saga.run_saga_payload_json(spark, b), b, saga.SAGA_PAYLOAD_JSON_SQL)
+
+
+def test_resume_of_odd_orders(spark):
+    """Made-up orders: one does not name the destination's site, and its origin has no balance."""
+    start = dt.datetime(2025, 1, 1)
+    orders = spark.createDataFrame([("S1", "T", "EN PROGRESO", ("N-1", "S-1", Decimal("5.00"), None), 2, start, None)], TABLES["saga_ordenes"])
+    steps = spark.createDataFrame([(k, "S1", k, "paso", "PENDIENTE" if k == 3 else "EJECUTADO", None, None, start, None, None)
+                                   for k in (1, 2, 3)], TABLES["saga_pasos"])
+    cuentas = spark.createDataFrame([(1, "N-1", "A", None, "Norte", start, start, 3),
+                                     (2, "S-1", "B", Decimal("9.00"), "Sur", start, start, 1)], TABLES["cuentas"])
+    result, accounts, steps, events, _ = saga.saga_resume(orders, steps, cuentas, run_dir(spark, "test_resume"))
+    assert [tuple(r) for r in result.collect()] == [("S1", "COMPENSADA", 3)]
+    assert {r.numero_cuenta: (r.saldo, r.version) for r in accounts.collect()} == {"N-1": (None, 3), "S-1": (Decimal("4.00"), 1)}
+    assert {r.numero_paso: (r.estado, r.timestamp_compensacion is not None) for r in steps.collect()} == {
+        1: ("COMPENSADO", True), 2: ("COMPENSADO", True), 3: ("FALLIDO", False)}
+    assert [(r.orden_id, r.tipo_evento) for r in events.collect()] == [("S1", "COMPENSACION_EJECUTADA")]

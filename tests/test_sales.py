@@ -83,3 +83,12 @@ def test_partitioned_copy_with_new_ids(spark, sf001):
     assert ids.agg(F.min("id")).first()[0] >= 1
     rest = [c for c in sales.VENTAS_COLUMNS if c != "id"]
     assert rows_of(t.select(*rest).union(q.select(*rest))) == rows_of(v.distinct().select(*rest))
+
+
+def test_retention_leaves_whole_later_years(spark, sf001):
+    v, out = read_table(spark, sf001, "ventas"), run_dir(spark, "test_retention")
+    sales.load_partitioned_sales(v, f"{out}/ventas_particionada", f"{out}/q")
+    dropped = sales.drop_expired_years(spark, out, dt.date(2025, 3, 31), 24)
+    assert sorted(r.anio for r in dropped.collect()) == [2020, 2021, 2022]
+    left = spark.read.parquet(f"{out}/ventas_particionada").select(*sales.VENTAS_COLUMNS)
+    assert rows_of(left) == rows_of(v.distinct().filter("year(fecha_venta) in (2023, 2024)"))

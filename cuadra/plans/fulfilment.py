@@ -106,3 +106,30 @@ def run_fulfil_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     lines.write.parquet(f"{out}/detalle_pedidos")
     return result
 
+
+
+def stock_shortage_report(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame, status: str = "Procesando") -> DataFrame:
+    """Per product: the orders in ``status`` that ask for it, the units they need, and the units that stock lacks."""
+    waiting = distinct_rows(pedidos.filter(equals_clean("estado", status)).select("pedido_id"))
+    lines = distinct_rows(detalle.filter("cantidad > 0").select("detalle_id", "pedido_id", "producto_id", "cantidad"))
+    demand = lines.join(waiting, "pedido_id", "left_semi").groupBy("producto_id", "pedido_id").agg(F.sum("cantidad").alias("n")) \
+        .groupBy("producto_id").agg(F.count(F.lit(1)).alias("pedidos"), F.sum("n").alias("demanda"))
+    products = distinct_rows(productos).select("producto_id", "nombre_producto", "stock")
+    lacking = F.greatest(F.col("demanda") - F.coalesce("stock", F.lit(0)), F.lit(0).cast("bigint"))
+    return products.join(demand, "producto_id").select(
+        "producto_id", "nombre_producto", "stock", "pedidos", "demanda", lacking.alias("faltante"))
+
+
+STOCK_SHORTAGE_REPORT_SQL = """
+SELECT p.producto_id, p.nombre_producto, p.stock, count(DISTINCT l.pedido_id) AS pedidos,
+       CAST(sum(l.cantidad) AS BIGINT) AS demanda,
+       CAST(greatest(sum(l.cantidad) - coalesce(p.stock, 0), 0) AS BIGINT) AS faltante
+FROM (SELECT DISTINCT * FROM detalle_pedidos) l
+JOIN (SELECT DISTINCT * FROM productos) p ON p.producto_id = l.producto_id
+WHERE l.cantidad > 0 AND l.pedido_id IN (SELECT pedido_id FROM pedidos WHERE lower(trim(estado)) = 'procesando')
+GROUP BY 1, 2, 3
+"""
+
+
+def run_stock_shortage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock_shortage_report(*(read_table(spark, base_dir, t) for t in ("productos", "pedidos", "detalle_pedidos")))

@@ -8,6 +8,7 @@ same code answers from the flat and the partitioned table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,6 +323,47 @@ def clustered_copy(ventas: DataFrame, table_path: str) -> None:
 SALES_CLUSTERED_COPY_SQL = "SELECT DISTINCT * FROM ventas"
 
 
+def compare_reports(informe: str, copia: str, flat: DataFrame, other: DataFrame, amount: str) -> DataFrame:
+    """One row: rows and summed ``amount`` of the report ``other``, and its rows that differ from the report ``flat``."""
+    sides = other.withColumn("_s", F.lit(1)).unionByName(flat.withColumn("_s", F.lit(-1)))
+    rows = sides.groupBy(*flat.columns).agg(F.sum("_s").alias("_d"), F.count_if(F.col("_s") == 1).alias("_n"))
+    return rows.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("filas"),
+                    F.sum(F.when(F.col("_n") > 0, F.col(amount) * F.col("_n"))).cast(T.DecimalType(38, 2)).alias("valor"),
+                    F.coalesce(F.sum(F.abs("_d")), F.lit(0)).alias("diferencias")).select(
+        F.lit(informe).alias("informe"), F.lit(copia).alias("copia"), "filas", "valor", "diferencias")
+
+
+def flat_partitioned_hybrid_agree(ventas: DataFrame, out: str, years=YEARS, modulus: int = 4) -> DataFrame:
+    """Write flat, yearly partitioned and hybrid copies under ``out``, run three reports on each and compare them."""
+    spark = ventas.sparkSession
+    load_partitioned_sales(ventas, f"{out}/particionada", f"{out}/rechazadas", years)
+    table = spark.read.parquet(f"{out}/particionada")
+    table.select(*VENTAS_COLUMNS).write.parquet(f"{out}/plana")
+    layout.write_partitioned(table.drop("mes").withColumn("bucket", layout.bucket_of("cliente_id", modulus)),
+                             f"{out}/hibrida", ["anio", "bucket"])
+    copies = {c: spark.read.parquet(f"{out}/{c}") for c in ("plana", "particionada", "hibrida")}
+    reports = {
+        ("periodo", "promedio_total"): lambda c: period_summary(copies[c], partitioned=c != "plana"),
+        ("sucursal_dia", "ventas_totales"): lambda c: branch_daily_sales(copies[c], partitioned=c != "plana"),
+        ("cliente", "total"): lambda c: customer_recent_sales(copies[c], buckets=modulus if c == "hibrida" else None),
+    }
+    rows = [compare_reports(name, c, report("plana"), report(c), amount) for (name, amount), report in reports.items() for c in copies]
+    return reduce(DataFrame.unionByName, rows)
+
+
+FLAT_PARTITIONED_HYBRID_AGREE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM ventas WHERE fecha_venta BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'),
+r AS (
+  SELECT 'periodo' AS informe, CAST(1 AS BIGINT) AS filas, CAST(round(avg(total), 2) AS DECIMAL(38,2)) AS valor
+  FROM v WHERE fecha_venta BETWEEN DATE '2023-06-01' AND DATE '2023-08-31'
+  UNION ALL SELECT 'sucursal_dia', count(DISTINCT sucursal_id), sum(total) FROM v WHERE fecha_venta = DATE '2023-12-25'
+  UNION ALL SELECT 'cliente', count(*), sum(total) FROM (
+    SELECT total FROM v WHERE cliente_id = 1 AND fecha_venta >= DATE '2024-01-01' ORDER BY fecha_venta DESC, id DESC LIMIT 100))
+SELECT informe, copia, filas, valor, CAST(0 AS BIGINT) AS diferencias
+FROM r, (VALUES ('plana'), ('particionada'), ('hibrida')) AS c(copia)
+"""
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------------------
 
 def _ventas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -408,6 +450,10 @@ def run_partition_footprint(spark, base_dir):
     return layout.partition_footprint(spark, f"{out}/ventas_particionada", "anio", range(2019, 2026))
 
 
+def run_flat_partitioned_hybrid_agree(spark, base_dir):
+    return flat_partitioned_hybrid_agree(_ventas(spark, base_dir), run_dir(spark, "flat_partitioned_hybrid_agree"))
+
+
 def run_sales_clustered_copy(spark, base_dir):
     out = run_dir(spark, "sales_clustered_copy")
     clustered_copy(_ventas(spark, base_dir), f"{out}/ventas_cliente")

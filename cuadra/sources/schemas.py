@@ -98,6 +98,9 @@ TABLES = {
     "detalle_pedidos": DETALLE_PEDIDOS,
     "ventas": VENTAS,
     "cuentas": CUENTAS,
+    "cuentas_norte": CUENTAS,
+    "cuentas_centro": CUENTAS,
+    "cuentas_sur": CUENTAS,
     "transferencias": TRANSFERENCIAS,
     "transacciones_log": TRANSACCIONES_LOG,
     "saga_ordenes": SAGA_ORDENES,

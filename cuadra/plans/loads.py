@@ -13,6 +13,7 @@ from cuadra.functions.text import equals_clean
 from cuadra.operators import checks
 from cuadra.operators.layout import cluster_by_keys
 from cuadra.operators.ranking import increasing_ids
+from cuadra.plans.sites import SITE_TABLES
 from cuadra.session import run_dir
 from cuadra.sources.schemas import TABLES
 from cuadra.sources.tables import current_customers, distinct_rows, latest_per_key, read_table, read_tables
@@ -197,7 +198,7 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def run_table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table_row_counts({n: read_table(spark, base_dir, n) for n in TABLES})
+    return table_row_counts({n: read_table(spark, base_dir, n) for n in TABLES if n not in SITE_TABLES.values()})
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -49,13 +49,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a long, of each row."""
+    """``doc_id``, ``text_hash`` and ``fp``, the fingerprint as a long, of each row."""
     def hashed(batches):
         for b in batches:
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([fingerprint(t, shingle) for t in b.column(1).to_pylist()], pa.int64())], ["doc_id", "fp"])
+            found = pa.array([fingerprint(t, shingle) for t in b.column(2).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), found], ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        hashed, "doc_id long, text_hash long, fp long")
 
 
 def _signed(x: int) -> int:
@@ -96,10 +97,11 @@ def links(found: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each row of ``docs``.
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``root`` and ``text_hash`` of each row of ``docs``.
 
     ``component_id`` is the least ``doc_id`` that links of at most 3 differing
-    bits reach.  Null, empty and blank texts have fingerprint zero and are
+    bits reach, and ``root`` the least fingerprint, which tells groups apart
+    even where ids repeat or are null.  Null, empty and blank texts have fingerprint zero and are
     linked like any other.  Repeated rows give repeated results.
     """
     rows = written(fingerprints(docs, shingle), "fingerprints")
@@ -109,15 +111,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     rooted = first.join(roots, first["fp"] == roots["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(least, "root").select("fp", "component_id")
+    groups = rooted.join(least, "root").select("fp", "component_id", "root")
     return rows.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "root", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the least id."""
-    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """``docs`` with one document of each group of near duplicates, that of the least id.
+
+    Where texts of one group share that id, one text stays; a missing id comes
+    last.  Rows that repeat both id and text stay together.
+    """
+    least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("_least")
+    kept = near_duplicates(docs).groupBy("root").agg(least).select("_least")
+    same = F.col("doc_id").eqNullSafe(F.col("_least.doc_id")) & (F.xxhash64("text") == F.col("_least.text_hash"))
+    return docs.join(kept, same, "left_semi")
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import regex
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cuadra.llm import exact_dedup, language, mixing, neighbours, packing, sharding, simhash, token_files, tokens, tool_calls, toxicity
 from cuadra.llm.work import work_folder
 
@@ -121,6 +122,16 @@ def test_near_duplicates(spark, docs, rows):
     assert {x: root.get(x, x) for x in signed} == label
 
 
+def test_near_duplicate_filter_with_repeated_and_missing_ids(spark):
+    text = " ".join(map(str, range(300)))
+    other = " ".join(map(str, range(900, 1200)))
+    table = spark.createDataFrame([(5, text), (5, text + "  "), (3, text.replace(" ", "\n")), (3, other), (None, other), (None, "a b c"), (None, "d e f")],
+                                  "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table).collect()
+    # the row with the least id of each group; the two last texts resemble none
+    assert sorted((r.doc_id or 0, r.text[:3]) for r in kept) == [(0, "a b"), (0, "d e"), (3, "0\n1"), (3, "900")]
+
+
 def test_sharding(docs, rows):
     found = {r.doc_id: r for r in sharding.shard_documents(docs, 4).collect()}
     slots, texts = defaultdict(list), defaultdict(set)
@@ -189,3 +200,21 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, simhash.near_duplicates, sharding.shard_documents, language.identify_languages, mixing.mix_documents):
         assert job(none).count() == 0, job
+
+
+def test_pipeline(spark, docs, rows, tmp_path):
+    """Every stage but the last keeps the columns; what comes out was kept by all, once, and fills its sequences."""
+    docs.write.parquet(str(tmp_path / "some" / "documents.parquet"))
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, str(tmp_path / "some")).columns == docs.columns
+    pieces = corpus_pipeline.run(spark, str(tmp_path / "some")).collect()
+    texts = {k: "".join((t or "").split()) for k, t, *_ in rows}
+    kept = {r.doc_id for r in pieces}
+    assert kept and len({texts[k] for k in kept}) == len(kept) and "" not in {texts[k] for k in kept}
+    ends = defaultdict(int)
+    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 2048
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0

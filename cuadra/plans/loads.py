@@ -5,6 +5,7 @@ customer snapshots, id assignment and extracts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -295,6 +296,78 @@ def run_append_customer_batch(spark: SparkSession, base_dir: str, split: dt.date
     return new_rows
 
 
+def append_order_batch(batch: DataFrame, lines: DataFrame, target: DataFrame, clientes: DataFrame, productos: DataFrame) -> DataFrame:
+    """Which orders of a batch can enter the order table ``target``, each whole or not at all.
+
+    ``motivo`` is the first reason against an order: it is already there, its
+    customer is unknown, or one of its lines lacks a quantity or a price or
+    names an unknown product.  An order without lines can load.
+    """
+    there = target.select("pedido_id").distinct().withColumn("_ya", F.lit(True))
+    customers = clientes.select("cliente_id").distinct().withColumn("_cliente", F.lit(True))
+    products = productos.select("producto_id").distinct().withColumn("_producto", F.lit(True))
+    bad = (F.col("cantidad").isNull() | F.col("precio_unitario").isNull()
+           | (F.col("producto_id").isNotNull() & F.col("_producto").isNull()))
+    per_order = lines.join(products, "producto_id", "left").groupBy("pedido_id").agg(
+        F.count(F.lit(1)).alias("lineas"), F.bool_or(bad).alias("_mala"))
+    reason = (F.when(F.col("_ya").isNotNull(), F.lit("ya_cargado"))
+              .when(F.col("cliente_id").isNotNull() & F.col("_cliente").isNull(), F.lit("cliente_inexistente"))
+              .when(F.col("_mala"), F.lit("linea_invalida")))
+    return (batch.select("pedido_id", "cliente_id").join(there, "pedido_id", "left").join(customers, "cliente_id", "left")
+            .join(per_order, "pedido_id", "left")
+            .select("pedido_id", F.coalesce("lineas", F.lit(0)).cast("bigint").alias("lineas"), reason.isNull().alias("cargado"),
+                    reason.alias("motivo")))
+
+
+APPEND_ORDER_BATCH_SQL = """
+WITH o AS (SELECT DISTINCT * FROM pedidos),
+l AS (
+  SELECT pedido_id, count(*) AS lineas,
+         bool_or(cantidad IS NULL OR precio_unitario IS NULL OR (producto_id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM productos p WHERE p.producto_id = d.producto_id))) AS mala
+  FROM (SELECT DISTINCT * FROM detalle_pedidos) d GROUP BY 1
+), r AS (
+  SELECT o.pedido_id, coalesce(l.lineas, 0) AS lineas,
+         CASE WHEN o.pedido_id IN (SELECT pedido_id FROM o WHERE cargado_en < TIMESTAMP '2025-03-01') THEN 'ya_cargado'
+              WHEN o.cliente_id IS NOT NULL AND o.cliente_id NOT IN (SELECT cliente_id FROM clientes) THEN 'cliente_inexistente'
+              WHEN l.mala THEN 'linea_invalida' END AS motivo
+  FROM o LEFT JOIN l ON l.pedido_id = o.pedido_id WHERE o.cargado_en >= TIMESTAMP '2025-02-15'
+)
+SELECT pedido_id, lineas, motivo IS NULL AS cargado, motivo FROM r
+"""
+
+
+def load_order_batch(batch: DataFrame, lines: DataFrame, clientes: DataFrame, productos: DataFrame, folder: str) -> DataFrame:
+    """Append the loadable orders of a batch and their lines to the tables ``pedidos`` and ``detalle_pedidos`` of ``folder``.
+
+    Rejected orders and their lines go to its quarantine with the reason.
+    Returns the outcome of each order.
+    """
+    spark, run = batch.sparkSession, f"{folder}/lotes/{uuid.uuid4().hex}"
+    target = spark.read.schema(batch.schema).parquet(f"{folder}/pedidos")
+    append_order_batch(batch, lines, target, clientes, productos).write.parquet(run)
+    outcome = spark.read.parquet(run)
+    loaded, rejected = outcome.filter("cargado").select("pedido_id"), outcome.filter("not cargado").select("pedido_id", "motivo")
+    # lines first: an order that is in the table has all its lines
+    for rows, name in ((lines, "detalle_pedidos"), (batch, "pedidos")):
+        rows.join(rejected, "pedido_id").write.mode("append").parquet(f"{folder}/cuarentena/{name}")
+        rows.join(loaded, "pedido_id", "left_semi").write.mode("append").parquet(f"{folder}/{name}")
+    return outcome
+
+
+def run_append_order_batch(spark: SparkSession, base_dir: str, split: dt.datetime = dt.datetime(2025, 3, 1),
+                           since: dt.datetime = dt.datetime(2025, 2, 15)) -> DataFrame:
+    """Orders loaded before ``split`` are the table, those from ``since`` on the batch; what lies between comes again."""
+    out = run_dir(spark, "append_order_batch")
+    clientes, productos, pedidos, detalle = read_tables(spark, base_dir, "clientes", "productos", "pedidos", "detalle_pedidos")
+    orders, lines, loaded_at = distinct_rows(pedidos), distinct_rows(detalle), F.col("cargado_en")
+    moment = lambda t: F.lit(t).cast("timestamp_ntz")
+    target, batch = orders.filter(loaded_at < moment(split)), orders.filter(loaded_at >= moment(since))
+    target.write.parquet(f"{out}/pedidos")
+    lines.join(target, "pedido_id", "left_semi").write.parquet(f"{out}/detalle_pedidos")
+    return load_order_batch(batch, lines.join(batch, "pedido_id", "left_semi"), clientes, productos, out)
+
+
 def active_customer_extract(clientes: DataFrame, city: str = "Chiclayo") -> DataFrame:
     """The hot subset: active current customers of ``city``."""
     return (current_customers(clientes)

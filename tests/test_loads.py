@@ -10,6 +10,7 @@ CASES = [
     ("run_table_row_counts", "TABLE_ROW_COUNTS_SQL"),
     ("run_customer_change_counts", "CUSTOMER_CHANGE_COUNTS_SQL"),
     ("run_active_customer_extract", "ACTIVE_CUSTOMER_EXTRACT_SQL"),
+    ("run_append_order_batch", "APPEND_ORDER_BATCH_SQL"),
 ]
 
 
@@ -56,3 +57,18 @@ def test_append_batch_ids(spark, sf001):
     assert [r.cliente_id for r in ordered] == sorted(r.cliente_id for r in rows)
     src = {r.cliente_id: (r.nombre, r.email, r.ciudad, r.fecha_registro) for r in batch.collect()}
     assert all(src[r.origen_id] == (r.nombre, r.email, r.ciudad, r.fecha_registro) for r in rows)
+
+
+def test_order_batch_loads_once_and_whole(spark, sf0001, tmp_path):
+    from cuadra.sources.tables import distinct_rows, read_tables
+    clientes, productos, pedidos, detalle = read_tables(spark, sf0001, "clientes", "productos", "pedidos", "detalle_pedidos")
+    orders, lines, out = distinct_rows(pedidos), distinct_rows(detalle), str(tmp_path)
+    orders.limit(0).write.parquet(f"{out}/pedidos")
+    lines.limit(0).write.parquet(f"{out}/detalle_pedidos")
+    first = loads.load_order_batch(orders, lines, clientes, productos, out).collect()
+    tables = [spark.read.parquet(f"{out}/{t}").count() for t in ("pedidos", "detalle_pedidos")]
+    assert tables == [sum(r.cargado for r in first), sum(r.lineas for r in first if r.cargado)]
+    assert 0 < tables[0] < len(first) == orders.count()
+    again = loads.load_order_batch(orders, lines, clientes, productos, out).collect()
+    assert not any(r.cargado for r in again)
+    assert tables == [spark.read.parquet(f"{out}/{t}").count() for t in ("pedidos", "detalle_pedidos")]

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm.work import read_documents
+from cuadra.llm.work import among_first, read_documents
 from cuadra.operators.ranking import top_n_per_group
 
 #: Length of the profiles, and most documents of a language that one is learned from.
@@ -64,7 +64,8 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE) -> Profiles:
     teach nothing.
     """
     known = labelled.filter("lang is not null").select("doc_id", "text", "lang")
-    drawn = top_n_per_group(known.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], sample)
+    few = known.select("doc_id", "lang").join(F.broadcast(known.groupBy("lang").count()), "lang").filter(among_first("count", sample))
+    drawn = top_n_per_group(few, ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], sample)
     some = known.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def counted(batches):

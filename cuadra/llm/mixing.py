@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm.work import read_documents, written
+from cuadra.llm.work import among_first, read_documents, written
 
 MARGINS = ("source", "lang", "topic")
 #: Values of a margin with a target of their own, the most frequent ones; the rest share one, as OTHER.
@@ -36,7 +36,7 @@ def word_vector(text: str | None) -> tuple[np.ndarray, int]:
 
 def learn_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
     """Centres of ``topics`` groups of similar documents, by k-means over at most ``sample`` documents."""
-    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    drawn = docs.select("doc_id").filter(among_first(docs.count(), sample)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
     vector = F.udf(lambda t: word_vector(t)[0].tolist(), "array<double>")
     rows = texts.select("doc_id", vector("text").alias("v")).orderBy(F.xxhash64("doc_id"), "doc_id", "v").limit(sample).collect()

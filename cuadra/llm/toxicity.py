@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm.work import read_documents, written
+from cuadra.llm.work import among_first, read_documents, written
 
 #: Most labelled documents to learn from.
 SAMPLE = 20_000
@@ -87,7 +87,8 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id``, ``text`` and ``toxic`` (0 or 1) of at most ``sample`` labelled documents, drawn by a hash of the id."""
-    some = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
+    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    some = known.filter(among_first(known.count(), sample)) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
 

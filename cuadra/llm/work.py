@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadra.session import shared_dir
@@ -34,6 +34,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def among_first(n: str | int, sample: int) -> Column:
+    """Whether a row may be among the ``sample`` of ``n`` rows with the least ``xxhash64("doc_id")``.
+
+    Holds for about twice as many rows, so that those to sort for an exact
+    draw don't grow with the number of tasks.
+    """
+    return (F.xxhash64("doc_id") / float(1 << 64) + 0.5) * (F.col(n) if isinstance(n, str) else n) <= 2 * sample
+
+
 def number_rows(df: DataFrame, order: Sequence[str], row: str = "row") -> DataFrame:
     """``df`` with the gapless place of each row (from 0) in the order of the columns ``order``.
 

@@ -48,7 +48,7 @@ STAGES = [("language", language), ("exact_dedup", exact_dedup), ("near_dedup", n
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; the packed pieces of what stays."""
+    """All stages over the documents of a folder; the training sequences of what stays."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"pipeline_{name}")

@@ -118,17 +118,35 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence: its pieces joined in their places, at most ``capacity`` ids."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
-    return packed.groupBy("sequence_id").agg(F.unhex(F.array_join(parts["ids"], "")).alias("ids"))
+    """One row per sequence: its token ids (``ids``), and in ``pieces`` what lies where, in order of ``offset``."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("parts")
+    names = ("offset", "length", "doc_id", "piece", "start")
+    # dealt out by sequence before they are gathered, as hardly two pieces of a sequence meet earlier
+    return packed.repartition("sequence_id").groupBy("sequence_id").agg(parts).select(
+        "sequence_id", F.unhex(F.array_join(F.transform("parts", lambda x: F.hex(x["ids"])), "")).alias("ids"),
+        F.transform("parts", lambda x: F.struct(*[x[c].alias(c) for c in names])).alias("pieces"))
 
 
 def pack_documents(docs: DataFrame, file: str, capacity: int = 2048) -> DataFrame:
-    """Pieces of ``docs`` with their sequences; of the ids only a checksum is kept, as the texts stay in ``docs``."""
-    pieces = token_pieces(docs, file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(written(pieces, "token_pieces"), capacity)
+    """Training sequences of at most ``capacity`` token ids that hold all of ``docs``, as ``packed_sequences`` gives them.
+
+    The ids wait in the written pieces until all places are known, so that they aren't sorted by length.
+    """
+    pieces = written(token_pieces(docs, file, capacity).withColumn("_key", F.monotonically_increasing_id()), "token_pieces", "zstd")
+    places = pack(pieces.drop("ids"), capacity)
+    return packed_sequences(places.hint("shuffle_hash").join(pieces.select("_key", "ids"), "_key"))
+
+
+def piece_digests(sequences: DataFrame) -> DataFrame:
+    """The pieces of packed sequences, each with the checksum of its ids as they stand in the sequence."""
+    digest = lambda x: F.crc32(F.substring("ids", 4 * x["offset"].cast("int") + 1, 4 * x["length"].cast("int")))
+    names = ("doc_id", "piece", "start", "length")
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", lambda x: F.struct(
+        *[x[c].alias(c) for c in names], digest(x).alias("ids_crc32"), x["offset"].alias("offset"))))).select(
+        *names, "ids_crc32", "sequence_id", "offset")
 
 
 def run_pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """All documents packed into sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return piece_digests(pack_documents(read_documents(spark, base_dir), file))

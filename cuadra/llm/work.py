@@ -24,13 +24,13 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared folder and read back: computed once, with its lineage cut there.
 
     A lost executor costs a new read of the files, not a new run of what made them.
     """
     path = work_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

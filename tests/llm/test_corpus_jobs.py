@@ -73,6 +73,19 @@ def test_packing(docs, rows):
     assert len(filled) <= 1.05 * sum(r.length for r in found) / 64 + 1
 
 
+def test_packed_sequences_hold_the_ids(spark, docs, rows):
+    """The sequences give back the ids of every document, and the digests are those of its pieces."""
+    sequences = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), 64).cache()
+    whole, digests = defaultdict(dict), {}
+    for s in sequences.collect():
+        assert len(s.ids) == 4 * sum(p.length for p in s.pieces) <= 4 * 64
+        for p in s.pieces:
+            whole[p.doc_id][p.piece] = bytes(s.ids[4 * p.offset:4 * (p.offset + p.length)])
+            digests[p.doc_id, p.piece] = (s.sequence_id, p.offset, zlib.crc32(whole[p.doc_id][p.piece]))
+    assert {k: b"".join(v[n] for n in sorted(v)) for k, v in whole.items()} == {k: ids_of("byte_bpe_50k.json", t, 0).tobytes() for k, t, *_ in rows}
+    assert {(r.doc_id, r.piece): (r.sequence_id, r.offset, r.ids_crc32) for r in packing.piece_digests(sequences).collect()} == digests
+
+
 def test_token_files(spark, docs, rows):
     folder = work_folder(spark, "test_token_files")
     token_files.write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
@@ -208,13 +221,15 @@ def test_pipeline(spark, docs, rows, tmp_path):
     docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path / "some")).columns == docs.columns
-    pieces = corpus_pipeline.run(spark, str(tmp_path / "some")).collect()
+    sequences = corpus_pipeline.run(spark, str(tmp_path / "some")).collect()
+    assert all(len(s.ids) == 4 * sum(p.length for p in s.pieces) for s in sequences)
+    pieces = [(s.sequence_id, p) for s in sequences for p in s.pieces]
     texts = {k: "".join((t or "").split()) for k, t, *_ in rows}
-    kept = {r.doc_id for r in pieces}
+    kept = {p.doc_id for _, p in pieces}
     assert kept and len({texts[k] for k in kept}) == len(kept) and "" not in {texts[k] for k in kept}
     ends = defaultdict(int)
-    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
-        assert r.offset == ends[r.sequence_id]
-        ends[r.sequence_id] += r.length
+    for sequence, p in sorted(pieces, key=lambda x: (x[0], x[1].offset)):
+        assert p.offset == ends[sequence]
+        ends[sequence] += p.length
     assert max(ends.values()) <= 2048
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0

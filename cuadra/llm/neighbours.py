@@ -1,15 +1,11 @@
-"""Nearest neighbours by largest inner product, with cross-polytope hashing.
+"""Nearest neighbours by largest inner product, found by comparing every query with every vector.
 
-Sign changes and fast Hadamard transforms rotate unit vectors pseudo-randomly;
-each table assigns a vector to the signed axis it lies nearest to.  A query
-probes the few best axes of every table, and what lies there is ranked by its
-exact inner product.
+Queries and vectors are dealt into blocks.  Each pair of blocks is one matrix
+product, of which only the best of each query leave the task.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,33 +14,8 @@ from pyspark.sql import functions as F
 from cuadra.llm.work import read_documents, written
 from cuadra.operators.ranking import top_n_per_group
 
-TABLES, PROBES, SEED = 16, 8, 1
-#: Most vectors, and most queries, of a bucket that are compared in one group.
-BLOCK = 5000
-
-
-def rotated(vectors: np.ndarray, tables: int = TABLES, seed: int = SEED) -> np.ndarray:
-    """``tables`` pseudo-random rotations of each row, padded with zeros to a power of two: (tables, rows, width)."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, 3, width))
-    out = np.zeros((tables, len(vectors), width))
-    out[:, :, :vectors.shape[1]] = vectors
-    for k in range(3):
-        out *= signs[:, k, None]
-        step = 1
-        while step < width:  # fast Hadamard transform
-            pairs = out.reshape(tables, len(vectors), -1, 2, step)
-            out = np.stack([pairs[..., 0, :] + pairs[..., 1, :], pairs[..., 0, :] - pairs[..., 1, :]], axis=-2).reshape(out.shape)
-            step *= 2
-    return out
-
-
-def nearest_axes(vectors: np.ndarray, probes: int, tables: int = TABLES) -> np.ndarray:
-    """The ``probes`` signed axes nearest to each row in each table, nearest first: (tables, rows, probes)."""
-    turned = rotated(vectors, tables)
-    both = np.concatenate([turned, -turned], axis=2)
-    best = np.argpartition(-both, min(probes, both.shape[2] - 1), axis=2)[:, :, :probes]
-    return np.take_along_axis(best, np.argsort(-np.take_along_axis(both, best, axis=2), axis=2), axis=2)
+#: Vectors, and queries, of a block: about so many at most; and the least number of blocks, so that small tables are spread as well.
+BLOCK, BLOCKS = 5000, 16
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -61,69 +32,43 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("v") == (length["n"] if length else 0))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """The ``k`` vectors found nearest to each query, other than itself: ``query_id``, ``rank``, ``vec_id``, ``score``.
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` vectors nearest to each query, other than itself: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``.  ``score`` is the inner
     product of the original vectors in double precision; ties go to the
-    smaller ``vec_id``.  Vectors of unequal norms are lengthened by one
-    component, so that the nearest by angle have the largest inner product.
-    Of equal vectors, the ``k`` + 1 with the smallest ids can be among the
-    nearest, and only they are indexed.  Buckets are compared in blocks of at
-    most ``BLOCK`` vectors and queries, however full they are.
+    smaller ``vec_id``.  Norms may differ.  Of equal vectors, the ``k`` + 1
+    with the smallest ids can be among the nearest, and only they are compared.
     """
     index = written(top_n_per_group(usable(vectors).distinct(), ["v"], [F.col("vec_id")], k + 1, "_n").drop("_n"), "indexed_vectors")
-    asked = usable(queries).distinct()
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    least, most = index.agg(F.min(norm), F.max(norm)).first()
-    lengthen = most is not None and most - least > 1e-6 * most
-
-    def hashed(rows: DataFrame, probes: int, query: bool) -> DataFrame:
-        def axes(batches):
-            for b in batches:
-                for k in range(0, len(b), 1000):
-                    some = b.iloc[k:k + 1000]
-                    v = np.stack(some["v"].to_numpy())
-                    if lengthen:
-                        more = np.zeros(len(v)) if query else np.sqrt(np.maximum(0, most ** 2 - (v ** 2).sum(axis=1)))
-                        v = np.column_stack([v, more])
-                    found = nearest_axes(v / np.sqrt((v ** 2).sum(axis=1, keepdims=True)), probes, tables)
-                    t, n, p = found.shape
-                    at = np.tile(np.repeat(np.arange(n), p), t)
-                    yield pd.DataFrame({"vec_id": some["vec_id"].to_numpy()[at], "v": some["v"].to_numpy()[at],
-                                        "bucket": (np.arange(t)[:, None, None] * 1_000_000 + found).ravel()})
-
-        return written(rows.select("vec_id", "v").mapInPandas(axes, "vec_id long, v array<double>, bucket long"), "hashed_vectors")
-
-    there, probing = hashed(index, 1, False), hashed(asked, probes, True)
-    full = lambda rows: {r["bucket"]: -(-r["count"] // BLOCK) for r in rows.groupBy("bucket").count().collect()}
-    n_there, n_probing = full(there), full(probing)  # at most one row for each axis of each table
-    blocks = [(b, i, j, n_there[b], n_probing[b]) for b in n_there.keys() & n_probing.keys()
-              for i, j in product(range(n_there[b]), range(n_probing[b]))]
-    grid = there.sparkSession.createDataFrame(blocks, "bucket long, i long, j long, n_i long, n_j long")
-
-    keys = ["bucket", "i", "j"]
-
-    def dealt(rows: DataFrame, block: str) -> DataFrame:
-        return rows.join(F.broadcast(grid), "bucket").filter(F.pmod(F.xxhash64("vec_id"), F.col(f"n_{block}")) == F.col(block)) \
-            .select(*[F.col(c).alias(c) for c in (*keys, "vec_id", "v")])
+    asked = written(usable(queries).distinct(), "asked_vectors")
+    n_index, n_asked = (max(BLOCKS, -(-rows.count() // BLOCK)) for rows in (index, asked))
+
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        """Each row in one block of its own table, once for every block of the other."""
+        return rows.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other)).groupBy("i", "j")
 
     def compare(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(x):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         qs, xs, ids = np.stack(q["v"].to_numpy()), np.stack(x["v"].to_numpy()), x["vec_id"].to_numpy()
+        longest = np.sqrt((xs ** 2).sum(axis=1).max())
         out = []
         for a in range(0, len(qs), 500):
-            rough = qs[a:a + 500] @ xs.T
+            some = qs[a:a + 500]
+            rough = some @ xs.T
             cut = np.partition(rough, max(0, len(xs) - k - 1), axis=1)[:, max(0, len(xs) - k - 1)]
-            row, at = np.nonzero(rough >= (cut - 1e-9 * np.abs(cut) - 1e-12)[:, None])
+            # more than the product's rounding can amount to
+            slack = 1e-12 * longest * np.sqrt((some ** 2).sum(axis=1))
+            row, at = np.nonzero(rough >= (cut - slack)[:, None])
             # summed alike for each pair, so that equal vectors get equal scores
             out.append(pd.DataFrame({"query_id": q["vec_id"].to_numpy()[a + row], "vec_id": ids[at],
-                                     "score": (qs[a + row] * xs[at]).sum(axis=1)}))
+                                     "score": (some[row] * xs[at]).sum(axis=1)}))
         return pd.concat(out).query("query_id != vec_id")
 
-    found = dealt(probing, "j").groupBy(*keys).cogroup(dealt(there, "i").groupBy(*keys)).applyInPandas(
-        compare, "query_id long, vec_id long, score double").distinct()
+    found = dealt(asked, "j", n_asked, "i", n_index).cogroup(dealt(index, "i", n_index, "j", n_asked)).applyInPandas(
+        compare, "query_id long, vec_id long, score double")
     return top_n_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank").select(
         "query_id", "rank", "vec_id", "score")
 

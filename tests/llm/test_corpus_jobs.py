@@ -187,6 +187,20 @@ def test_neighbours(spark):
     assert found.keys() == best.keys() and np.mean([len(set(found[k]) & set(best[k])) / 10 for k in best]) >= 0.9
 
 
+def test_neighbours_are_complete(spark):
+    """Every list is full and right, with few vectors and with norms that differ by up to a hundred times."""
+    rng = np.random.default_rng(4)
+    for n in (15, 3000):
+        v = rng.normal(size=(n, 64))
+        v *= (np.exp(rng.normal(size=n)) / np.sqrt((v ** 2).sum(axis=1)))[:, None]
+        v[3] *= 10
+        table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(v)], "vec_id long, embedding array<double>")
+        found = defaultdict(list)
+        for r in neighbours.nearest_neighbours(table, table.filter("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+            found[r.query_id].append(r.vec_id)
+        assert found == {k: [x for x in np.argsort(-(v @ v[k])) if x != k][:20] for k in range(0, n, 10)}
+
+
 def test_toxicity(spark):
     # made-up labelled texts: one invented word marks the toxic ones
     rng = random.Random(1)

@@ -12,14 +12,14 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm.work import among_first, read_documents, written
 
 MARGINS = ("source", "lang", "topic")
-#: Values of a margin with a target of their own, the most frequent ones; the rest share one, as OTHER.
-VALUES, OTHER = 200, "(other)"
+#: Most cells that are raked in one process; more than these are raked in Spark, by the same steps.
+CELLS = 100_000
 TOPICS, WIDTH, TOPIC_SAMPLE = 8, 64, 2000
 #: How strongly rare values are lifted (1: not at all), and the most that a cell may count against the average:
 #: at least 1 / MOST of all tokens are drawn.
@@ -63,22 +63,10 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
         "_mix", F.struct(named("source"), named("lang"), "_t.topic", "_t.n_tokens")).drop("_t")
 
 
-def tempered_targets(rows: DataFrame, power: float = POWER, margins=MARGINS, values: int = VALUES) -> dict[str, dict[str, float]]:
+def tempered_targets(cells: pd.DataFrame, power: float = POWER, margins=MARGINS) -> dict[str, dict[str, float]]:
     """Target shares that lift what is rare: a value's share of the tokens, raised to ``power``."""
-    out = {}
-    for c in margins:
-        top = rows.groupBy(c).agg(F.sum("n_tokens").alias("n")).filter("n > 0")
-        found = {r[c]: r["n"] for r in top.orderBy(F.desc("n"), c).limit(values).collect()}
-        rest = (top.agg(F.sum("n")).first()[0] or 0) - sum(found.values())
-        found |= {OTHER: rest} if rest else {}
-        total = sum(n ** power for n in found.values())
-        out[c] = {k: n ** power / total for k, n in found.items()}
-    return out
-
-
-def listed(column: str | Column, values: Mapping[str, float]) -> Column:
-    column = F.col(column) if isinstance(column, str) else column
-    return F.when(column.isin([v for v in values if v != OTHER]), column).otherwise(F.lit(OTHER))
+    lifted = {c: cells.groupby(c)["n_tokens"].sum().astype(float) ** power for c in margins}
+    return {c: (n / n.sum()).to_dict() for c, n in lifted.items()}
 
 
 def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], most: float = MOST, rounds: int = 200,
@@ -108,30 +96,53 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], most:
     return factors
 
 
-def draw_chances(rows: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """One row per cell with ``chance``: the share of its documents to draw, 1 where the fit asks for the most.
+def rake_in_spark(cells: DataFrame, power: float = POWER, most: float = MOST, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with the ``factor`` that ``rake`` finds for tempered targets, for any number of cells and values."""
+    total = cells.agg(F.sum("n_tokens")).first()[0]
+    goals = {}
+    for c in MARGINS:
+        lifted = cells.groupBy(c).agg(F.pow(F.sum("n_tokens"), F.lit(power)).alias("_goal"))
+        goals[c] = written(lifted.withColumn("_goal", F.col("_goal") * (total / lifted.agg(F.sum("_goal")).first()[0])), "mixing_targets")
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(rounds):
+        cells = cells.withColumn("_before", F.col("factor"))
+        for c, goal in goals.items():
+            now = cells.groupBy(c).agg(F.sum(F.col("n_tokens") * F.col("factor")).alias("_now"))
+            by = now.join(goal, c).select(c, F.when(F.col("_now") > 0, F.col("_goal") / F.col("_now")).otherwise(1.0).alias("_by"))
+            cells = written(cells.join(by, c).withColumn("factor", F.least(F.col("factor") * F.col("_by"), F.lit(most))).drop("_by"), "raked_cells")
+        moved = cells.agg(F.max(F.abs(F.col("factor") - F.col("_before")))).first()[0]
+        cells = cells.drop("_before")
+        if moved < tolerance:
+            break
+    return cells
 
-    ``rows`` has the margins and ``n_tokens``.  The cells are as many as the
-    targets' values allow, whatever the number of documents.
-    """
-    cells = rows.groupBy(*[listed(c, t).alias(c) for c, t in targets.items()]).agg(F.sum("n_tokens").alias("n_tokens")) \
-        .filter("n_tokens > 0").toPandas()
-    factors = rake(cells, targets) if len(cells) else np.ones(0)
-    chances = cells[list(targets)].assign(chance=factors / factors.max(initial=1e-300))
-    return rows.sparkSession.createDataFrame(list(chances.itertuples(index=False, name=None)),
-                                             ", ".join(f"{c} string" for c in targets) + ", chance double")
 
+def draw_chances(rows: DataFrame, power: float = POWER) -> DataFrame:
+    """One row per cell with ``chance``: the share of its documents to draw, 1 where the fit asks for the most.
 
-def drawn(chances: DataFrame, rows: DataFrame, targets: Mapping[str, Mapping[str, float]], seed: int = 7) -> DataFrame:
+    ``rows`` has the margins and ``n_tokens``.  Every value has a target of its own.
+    """
+    cells = written(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).filter("n_tokens > 0"), "mixed_cells")
+    if cells.count() > CELLS:
+        raked = rake_in_spark(cells, power)
+        return raked.select(*MARGINS, (F.col("factor") / raked.agg(F.max("factor")).first()[0]).alias("chance"))
+    local = cells.toPandas()
+    factors = rake(local, tempered_targets(local, power)) if len(local) else np.ones(0)
+    chances = local[list(MARGINS)].assign(chance=factors / factors.max(initial=1e-300))
+    return F.broadcast(rows.sparkSession.createDataFrame(list(chances.itertuples(index=False, name=None)),
+                                                         ", ".join(f"{c} string" for c in MARGINS) + ", chance double"))
+
+
+def drawn(chances: DataFrame, rows: DataFrame, seed: int = 7) -> DataFrame:
     """``rows`` with a struct ``_mix`` and a ``doc_id``, and their ``chance`` and whether they are ``drawn``.
 
     A hash of the id decides, so a document has the same fate in every run.
     Documents without words have no weight to fit and are drawn always.
     """
-    chances = chances.select(*[F.col(c).alias(f"_{c}") for c in targets], "chance")
-    same = [listed(F.col(f"_mix.{c}"), t) == F.col(f"_{c}") for c, t in targets.items()]
+    chances = chances.select(*[F.col(c).alias(f"_{c}") for c in MARGINS], "chance")
+    same = [F.col(f"_mix.{c}") == F.col(f"_{c}") for c in MARGINS]
     luck = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(F.broadcast(chances), same, "left").drop(*[f"_{c}" for c in targets]).withColumn(
+    return rows.join(chances, same, "left").drop(*[f"_{c}" for c in MARGINS]).withColumn(
         "chance", F.when(F.col("_mix.n_tokens") > 0, F.coalesce("chance", F.lit(1.0))).otherwise(1.0)).withColumn(
         "drawn", luck < F.col("chance"))
 
@@ -139,17 +150,14 @@ def drawn(chances: DataFrame, rows: DataFrame, targets: Mapping[str, Mapping[str
 def mix_documents(docs: DataFrame, power: float = POWER) -> DataFrame:
     """Source, language, topic, tokens and chance of each document, and whether it is drawn."""
     rows = written(with_topics(docs, learn_topics(docs)).select("doc_id", "_mix"), "mixed_documents")
-    flat = rows.select("_mix.*")
-    targets = tempered_targets(flat, power)
-    return drawn(draw_chances(flat, targets), rows, targets).select("doc_id", "_mix.*", "chance", "drawn")
+    return drawn(draw_chances(rows.select("_mix.*"), power), rows).select("doc_id", "_mix.*", "chance", "drawn")
 
 
 def draw_documents(docs: DataFrame, power: float = POWER) -> DataFrame:
-    """The drawn documents of ``docs``, with its columns; the texts stay where they are and aren't shuffled."""
+    """The drawn documents of ``docs``, with its columns; the texts aren't shuffled unless there are very many cells."""
     rows = with_topics(docs, learn_topics(docs))
     flat = written(rows.select("_mix.*"), "mixed_documents")
-    targets = tempered_targets(flat, power)
-    return drawn(draw_chances(flat, targets), rows, targets).filter("drawn").select(*docs.columns)
+    return drawn(draw_chances(flat, power), rows).filter("drawn").select(*docs.columns)
 
 
 def run_mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

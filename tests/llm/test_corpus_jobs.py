@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -175,6 +176,16 @@ def test_raking_meets_the_targets(docs):
     assert mixing.mix_documents(docs).count() == docs.count()
 
 
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    """Equal sources are drawn alike, however many there are, and raking in Spark finds the same chances."""
+    equal = spark.range(500).select(F.format_string("s%03d", "id").alias("source"), F.lit("en").alias("lang"), F.lit("0").alias("topic"), F.lit(10).alias("n_tokens"))
+    assert [r.chance for r in mixing.draw_chances(equal).collect()] == pytest.approx([1.0] * 500)
+    mixed = spark.range(60).selectExpr("concat('s', id % 5) source", "if(id % 7 < 3, 'en', 'fr') lang", "string(id % 3) topic", "1 + id * id % 50 n_tokens")
+    here = {r[:3]: r.chance for r in mixing.draw_chances(mixed).collect()}
+    monkeypatch.setattr(mixing, "CELLS", 0)
+    assert {r[:3]: r.chance for r in mixing.draw_chances(mixed).collect()} == pytest.approx(here, abs=1e-6)
+
+
 def test_neighbours(spark):
     v = np.random.default_rng(2).normal(size=(300, 16))
     v[7] = v[6]

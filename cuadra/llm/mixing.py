@@ -21,9 +21,8 @@ MARGINS = ("source", "lang", "topic")
 #: Most cells that are raked in one process; more than these are raked in Spark, by the same steps.
 CELLS = 100_000
 TOPICS, WIDTH, TOPIC_SAMPLE = 8, 64, 2000
-#: How strongly rare values are lifted (1: not at all), and the most that a cell may count against the average:
-#: at least 1 / MOST of all tokens are drawn.
-POWER, MOST = 0.8, 2.0
+#: How strongly rare values are lifted (1: not at all).
+POWER = 0.8
 
 
 def word_vector(text: str | None) -> tuple[np.ndarray, int]:
@@ -69,14 +68,11 @@ def tempered_targets(cells: pd.DataFrame, power: float = POWER, margins=MARGINS)
     return {c: (n / n.sum()).to_dict() for c, n in lifted.items()}
 
 
-def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], most: float = MOST, rounds: int = 200,
-         tolerance: float = 1e-6) -> np.ndarray:
+def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
     """Factors for the cells' ``n_tokens`` after which the share of each value of each margin is its target.
 
-    Factors are trimmed to ``most``; the cells that can take more make up for
-    it, and where none can, a target is missed rather than a few documents
-    given all the weight.  Targets of values without tokens are left out, and
-    the others share them.
+    Factors have no upper limit.  Targets of values without tokens are left
+    out, and the others share them.
     """
     tokens = cells["n_tokens"].to_numpy(float)
     factors = np.ones(len(cells))
@@ -90,13 +86,12 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], most:
         for codes, goal in margins:
             now = np.bincount(codes, tokens * factors, len(goal))
             factors *= np.divide(goal, now, out=np.ones_like(goal), where=now > 0)[codes]
-            factors = np.minimum(factors, most)
         if np.abs(factors - before).max(initial=0) < tolerance:
             break
     return factors
 
 
-def rake_in_spark(cells: DataFrame, power: float = POWER, most: float = MOST, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+def rake_in_spark(cells: DataFrame, power: float = POWER, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
     """``cells`` with the ``factor`` that ``rake`` finds for tempered targets, for any number of cells and values."""
     total = cells.agg(F.sum("n_tokens")).first()[0]
     goals = {}
@@ -109,7 +104,7 @@ def rake_in_spark(cells: DataFrame, power: float = POWER, most: float = MOST, ro
         for c, goal in goals.items():
             now = cells.groupBy(c).agg(F.sum(F.col("n_tokens") * F.col("factor")).alias("_now"))
             by = now.join(goal, c).select(c, F.when(F.col("_now") > 0, F.col("_goal") / F.col("_now")).otherwise(1.0).alias("_by"))
-            cells = written(cells.join(by, c).withColumn("factor", F.least(F.col("factor") * F.col("_by"), F.lit(most))).drop("_by"), "raked_cells")
+            cells = written(cells.join(by, c).withColumn("factor", F.col("factor") * F.col("_by")).drop("_by"), "raked_cells")
         moved = cells.agg(F.max(F.abs(F.col("factor") - F.col("_before")))).first()[0]
         cells = cells.drop("_before")
         if moved < tolerance:
@@ -121,6 +116,7 @@ def draw_chances(rows: DataFrame, power: float = POWER) -> DataFrame:
     """One row per cell with ``chance``: the share of its documents to draw, 1 where the fit asks for the most.
 
     ``rows`` has the margins and ``n_tokens``.  Every value has a target of its own.
+    The more the fit lifts the rarest cell, the fewer of the other documents are drawn.
     """
     cells = written(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).filter("n_tokens > 0"), "mixed_cells")
     if cells.count() > CELLS:

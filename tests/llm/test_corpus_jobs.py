@@ -173,6 +173,11 @@ def test_raking_meets_the_targets(docs):
     raked = cells.assign(n=cells["n_tokens"] * mixing.rake(cells, goal))
     for c, shares in goal.items():
         assert (raked.groupby(c)["n"].sum() / raked["n"].sum()).to_dict() == pytest.approx(shares, abs=1e-4)
+    # a rare value asks for nearly four times its tokens
+    rare = pd.DataFrame({"a": [f"s{k}" for k in range(22)], "n_tokens": [333_300, *[33_330] * 20, 100]})
+    goal = mixing.tempered_targets(rare, margins=["a"])
+    raked = rare["n_tokens"] * mixing.rake(rare, goal)
+    assert (raked / raked.sum()).tolist() == pytest.approx([goal["a"][v] for v in rare["a"]], rel=1e-4)
     assert mixing.mix_documents(docs).count() == docs.count()
 
 

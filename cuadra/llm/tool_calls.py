@@ -87,16 +87,21 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     (JSON) and ``refers_to`` (ids of calls whose results it uses); ``results``
     has ``conv_id``, ``turn``, ``call_id`` and ``content``.  Of calls or results repeated with their
     id, the first by turn counts.  Returns ``conv_id``, ``position`` (from 0,
-    after all calls referred to; calls in a circle last), ``call_id``,
-    ``status`` (``ok``, ``no result``, ``unknown tool``, ``bad arguments`` or
-    ``circular``), ``faults`` and ``json``.  Results without a call are left out.
+    after all calls referred to; calls in a circle come later, and those
+    without ``call_id`` last), ``call_id``, ``status`` (``ok``, ``no result``,
+    ``unknown tool``, ``bad arguments``, ``circular`` or ``no identifier``),
+    ``faults`` and ``json``.  Calls without ``conv_id`` or ``call_id`` can't be
+    linked: all of them are kept as ``no identifier``, without a position
+    where the conversation is unknown.  Results without a call are left out.
     """
     keys = ["conv_id", "call_id"]
     first = lambda df, rest: df.filter("conv_id is not null and call_id is not null").groupBy(*keys).agg(
         F.min(F.struct("turn", *rest)).alias("_x")).select(*keys, "_x.*")
+    unnamed = calls.filter("conv_id is null or call_id is null").select(*keys, "turn", "name", "arguments")
     calls = written(first(calls, ["name", "arguments", "refers_to"]), "tool_calls")
     answers = first(results, ["content"]).select(*keys, "content", F.lit(True).alias("answered"))
-    linked = calls.join(call_levels(calls), keys).join(answers, keys, "left")
+    linked = calls.join(call_levels(calls), keys).join(answers, keys, "left").drop("refers_to").unionByName(
+        unnamed, allowMissingColumns=True)
 
     @F.pandas_udf("status string, faults array<string>, json string")
     def formatted(x: pd.DataFrame) -> pd.DataFrame:
@@ -112,10 +117,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
             out.append((status, wrong, canonical({"id": call_id, "name": name, "arguments": value, "result": content})))
         return pd.DataFrame(out, columns=["status", "faults", "json"])
 
-    # calls in a circle come last
-    order = linked.withColumn("_late", F.coalesce("level", F.lit((1 << 31) - 1)))
-    rows = number_rows(order, ["conv_id", "_late", "turn", "call_id"], "_row")
-    start = rows.groupBy("conv_id").agg(F.min("_row").alias("_start"))
+    # calls in a circle come after the others, and those without identifier last
+    unknown = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    order = linked.withColumn("_late", F.when(unknown, (1 << 31) - 1).otherwise(F.coalesce("level", F.lit((1 << 31) - 2))))
     out = formatted(F.struct("call_id", "name", "arguments", "level", "content", "answered"))
-    return rows.withColumn("_f", out).join(start, "conv_id").select(
-        "conv_id", (F.col("_row") - F.col("_start")).alias("position"), "call_id", "_f.status", "_f.faults", "_f.json")
+    rows = number_rows(order, ["conv_id", "_late", "turn", "call_id"], "_row").withColumn("_f", out)
+    start = rows.filter("conv_id is not null").groupBy("conv_id").agg(F.min("_row").alias("_start"))
+    placed = rows.join(start, "conv_id").withColumn("position", F.col("_row") - F.col("_start"))
+    lost = rows.filter("conv_id is null").withColumn("position", F.lit(None).cast("long"))
+    return placed.unionByName(lost, allowMissingColumns=True).select(
+        "conv_id", "position", "call_id", F.when(unknown, "no identifier").otherwise(F.col("_f.status")).alias("status"), "_f.faults", "_f.json")

@@ -239,6 +239,15 @@ def test_tool_calls(spark):
     assert found[1, 1].json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
 
 
+def test_tool_calls_without_identifier(spark):
+    # made-up calls: three lack an identifier, two of them alike
+    calls = spark.createDataFrame([(1, 1, None, "add", "{}", []), (1, 1, None, "add", "{}", []), (1, 2, "a", "add", "{}", []), (None, 1, "a", "add", "{}", [])],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, refers_to array<string>")
+    results = spark.createDataFrame([(1, 3, "a", "3"), (1, 3, None, "4")], "conv_id long, turn long, call_id string, content string")
+    found = [(r.conv_id, r.position, r.call_id, r.status) for r in tool_calls.link_tool_calls(calls, results, {"add": {}}).collect()]
+    assert sorted(found, key=str) == [(1, 0, "a", "ok"), (1, 1, None, "no identifier"), (1, 2, None, "no identifier"), (None, None, "a", "no identifier")]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, simhash.near_duplicates, sharding.shard_documents, language.identify_languages, mixing.mix_documents):

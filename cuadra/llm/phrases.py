@@ -1,9 +1,9 @@
 """Word pairs, triples and quadruples that stand together far more often than their parts alone.
 
-Each word opens a window of itself and the words after it.  The windows are
-sorted by range partitions, so that all phrases with a common beginning lie
-side by side, and one pass over a partition counts every beginning, from
-single words to whole windows.  The counts of frequent phrases then run in two
+Each word opens a window of itself and the words after it.  The windows leave
+the tasks in sorted runs and are merged by range partitions, so that all
+phrases with a common beginning lie side by side, and one pass over a
+partition counts every beginning, from single words to whole windows.  The counts of frequent phrases then run in two
 orders, by their first words and by their last, and merge joins read from
 these streams how often the parts left and right of each cut occur, and how
 often a phrase has one word more.
@@ -11,68 +11,99 @@ often a phrase has one word more.
 
 from __future__ import annotations
 
-import string
+import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm.work import read_documents, written
 from cuadra.operators.ranking import top_n_per_group
 
 #: No phrase reaches over one of these characters.
-BREAKS = ".,;:!?\n-\r"
+BREAKS = re.compile(b"[.,;:!?\n-\r]+")
+#: Words whose windows are sorted together before they leave a task.
+WORDS = 1_000_000
 
 
-def word_windows(text: Column, longest: int) -> Column:
-    """For each word of a text, in lower case, the phrase of up to ``longest`` words that it opens."""
-    lower = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase), "[ \t]+", " ")
-    return F.regexp_extract_all(lower, F.lit(f"(?<![^ {BREAKS}])(?=((?:[^ {BREAKS}]++ ?+){{1,{longest}}}+))"), F.lit(1))
+def sorted_windows(lang: str, words: list[bytes | None], longest: int) -> pa.RecordBatch:
+    """The phrases of up to ``longest`` words that the words open, in order, each with its number.
 
-
-def count_beginnings(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """How often each beginning of the sorted keys of a partition occurs, if ``least`` times or more.
-
-    A key is a language, a line feed, and words with a space after each.
-    What the partition's first or last key begins with may go on in the
-    partition beside it and is always given, and so is the language alone.
+    ``words`` has as many nulls after each piece as keep its windows from reaching the next.
+    A key is the language, a line feed, and words with a space after each.
     """
-    open_: list[list] = []  # the beginnings of the current key: text, count, whether the partition's first key has it
-    out: list[tuple[bytes, int]] = []
-    first = True
-
-    def close(edge: bool) -> None:
-        text, n, from_start = open_.pop()
-        if n >= least or edge or from_start or text.endswith(b"\n"):
-            out.append((text, n))
-        if open_:
-            open_[-1][1] += n
-
-    def found() -> pa.RecordBatch:
-        split = [text.rpartition(b"\n") for text, _ in out]
-        columns = [pa.array([x[k].rstrip(b" ") if k else x[k] for x in split], pa.binary()).cast(pa.string()) for k in (0, 2)]
-        batch = pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in out], pa.int64())], ["lang", "phrase", "n"])
-        out.clear()
-        return batch
-
+    flat = pa.array(words, pa.binary())
+    n = len(flat) - longest + 1
+    some = [flat.slice(k, n) for k in range(longest)]
+    windows = pc.binary_join_element_wise(*some, pa.scalar(b" "), null_handling="skip").filter(some[0].is_valid())
+    runs = pc.run_end_encode(windows.take(pc.sort_indices(windows)))
+    keys = pc.binary_join_element_wise(pa.scalar(lang.encode() + b"\n"), runs.values, pa.scalar(b" "), pa.scalar(b""))
+    return pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(np.diff(runs.run_ends.to_numpy(), prepend=0), pa.int64())], ["key", "n"])
+
+
+def read_windows(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """The windows of (text, lang) rows: white space parts words, ``BREAKS`` part pieces, A to Z are lowered."""
+    gap = [None] * (longest - 1)
+    words: dict[str, list[bytes | None]] = {}
     for batch in batches:
-        runs = pc.run_end_encode(batch.column(0).cast(pa.binary()))
-        before = 0
-        for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            while open_ and not key.startswith(open_[-1][0]):
-                close(False)
-            at = len(open_[-1][0]) if open_ else 0
-            while at < len(key):
-                at = key.index(b" ", at) + 1 if open_ else key.rindex(b"\n") + 1
-                open_.append([key[:at], 0, first])
-            open_[-1][1] += end - before
-            before, first = end, False
-        yield found()
-    while open_:
-        close(True)
-    yield found()
+        for text, lang in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
+            held = words.setdefault(lang, [])
+            for piece in BREAKS.split(text.lower()):
+                if found := piece.split():
+                    held += found
+                    held += gap
+                    if len(held) > WORDS:
+                        yield sorted_windows(lang, held, longest)
+                        held.clear()
+    for lang, held in words.items():
+        if held:
+            yield sorted_windows(lang, held, longest)
+
+
+def count_beginnings(batches: Iterable[pa.RecordBatch], least: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """How often the beginnings of sorted keys occur, if ``least`` times or more in a batch.
+
+    What the first or last key of a batch begins with may go on in the batch
+    beside it, and so is given however rare it is.  The counts of a beginning
+    in several batches add up to all its occurrences.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, n = batch.column(0), batch.column(1).to_numpy()
+        split = pc.split_pattern(keys, "\n", max_splits=1, reverse=True)
+        lang, phrase = pc.list_element(split, 0), pc.list_element(split, 1)
+        words = pc.split_pattern(phrase, " ")  # the last one is empty, as a space ends the phrase
+        flat, at, size = words.flatten(), words.offsets.to_numpy()[:-1] - words.offsets[0].as_py(), pc.list_value_length(words).to_numpy() - 1
+        new = np.ones(len(keys), bool)
+        new[1:] = pc.not_equal(lang.slice(1), lang.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+        found = []
+        for k in range(longest + 1):
+            if k:
+                word = flat.take(pa.array(np.where(size >= k, at + k - 1, 0)))
+                new[1:] |= pc.not_equal(word.slice(1), word.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False) | (size[1:] < k) | (size[:-1] < k)
+            starts = np.flatnonzero(new)
+            total = np.add.reduceat(n, starts)
+            keep = (total >= least) & (size[starts] >= k)
+            keep[[0, -1]] = size[starts[[0, -1]]] >= k
+            found += [(lang[i].as_py(), " ".join(flat[at[i] + j].as_py() for j in range(k)), t) for i, t in zip(starts[keep].tolist(), total[keep].tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
+                                         ["lang", "phrase", "n"])
+
+
+def range_bounds(texts: DataFrame, ranges: int, longest: int, sample: int = 20, every: int = 100) -> list[str]:
+    """Keys that part all windows into about equal ranges: quantiles of every hundredth window of about ``sample`` documents a range.
+
+    Only the tasks' sizes depend on them, no count does.
+    """
+    share = min(1.0, sample * ranges / max(1, texts.count()))
+    thin = lambda batches: (run.take(pa.array(range(len(run) % every, len(run), every))) for run in read_windows(batches, longest))
+    keys = sorted(r.key for r in texts.sample(share, seed=1).mapInArrow(thin, "key string, n long").select("key").collect())
+    return [keys[k * len(keys) // ranges] for k in range(1, ranges)] if keys else []
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> DataFrame:
@@ -81,11 +112,19 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> DataFra
     Overlapping occurrences count.  The empty phrase has the number of all
     words of the language.  A null text has no words, a null language is ``und``.
     """
-    # windows equal in all words are still told apart by where they were read, so no range has to hold all copies of one
-    windows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(word_windows(F.col("text"), longest)).alias("w"))
-    keys = windows.select(F.concat("lang", F.lit("\n"), F.rtrim("w"), F.lit(" ")).alias("key"), F.spark_partition_id().alias("read"))
-    ranges = keys.repartitionByRange("key", "read").sortWithinPartitions("key").select("key")
-    partly = ranges.mapInArrow(lambda batches: count_beginnings(batches, least), "lang string, phrase string, n long")
+    texts = docs.select(F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit("und")))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(texts, ranges, longest)
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in read_windows(batches, longest):
+            starts = [bisect_left(range(len(run)), b, key=lambda k: run.column(0)[k].as_py()) for b in bounds]
+            part = np.cumsum(np.bincount(np.array(starts, int), minlength=len(run) + 1))[:len(run)]
+            yield run.append_column("part", pa.array(part, pa.int32()))
+
+    windows = texts.mapInArrow(dealt, "key string, n long, part int")
+    partly = windows.repartitionById(ranges, "part").sortWithinPartitions("key").select("key", "n").mapInArrow(
+        lambda batches: count_beginnings(batches, least, longest), "lang string, phrase string, n long")
     return partly.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
 

@@ -101,7 +101,7 @@ def range_bounds(texts: DataFrame, ranges: int, longest: int, sample: int = 20,
     Only the tasks' sizes depend on them, no count does.
     """
     share = min(1.0, sample * ranges / max(1, texts.count()))
-    thin = lambda batches: (run.take(pa.array(range(len(run) % every, len(run), every))) for run in read_windows(batches, longest))
+    thin = lambda batches: (run.take(pa.array(range(len(run) % every, len(run), every), pa.int64())) for run in read_windows(batches, longest))
     keys = sorted(r.key for r in texts.sample(share, seed=1).mapInArrow(thin, "key string, n long").select("key").collect())
     return [keys[k * len(keys) // ranges] for k in range(1, ranges)] if keys else []
 

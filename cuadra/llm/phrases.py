@@ -26,8 +26,8 @@ from cuadra.operators.ranking import top_n_per_group
 
 #: No phrase reaches over one of these characters.
 BREAKS = re.compile(b"[.,;:!?\n-\r]+")
-#: Words whose windows are sorted together before they leave a task.
-WORDS = 1_000_000
+#: Words whose windows a task sorts together before they leave it.
+WORDS = 500_000
 
 
 def sorted_windows(lang: str, words: list[bytes | None], longest: int) -> pa.RecordBatch:
@@ -49,19 +49,19 @@ def read_windows(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa
     """The windows of (text, lang) rows: white space parts words, ``BREAKS`` part pieces, A to Z are lowered."""
     gap = [None] * (longest - 1)
     words: dict[str, list[bytes | None]] = {}
+    total = 0
     for batch in batches:
-        for text, lang in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
-            held = words.setdefault(lang, [])
-            for piece in BREAKS.split(text.lower()):
+        for text, lang in zip(batch.column(0).cast(pa.binary()), batch.column(1)):
+            held = words.setdefault(lang.as_py(), [])
+            for piece in BREAKS.split(text.as_py().lower()):
                 if found := piece.split():
                     held += found
                     held += gap
-                    if len(held) > WORDS:
-                        yield sorted_windows(lang, held, longest)
-                        held.clear()
-    for lang, held in words.items():
-        if held:
-            yield sorted_windows(lang, held, longest)
+                    total += len(found)
+                if total > WORDS:
+                    yield from (sorted_windows(x, some, longest) for x, some in words.items() if some)
+                    words, total = {lang.as_py(): (held := [])}, 0
+    yield from (sorted_windows(x, some, longest) for x, some in words.items() if some)
 
 
 def count_beginnings(batches: Iterable[pa.RecordBatch], least: int, longest: int) -> Iterator[pa.RecordBatch]:

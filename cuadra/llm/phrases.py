@@ -28,6 +28,8 @@ from cuadra.operators.ranking import top_n_per_group
 BREAKS = re.compile(b"[.,;:!?\n-\r]+")
 #: Words whose windows a task sorts together before they leave it.
 WORDS = 500_000
+#: Parts of a language's phrases that are ranked apart before the best of all are.
+PARTS = 64
 
 
 def sorted_windows(lang: str, words: list[bytes | None], longest: int) -> pa.RecordBatch:
@@ -154,8 +156,11 @@ def collocations(counts: DataFrame, top: int = 2000, inside: int = 80) -> DataFr
     wide = lambda c: F.col(c).cast("decimal(19,0)")
     whole = weakest.join(longer.hint("merge"), ["lang", "phrase"], "left").filter(
         F.col("_longer").isNull() | (wide("_longer") * 100 < wide("a") * inside))
-    best = top_n_per_group(whole.select("lang", "phrase", "a", "_cut.l", "_cut.r", "_cut.score"), ["lang"],
-                           [F.desc("score"), F.desc("a"), F.col("phrase")], top, "rank")
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # the best of each of PARTS parts first, so that no task sorts all phrases of a language
+    some = top_n_per_group(whole.select("lang", "phrase", "a", "_cut.l", "_cut.r", "_cut.score", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).alias("_part")),
+                           ["lang", "_part"], order, top, "rank")
+    best = top_n_per_group(some.drop("rank", "_part"), ["lang"], order, top, "rank")
     return best.join(counts.filter("phrase = ''").select("lang", "n"), "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
 

@@ -4,7 +4,8 @@
 Catalyst inserts a partial group limit before the shuffle: a hot group sends
 at most ``n`` rows per map task.  ``global_rank`` and ``increasing_ids`` give
 table-wide ranks and keys without an unpartitioned window, which would run
-in a single task.
+in a single task.  Where places are summed over ranges, the ranges are written
+first: computed again, they might be cut elsewhere.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuadra.session import run_dir
+
+#: monotonically_increasing_id holds the partition above these bits and the row's place in it below.
+PLACE_BITS = 33
+
 
 def top_n_per_group(df: DataFrame, group: Sequence[str | Column], order: Sequence[Column], n: int,
                     rank_col: str = "rn") -> DataFrame:
@@ -49,23 +55,44 @@ def increasing_ids(df: DataFrame, order: Sequence[Column], start: Column | int,
     return ordered.withColumn(id_col, base + F.monotonically_increasing_id())
 
 
+def written_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df`` sorted over ranges and written, with the range (``_part``) of each row and its place there (``_place``)."""
+    path = run_dir(df.sparkSession, "ranges")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path).select(
+        "*", F.shiftright("_id", PLACE_BITS).alias("_part"), F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1).alias("_place")).drop("_id")
+
+
+def before_ranges(ranges: DataFrame, size: Column) -> DataFrame:
+    """``_part`` and ``_first``, the sum of ``size`` over the ranges before: one row a range, so it may be broadcast."""
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(ranges.groupBy("_part").agg(F.sum(size).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
+
+
+def number_rows(df: DataFrame, order: Sequence[str | Column], row: str = "row") -> DataFrame:
+    """``df`` with the gapless place of each row (from 0) in the given order.
+
+    A value that many rows share is split over ranges as soon as a later
+    column of ``order`` tells its rows apart.
+    """
+    ranges = written_ranges(df, order)
+    return ranges.join(before_ranges(ranges, F.lit(1)), "_part").withColumn(row, F.col("_first") + F.col("_place")).drop(
+        "_part", "_place", "_first")
+
+
 def global_rank(df: DataFrame, value_col: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
     """``RANK() OVER (ORDER BY value_col)``: ties share a rank and leave gaps; nulls rank last.
 
-    Works on the histogram of distinct values: it is range partitioned, each
-    range counts the rows before each value inside it, and the totals of the
-    earlier ranges (one row per range, broadcast) are added as offsets.
-    Equal values always share a range, and no window spans the whole table.
+    Works on the histogram of distinct values: each range counts the rows
+    before each value inside it, and the totals of the earlier ranges are
+    added.  Equal values always share a range.
     """
     order = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
-    hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = hist.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
-    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    totals = local.groupBy("_pid").agg(F.sum("_n").alias("_tot"))
-    offsets = totals.withColumn(
-        "_off", F.coalesce(F.sum("_tot").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0))).select("_pid", "_off")
-    ranks = local.join(F.broadcast(offsets), "_pid").select(
-        F.col(value_col).alias("_v"), (F.lit(1) + F.col("_off") + F.col("_before")).cast(T.IntegerType()).alias(rank_col))
+    ranges = written_ranges(df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")), [order])
+    inside = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    ranks = local.join(before_ranges(ranges, F.col("_n")), "_part").select(
+        F.col(value_col).alias("_v"), (F.lit(1) + F.col("_first") + F.col("_before")).cast(T.IntegerType()).alias(rank_col))
     return df.join(ranks, F.col(value_col).eqNullSafe(F.col("_v")), "left").drop("_v")

@@ -6,17 +6,18 @@ debits of 80, 50 and 20 give accept, reject, accept).
 
 ``fold_accounts`` shuffles events by account, sorts each account's events in
 their serial order and streams them through a small per-account fold in
-Arrow batches.  Each account's run first tries a vectorised check (if every
-debit fits with all of them accepted, they all are); only the tail after the
-first debit that does not fit is walked one event at a time.  Memory per task
-stays at one batch whatever the size of an account.
+Arrow batches.  ``fold_slices`` does the same for accounts with very many
+events: slices of them are summed up in parallel, and the account's own pass
+goes over the slices, of which only those near the end of its funds need a
+walk.
 
 ``serial_fixed_point`` gives exact serial results when credits of a batch can
 fund later debits: it repeats the fold with the credits accepted in the
 previous round until no decision changes.  A decision depends only on earlier
 requests, so round ``r`` settles at least the first ``r`` requests and the
-fixed point is the serial result.  Every round is written out, which cuts the
-lineage and lets a lost executor recompute one round only.
+fixed point is the serial result.  Each round writes the decisions that it
+changes, which cuts the lineage and lets a lost executor recompute one round
+only.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuadra.operators.ranking import number_rows
+
 OPEN, CREDIT, DEBIT, PROBE = -1, 0, 1, 2
+#: Events of a slice; accounts with more of them in a batch are folded by slices.
+SLICE = 50_000
 
 FOLD_OUT = T.StructType([
     T.StructField("acct", T.StringType()),
@@ -140,7 +145,9 @@ def fold_accounts(events: DataFrame, order: Sequence[Column | str], keep: Sequen
     """
     cols = ["acct", "kind", "amt", "rid"] + [c for c in keep if c not in ("acct", "kind", "amt", "rid")]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    prepared = (events.repartition("acct")
+    # dealt out by a hash of its own: Spark leaves out an exchange by account where a union's parts have one already,
+    # and adaptive execution, which sees no grouping here, then merges the partitions of each part in another way
+    prepared = (events.repartition(F.xxhash64("acct"))
                 .sortWithinPartitions(F.col("acct"), *order_cols)
                 .select(*cols))
     schema = T.StructType(FOLD_OUT.fields + [events.schema[c] for c in keep])
@@ -148,6 +155,82 @@ def fold_accounts(events: DataFrame, order: Sequence[Column | str], keep: Sequen
     return prepared.mapInPandas(lambda it: _fold_partition(it, keep), schema)
 
 
+def slice_summary(kind: np.ndarray, amt: np.ndarray) -> tuple[int, int, int, int]:
+    """What a slice does to any balance before it: ``all_from``, ``none_below``, ``net`` and ``credits``.
+
+    From ``all_from`` on all its debits and probes fit, and the balance changes
+    by ``net``; below ``none_below`` none does, and only ``credits`` come in.
+    """
+    plus, minus = np.where(kind <= CREDIT, amt, 0), np.where(kind == DEBIT, amt, 0)
+    credits, net = np.cumsum(plus), np.cumsum(plus - minus)
+    asked = kind >= DEBIT
+    need = amt[asked]
+    largest = np.iinfo(np.int64).max
+    return (int((need - (net + minus)[asked]).max(initial=-largest)), int((need - credits[asked]).min(initial=largest)), int(net[-1]), int(credits[-1]))
+
+
+def _decide_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whether all events of each slice are accepted, or none, or which: slices come by account, in order."""
+    now, balance = None, 0
+    for pdf in batches:
+        out = []
+        for acct, part, kinds, amts, (all_from, none_below, net, credits) in zip(
+                pdf["acct"], pdf["_slice"], pdf["kinds"], pdf["amts"], pdf[["all_from", "none_below", "net", "credits"]].to_numpy().tolist()):
+            if acct != now:
+                now, balance = acct, 0
+            if balance >= all_from or balance < none_below:
+                out.append((acct, part, balance >= all_from, None))
+                balance += net if balance >= all_from else credits
+            else:
+                accepted = np.zeros(len(kinds), dtype=bool)
+                balance = _walk(np.asarray(kinds), np.asarray(amts), balance, accepted, 0)
+                out.append((acct, part, None, accepted))
+        yield pd.DataFrame(out, columns=["acct", "_slice", "_all", "_some"])
+
+
+def fold_slices(events: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ()) -> DataFrame:
+    """``fold_accounts`` for accounts with very many events, without their closing balances.
+
+    The events are sorted over ranges, so those of one account lie in many
+    tasks, and are cut into slices of at most ``SLICE``.  An account's own pass
+    reads only kinds and amounts, and looks at them only in slices that are
+    neither accepted nor refused whole.
+    """
+    rows = number_rows(events.select("*", F.spark_partition_id().alias("_read")), ["acct", *order, "_read"], "_row").withColumn(
+        "_slice", F.floor(F.col("_row") / SLICE))
+    e = F.array_sort(F.collect_list(F.struct("_row", "kind", "amt")))
+    slices = rows.groupBy("acct", "_slice").agg(F.min("_row").alias("_first"), e.alias("_e")).select(
+        "acct", "_slice", "_first", F.col("_e.kind").alias("kinds"), F.col("_e.amt").alias("amts"))
+
+    @F.pandas_udf("all_from long, none_below long, net long, credits long")
+    def summary(kinds: pd.Series, amts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([slice_summary(np.asarray(k), np.asarray(a)) for k, a in zip(kinds, amts)],
+                            columns=["all_from", "none_below", "net", "credits"])
+
+    summed = slices.withColumn("_s", summary("kinds", "amts")).select("acct", "_slice", "kinds", "amts", "_s.*")
+    decided = summed.repartition("acct").sortWithinPartitions("acct", "_slice").mapInPandas(
+        _decide_slices, "acct string, _slice long, _all boolean, _some array<boolean>")
+    firsts = rows.groupBy("acct", "_slice").agg(F.min("_row").alias("_first"))
+    place = (F.col("_row") - F.col("_first")).cast("int")
+    return rows.filter(F.col("kind") >= DEBIT).join(firsts.join(decided, ["acct", "_slice"]), ["acct", "_slice"]).select(
+        "acct", "rid", "kind", F.coalesce("_all", F.get("_some", place)).alias("accepted"), F.lit(0).cast("long").alias("balance"),
+        *keep)
+
+
+def busy_accounts(accounts: DataFrame) -> DataFrame | None:
+    """Those that stand in ``acct`` more than ``SLICE`` times; None if there are none."""
+    busy = accounts.groupBy("acct").count().filter(F.col("count") > SLICE).select("acct")
+    return None if busy.isEmpty() else busy
+
+
+def fold(events: DataFrame, order: Sequence[Column | str], keep: Sequence[str], busy: DataFrame | None) -> DataFrame:
+    """The decision on each debit and probe; ``busy`` names the accounts to fold by slices."""
+    if busy is None:
+        return fold_accounts(events, order, keep).filter(F.col("kind") >= DEBIT)
+    return fold_accounts(events.join(busy, "acct", "left_anti"), order, keep).filter(F.col("kind") >= DEBIT).unionByName(
+        fold_slices(events.join(busy, "acct", "left_semi"), order, keep))
+
+
 def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
                        max_rounds: int | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Exact serial acceptance of transfers whose credits may fund later debits.
@@ -159,10 +242,9 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
 
     Round 1 folds every debit with no credits.  A decision that changes also
     changes the credits of its destination, so each later round folds only
-    the accounts whose incoming credits changed in the round before.  Once
-    none did, the decisions are those of serial order.  Request columns and
-    the previous decision ride through the fold, so a round needs no join
-    back to the requests.
+    the accounts whose incoming credits changed in the round before, and
+    writes only the decisions that it turns over.  Once there are none, the
+    decisions are those of serial order.
 
     Returns ``(decisions, balances, rounds)``: ``rid, accepted`` per
     candidate, ``acct, balance`` per account after the whole batch, and the
@@ -170,67 +252,49 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
     reached in at most one round per candidate plus one) raises when hit.
     """
     spark = candidates.sparkSession
-    keep = ["amt", "ord", "origin", "dest", "moves", "_prev"]
+    columns = ["rid", "ord", "origin", "dest", "amt", "moves"]
     moving = F.col("moves") & (F.col("origin") != F.col("dest"))
     order = [F.col("ord").asc_nulls_first(), F.col("_k")]
 
-    def opens(balance: DataFrame) -> DataFrame:
-        return balance.select("acct", F.lit(OPEN).alias("kind"), "amt", F.lit(None).cast("string").alias("rid"),
-                              F.lit(None).cast("bigint").alias("ord"), F.lit(None).cast("string").alias("origin"),
-                              F.lit(None).cast("string").alias("dest"), F.lit(None).cast("boolean").alias("moves"),
-                              F.lit(None).cast("boolean").alias("_prev"), F.lit(-1).alias("_k"))
-
-    def debit_events(d: DataFrame) -> DataFrame:
-        return d.select(F.col("origin").alias("acct"), F.when(moving, F.lit(DEBIT)).otherwise(F.lit(PROBE)).alias("kind"),
-                        "amt", "rid", "ord", "origin", "dest", "moves", F.col("accepted").alias("_prev"),
-                        F.lit(1).alias("_k"))
-
-    def credit_events(d: DataFrame) -> DataFrame:
-        return d.filter(F.col("accepted") & moving).select(
-            F.col("dest").alias("acct"), F.lit(CREDIT).alias("kind"), "amt", "rid", "ord", "origin", "dest", "moves",
-            F.col("accepted").alias("_prev"), F.lit(0).alias("_k"))
-
-    def net_of(d: DataFrame) -> DataFrame:
-        """Starting balances plus the money moved by the accepted requests in ``d``."""
-        legs = d.filter(F.col("accepted") & moving).select(F.explode(F.array(
-            F.struct(F.col("origin").alias("acct"), (-F.col("amt")).alias("amt")),
-            F.struct(F.col("dest").alias("acct"), F.col("amt").alias("amt")))).alias("l")).select("l.*")
-        moved = legs.groupBy("acct").agg(F.sum("amt").alias("_d"))
-        return (accounts.join(moved, "acct", "left")
-                .select("acct", (F.col("amt") + F.coalesce(F.col("_d"), F.lit(0))).alias("amt")))
-
-    def decided(folded: DataFrame) -> DataFrame:
-        return folded.filter(F.col("kind") >= DEBIT).select("rid", "ord", "origin", "dest", F.col("amt"), "moves",
-                                                              "accepted", "_prev")
-
     def save(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{workdir}/{name}")
-        return spark.read.parquet(f"{workdir}/{name}")
-
-    def changed_accounts(decisions: DataFrame, rounds: int) -> DataFrame:
-        changed = decisions.filter(moving & (F.col("accepted") != F.col("_prev")))
-        return save(changed.select(F.col("dest").alias("acct")).distinct(), f"accounts_{rounds:04d}")
-
-    def named(touched: DataFrame, side: str) -> DataFrame:
-        return touched.select(F.col("acct").alias(side))
-
-    first = save(candidates.select("rid", "ord", "origin", "dest", "amt", "moves", F.lit(False).alias("accepted")), "candidates")
-    active = accounts.join(first.select(F.col("origin").alias("acct")).distinct(), "acct", "left_semi")
-    decisions = save(decided(fold_accounts(opens(active).unionByName(debit_events(first)), order, keep)), "round_0001")
-    rounds = 1
-    touched = changed_accounts(decisions, rounds)
-    while not touched.isEmpty():
+        return spark.read.schema(df.schema).parquet(f"{workdir}/{name}")
+
+    def side(acct: str, kind: Column, k: int) -> Column:
+        return F.struct(F.col(acct).alias("acct"), kind.alias("kind"), F.lit(k).alias("_k"))
+
+    def events(requests: DataFrame, touched: DataFrame | None) -> DataFrame:
+        """Starting balances, debits and accepted credits of the accounts in ``touched``, or of all origins."""
+        debit = side("origin", F.when(moving, F.lit(DEBIT)).otherwise(F.lit(PROBE)), 1)
+        credit = F.when(F.col("accepted") & moving, side("dest", F.lit(CREDIT), 0))
+        legs = requests.select(*columns, "accepted", F.inline(F.array_compact(F.array(debit, credit))))
+        opens = book.select(*[F.lit(None).cast(first.schema[c].dataType).alias(c) for c in columns if c != "amt"], "amt",
+                            F.lit(None).cast("boolean").alias("accepted"), "acct", F.lit(OPEN).alias("kind"), F.lit(-1).alias("_k"))
+        both = opens.unionByName(legs)
+        return both.join(origins if touched is None else touched, "acct", "left_semi")
+
+    book = save(accounts.select("acct", "amt"), "accounts")
+    first = save(candidates.select(*columns), "candidates")
+    origins = first.select(F.col("origin").alias("acct")).distinct()
+    busy = busy_accounts(first.select(F.explode(F.array("origin", "dest")).alias("acct")))
+    folded = fold(events(first.withColumn("accepted", F.lit(False)), None), order, columns[1:], busy)
+    start = save(folded.select(*columns, "accepted"), "round_0001")
+    # what a round turns over; the first one starts from no decision at all
+    turned, now, rounds = start.filter("accepted"), start, 1
+    while not turned.isEmpty():
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        events = (opens(accounts.join(touched, "acct", "left_semi"))
-                  .unionByName(debit_events(decisions.join(named(touched, "origin"), "origin", "left_semi")))
-                  .unionByName(credit_events(decisions.join(named(touched, "dest"), "dest", "left_semi"))))
-        same = decisions.join(named(touched, "origin"), "origin", "left_anti").withColumn("_prev", F.col("accepted"))
-        decisions = save(same.unionByName(decided(fold_accounts(events, order, keep))), f"round_{rounds:04d}")
-        touched = changed_accounts(decisions, rounds)
-    balances = net_of(decisions).select("acct", F.col("amt").alias("balance"))
-    return decisions.select("rid", "accepted"), balances, rounds
+        touched = turned.filter(moving).select(F.col("dest").alias("acct")).distinct()
+        again = fold(events(now, touched).withColumnRenamed("accepted", "_prev"), order, ["dest", "moves", "origin", "_prev"], busy)
+        turned = save(again.filter(F.col("accepted") != F.col("_prev")).select("rid", "dest", "moves", "origin"), f"turned/round={rounds}")
+        odd = spark.read.parquet(f"{workdir}/turned").groupBy("rid").agg((F.count(F.lit(1)) % 2 == 1).alias("_odd"))
+        now = start.join(odd, "rid", "left").select(*columns, (F.col("accepted") != F.coalesce("_odd", F.lit(False))).alias("accepted"))
+    moved = now.filter(F.col("accepted") & moving).select(F.inline(F.array(
+        F.struct(F.col("origin").alias("acct"), (-F.col("amt")).alias("_d")), F.struct(F.col("dest").alias("acct"), F.col("amt").alias("_d")))))
+    balances = book.join(moved.groupBy("acct").agg(F.sum("_d").alias("_d")), "acct", "left").select(
+        "acct", (F.col("amt") + F.coalesce(F.col("_d"), F.lit(0))).alias("balance"))
+    return now.select("rid", "accepted"), balances, rounds
 
 
 def single_pass(candidates: DataFrame, accounts: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -243,5 +307,4 @@ def single_pass(candidates: DataFrame, accounts: DataFrame, order: Sequence[str]
                             *[F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in order])
     debits = candidates.select(F.col("origin").alias("acct"), F.lit(DEBIT).alias("kind"), "amt", "rid", *order)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    folded = fold_accounts(opens.unionByName(debits), ordered)
-    return folded.filter(F.col("kind") >= DEBIT).select("rid", "accepted")
+    return fold(opens.unionByName(debits), ordered, (), busy_accounts(debits.select("acct"))).select("rid", "accepted")

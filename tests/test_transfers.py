@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadra.plans import transfers
 from cuadra.session import run_dir
@@ -159,3 +160,43 @@ def test_new_legs_get_new_ids(spark, sf0001):
     new = [r.id for r in found["legs"].select("id").collect()]
     assert new and len(set(new)) == len(new)
     assert min(new) > max(r.id for r in journal.select("id").collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_busy_accounts_by_slices(spark, monkeypatch, folder):
+    """Cut into slices of a few events, accounts end as in the serial model; so do the debit votes."""
+    import os
+    from cuadra.operators import sequential as sq
+    from cuadra.sources.tables import read_table
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    monkeypatch.setattr(sq, "SLICE", 7)
+    acc, req = serial_model.load(spark, base)
+    cuentas, feed = read_table(spark, base, "cuentas"), read_table(spark, base, "transferencias")
+    assert sq.busy_accounts(feed.select(F.col("cuenta_origen").alias("acct"))).count() > 0
+    _, final, _ = serial_model.post(acc, req)
+    touched, _, _ = transfers.post_transfers(cuentas, feed, run_dir(spark, "test_slices"))
+    assert {r.numero_cuenta: (r.saldo_final, r.version_final, r.movimientos) for r in touched.collect()} == final
+    votes = {r.txn_id: (r.seq, r.voto) for r in transfers.validate_debits(cuentas, feed).collect()}
+    assert votes == serial_model.debit_votes(acc, req)
+
+
+def test_slices_that_need_no_walk(monkeypatch):
+    """Of a made-up account's slices, those accepted or refused whole are decided by their sums alone."""
+    import numpy as np
+    import pandas as pd
+    from cuadra.operators import sequential as sq
+    rng = np.random.default_rng(3)
+    kind = rng.choice([sq.CREDIT, sq.DEBIT, sq.DEBIT, sq.DEBIT, sq.PROBE], size=3000)
+    amt = np.where(kind == sq.CREDIT, 1, rng.integers(500, 2000, size=3000))
+    kind, amt = np.concatenate(([sq.OPEN], kind)), np.concatenate(([600_000], amt))
+    cuts = [(kind[k:k + 100], amt[k:k + 100]) for k in range(0, len(kind), 100)]
+    sums = pd.DataFrame([sq.slice_summary(*c) for c in cuts], columns=["all_from", "none_below", "net", "credits"])
+    slices = sums.assign(acct="A", _slice=range(len(cuts)), kinds=[k for k, _ in cuts], amts=[m for _, m in cuts])
+    found = pd.concat(list(sq._decide_slices(iter([slices.iloc[:9], slices.iloc[9:]]))))
+    got = np.concatenate([np.full(len(k), a) if s is None else s for (k, _), a, s in zip(cuts, found["_all"], found["_some"])])
+    want, balance = [], 0
+    for k, m in zip(kind.tolist(), amt.tolist()):
+        want.append(k >= sq.DEBIT and balance >= m)
+        balance += m if k <= sq.CREDIT else -m if k == sq.DEBIT and want[-1] else 0
+    assert got[kind >= sq.DEBIT].tolist() == [w for w, k in zip(want, kind) if k >= sq.DEBIT]
+    assert found["_some"].notna().sum() <= 5 < found["_all"].eq(True).sum()

@@ -5,13 +5,13 @@ customer snapshots, id assignment and extracts.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuadra.functions.text import equals_clean
-from cuadra.operators import checks
+from cuadra.operators import checks, commits
 from cuadra.operators.layout import cluster_by_keys
 from cuadra.operators.ranking import increasing_ids
 from cuadra.plans.sites import SITE_TABLES
@@ -319,6 +319,9 @@ def append_order_batch(batch: DataFrame, lines: DataFrame, target: DataFrame, cl
                     reason.alias("motivo")))
 
 
+OUTCOME = T.StructType([T.StructField("pedido_id", T.LongType()), T.StructField("lineas", T.LongType()),
+                        T.StructField("cargado", T.BooleanType()), T.StructField("motivo", T.StringType())])
+
 APPEND_ORDER_BATCH_SQL = """
 WITH o AS (SELECT DISTINCT * FROM pedidos),
 l AS (
@@ -337,35 +340,42 @@ SELECT pedido_id, lineas, motivo IS NULL AS cargado, motivo FROM r
 """
 
 
-def load_order_batch(batch: DataFrame, lines: DataFrame, clientes: DataFrame, productos: DataFrame, folder: str) -> DataFrame:
-    """Append the loadable orders of a batch and their lines to the tables ``pedidos`` and ``detalle_pedidos`` of ``folder``.
+def load_order_batch(batch: DataFrame, lines: DataFrame, clientes: DataFrame, productos: DataFrame, store: str, run: str) -> DataFrame:
+    """Add the loadable orders of a batch and their lines to the tables ``pedidos`` and ``detalle_pedidos`` of a store.
 
-    Rejected orders and their lines go to its quarantine with the reason.
-    Returns the outcome of each order.
+    Rejected orders and their lines go to ``pedidos_rechazados`` and
+    ``detalle_rechazado`` with the reason.  Readers of the store see all four
+    tables of the batch or none, and a batch repeated under its ``run`` enters
+    once, wherever it was stopped.  Returns the outcome of each order.
     """
-    spark, run = batch.sparkSession, f"{folder}/lotes/{uuid.uuid4().hex}"
-    target = spark.read.schema(batch.schema).parquet(f"{folder}/pedidos")
-    append_order_batch(batch, lines, target, clientes, productos).write.parquet(run)
-    outcome = spark.read.parquet(run)
-    loaded, rejected = outcome.filter("cargado").select("pedido_id"), outcome.filter("not cargado").select("pedido_id", "motivo")
-    # lines first: an order that is in the table has all its lines
-    for rows, name in ((lines, "detalle_pedidos"), (batch, "pedidos")):
-        rows.join(rejected, "pedido_id").write.mode("append").parquet(f"{folder}/cuarentena/{name}")
-        rows.join(loaded, "pedido_id", "left_semi").write.mode("append").parquet(f"{folder}/{name}")
-    return outcome
-
-
-def run_append_order_batch(spark: SparkSession, base_dir: str, split: dt.datetime = dt.datetime(2025, 3, 1),
-                           since: dt.datetime = dt.datetime(2025, 2, 15)) -> DataFrame:
-    """Orders loaded before ``split`` are the table, those from ``since`` on the batch; what lies between comes again."""
-    out = run_dir(spark, "append_order_batch")
-    clientes, productos, pedidos, detalle = read_tables(spark, base_dir, "clientes", "productos", "pedidos", "detalle_pedidos")
+    spark = batch.sparkSession
+    if not commits.finished(spark, store, run):
+        folder = run_dir(spark, "order_batch")
+        append_order_batch(batch, lines, commits.read_table(spark, store, "pedidos", batch.schema), clientes, productos).write.parquet(folder)
+        outcome = spark.read.schema(OUTCOME).parquet(folder)
+        loaded, rejected = outcome.filter("cargado").select("pedido_id"), outcome.filter("not cargado").select("pedido_id", "motivo")
+        commits.write_tables(spark, store, run, {
+            "detalle_pedidos": lines.join(loaded, "pedido_id", "left_semi"), "pedidos": batch.join(loaded, "pedido_id", "left_semi"),
+            "detalle_rechazado": lines.join(rejected, "pedido_id"), "pedidos_rechazados": batch.join(rejected, "pedido_id"), "lotes": outcome})
+    return commits.read_table(spark, store, "lotes", OUTCOME, run)
+
+
+def split_orders(pedidos: DataFrame, detalle: DataFrame, split: dt.datetime = dt.datetime(2025, 3, 1),
+                 since: dt.datetime = dt.datetime(2025, 2, 15)) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Orders and lines loaded before ``split``, the table, and those from ``since`` on, the batch; what lies between comes again."""
     orders, lines, loaded_at = distinct_rows(pedidos), distinct_rows(detalle), F.col("cargado_en")
     moment = lambda t: F.lit(t).cast("timestamp_ntz")
     target, batch = orders.filter(loaded_at < moment(split)), orders.filter(loaded_at >= moment(since))
-    target.write.parquet(f"{out}/pedidos")
-    lines.join(target, "pedido_id", "left_semi").write.parquet(f"{out}/detalle_pedidos")
-    return load_order_batch(batch, lines.join(batch, "pedido_id", "left_semi"), clientes, productos, out)
+    return target, lines.join(target, "pedido_id", "left_semi"), batch, lines.join(batch, "pedido_id", "left_semi")
+
+
+def run_append_order_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest orders enter the table of earlier ones as a batch."""
+    store = run_dir(spark, "append_order_batch")
+    clientes, productos, pedidos, detalle = read_tables(spark, base_dir, "clientes", "productos", "pedidos", "detalle_pedidos")
+    target, target_lines, batch, lines = split_orders(pedidos, detalle)
+    commits.write_tables(spark, store, "inicio", {"pedidos": target, "detalle_pedidos": target_lines})
+    return load_order_batch(batch, lines, clientes, productos, store, "lote")
 
 
 def active_customer_extract(clientes: DataFrame, city: str = "Chiclayo") -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,16 +61,56 @@ def test_append_batch_ids(spark, sf001):
     assert all(src[r.origen_id] == (r.nombre, r.email, r.ciudad, r.fecha_registro) for r in rows)
 
 
-def test_order_batch_loads_once_and_whole(spark, sf0001, tmp_path):
+class Stop(Exception):
+    """Stands for a job that is stopped between two writes."""
+
+
+def stopped_after(monkeypatch, writes, job):
+    """Run ``job`` with an error in place of every write after the first ``writes``; whether it was stopped."""
+    from pyspark.sql import DataFrameWriter
+    done, parquet = [], DataFrameWriter.parquet
+
+    def write(self, path, *args, **kwargs):
+        if len(done) == writes:
+            raise Stop(path)
+        done.append(path)
+        parquet(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", write)
+        try:
+            job()
+        except Stop:
+            return True
+    return False
+
+
+def store_rows(spark, store, tables):
+    from cuadra.operators import commits
+    return {name: rows_of(commits.read_table(spark, store, name, schema)) for name, schema in tables.items()}
+
+
+def test_order_batch_loads_once_and_whole(spark, sf0001, tmp_path, monkeypatch):
+    """Stopped after any write and repeated, a batch leaves the same rows; the same orders in another batch are there already."""
+    from pyspark.sql import types as T
+    from cuadra.sources.schemas import DETALLE_PEDIDOS, PEDIDOS
     from cuadra.sources.tables import distinct_rows, read_tables
     clientes, productos, pedidos, detalle = read_tables(spark, sf0001, "clientes", "productos", "pedidos", "detalle_pedidos")
-    orders, lines, out = distinct_rows(pedidos), distinct_rows(detalle), str(tmp_path)
-    orders.limit(0).write.parquet(f"{out}/pedidos")
-    lines.limit(0).write.parquet(f"{out}/detalle_pedidos")
-    first = loads.load_order_batch(orders, lines, clientes, productos, out).collect()
-    tables = [spark.read.parquet(f"{out}/{t}").count() for t in ("pedidos", "detalle_pedidos")]
-    assert tables == [sum(r.cargado for r in first), sum(r.lineas for r in first if r.cargado)]
-    assert 0 < tables[0] < len(first) == orders.count()
-    again = loads.load_order_batch(orders, lines, clientes, productos, out).collect()
-    assert not any(r.cargado for r in again)
-    assert tables == [spark.read.parquet(f"{out}/{t}").count() for t in ("pedidos", "detalle_pedidos")]
+    orders, lines = distinct_rows(pedidos), distinct_rows(detalle)
+    reason = T.StructField("motivo", T.StringType())
+    tables = {"pedidos": PEDIDOS, "detalle_pedidos": DETALLE_PEDIDOS, "pedidos_rechazados": T.StructType([*PEDIDOS, reason]),
+              "detalle_rechazado": T.StructType([*DETALLE_PEDIDOS, reason]), "lotes": loads.OUTCOME}
+    whole = str(tmp_path / "whole")
+    first = loads.load_order_batch(orders, lines, clientes, productos, whole, "a").collect()
+    expected = store_rows(spark, whole, tables)
+    assert len(first) == orders.count() and sum(expected["pedidos"].values()) == sum(r.cargado for r in first) > 0
+    assert sum(expected["detalle_pedidos"].values()) == sum(r.lineas for r in first if r.cargado)
+    assert sum(expected["pedidos_rechazados"].values()) == sum(not r.cargado for r in first) > 0
+    assert not any(r.cargado for r in loads.load_order_batch(orders, lines, clientes, productos, whole, "b").collect())
+    for writes in range(7):
+        store = str(tmp_path / f"after-{writes}")
+        job = lambda: loads.load_order_batch(orders, lines, clientes, productos, store, "a")
+        assert stopped_after(monkeypatch, writes, job)
+        assert not any(store_rows(spark, store, tables).values())
+        assert rows_of(job()) == Counter(tuple(r) for r in first) and store_rows(spark, store, tables) == expected
+    assert not stopped_after(monkeypatch, 7, lambda: loads.load_order_batch(orders, lines, clientes, productos, str(tmp_path / "last"), "a"))

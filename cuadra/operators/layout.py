@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +118,29 @@ def cluster_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
+def with_z_value(df: DataFrame, cols: Sequence[str], bits: int = 6, z_col: str = "_z") -> DataFrame:
+    """Add the place of each row on a curve that keeps rows close which are close in all of ``cols`` at once.
+
+    Each column's value is replaced by its quantile (of ``2 ** bits``), so
+    that skewed columns are cut as finely as even ones, and the quantiles'
+    bits are interleaved.  Dates count as days.
+    """
+    number = {f"_z_{c}": (F.unix_date(c) if df.schema[c].dataType.typeName() == "date" else F.col(c)).cast("double") for c in cols}
+    n, inf = 1 << bits, float("inf")
+    numbers = df.withColumns(number)
+    cuts = numbers.approxQuantile(list(number), [k / n for k in range(1, n)], 1 / (4 * n))
+    # a frequent value spans several quantiles and counts as the last of them
+    ranks = [{bound: k for k, bound in enumerate(bounds or [0.0], 1)} for bounds in cuts]
+    found = Bucketizer(splitsArray=[[-inf, *r, inf] for r in ranks], inputCols=list(number), outputCols=[f"{c}_q" for c in number],
+                       handleInvalid="keep").transform(numbers)
+    z = F.lit(0).cast("long")
+    for place, (c, rank) in enumerate(zip(number, ranks)):
+        quantile = F.get(F.array(*[F.lit(k) for k in (0, *rank.values(), 0)]), F.col(f"{c}_q").cast("int"))
+        for k in range(bits):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(quantile, k).bitwiseAND(1).cast("long"), k * len(cols) + place))
+    return found.select(*df.columns, z.alias(z_col))
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run wrote itself (never one handed in by a caller)."""
     jvm = spark.sparkContext._jvm

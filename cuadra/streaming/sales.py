@@ -1,9 +1,8 @@
 """Structured Streaming over the sales feed: partitioned ingest and running branch-day totals.
 
 Copies of a sale share its id, and the ids seen stay in the stream's state
-without a watermark, so no row is dropped however late its file arrives.  For
-large feeds, keep that state on disk with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+without a watermark, on disk, so no row is dropped however late its file
+arrives.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from cuadra.functions.money import money_sum
 from cuadra.operators import layout
 from cuadra.plans.sales import VENTAS_COLUMNS, YEARS
 from cuadra.sources.schemas import VENTAS
+from cuadra.streaming.state import state_on_disk
 
 
 def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +43,11 @@ def ingest_partitioned(stream: DataFrame, table_path: str, quarantine_path: str,
     routed = layout.route_by_range(rows, "fecha_venta", layout.year_bounds(years), "anio") \
         .withColumn("mes", F.month("fecha_venta"))
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    with state_on_disk(stream.sparkSession):
+        return _start_sinks(routed, table_path, quarantine_path, checkpoint_dir, trig)
+
+
+def _start_sinks(routed: DataFrame, table_path: str, quarantine_path: str, checkpoint_dir: str, trig: dict) -> list[StreamingQuery]:
     good = (routed.filter(F.col("anio").isNotNull()).select(*VENTAS_COLUMNS, "anio", "mes").writeStream
             .format("parquet").partitionBy("anio", "mes").option("path", table_path)
             .option("checkpointLocation", f"{checkpoint_dir}/tabla").trigger(**trig).start())
@@ -84,8 +89,9 @@ def keep_totals_table(totals: DataFrame, table_path: str, checkpoint_dir: str,
         df.write.mode("overwrite").parquet(f"{table_path}/v={batch_id:010d}")
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (totals.writeStream.outputMode("complete").foreachBatch(write_version)
-            .option("checkpointLocation", checkpoint_dir).trigger(**trig).start())
+    with state_on_disk(totals.sparkSession):
+        return (totals.writeStream.outputMode("complete").foreachBatch(write_version)
+                .option("checkpointLocation", checkpoint_dir).trigger(**trig).start())
 
 
 def latest_totals(spark: SparkSession, table_path: str) -> DataFrame:

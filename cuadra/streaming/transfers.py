@@ -5,8 +5,8 @@ account snapshot left by the previous batch, with the same serial fold as
 the batch job.  Batch ``b`` reads snapshot ``v=b-1`` and writes ``v=b`` and
 its decisions; a replayed batch rewrites the same folders, and requests
 decided by an earlier batch are skipped, so a restart neither loses nor
-repeats a transfer.  Retries (exact copies, same arrival time) are dropped
-inside the arrival watermark.
+repeats a transfer.  Retries repeat the ``seq`` of their request and are
+dropped however late they come; the ones seen are kept on disk.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadra.plans.transfers import (account_counts, static_reason, account_book, classify_requests,
                                     new_account_snapshot, settle_serially)
 from cuadra.sources.schemas import CUENTAS, TRANSFERENCIAS
+from cuadra.streaming.state import state_on_disk
 
 REQUEST_COLUMNS = TRANSFERENCIAS.fieldNames()
 
@@ -79,8 +80,9 @@ def settle_stream(stream: DataFrame, cuentas: DataFrame, root: str, checkpoint_d
         snapshot.write.mode("overwrite").parquet(f"{root}/cuentas/v={batch_id:010d}")
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (distinct_requests(stream).writeStream.foreachBatch(settle_batch)
-            .option("checkpointLocation", checkpoint_dir).trigger(**trig).start())
+    with state_on_disk(spark):
+        return (distinct_requests(stream).writeStream.foreachBatch(settle_batch)
+                .option("checkpointLocation", checkpoint_dir).trigger(**trig).start())
 
 
 def run_stream_transfer_settlement(spark: SparkSession, base_dir: str) -> DataFrame:

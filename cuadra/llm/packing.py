@@ -29,23 +29,25 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", width: int = 4, special: Mapping[str, int] | None = None) -> DataFrame:
     """The token ids of each document, with ``end_id`` after it, in pieces of at most ``capacity`` ids.
 
     Only longer documents are cut, and only their first piece may be shorter.
-    ``ids`` holds little-endian unsigned 32-bit integers.  A null text counts
-    as empty and gives a piece with the end id alone.
+    ``ids`` holds little-endian unsigned integers of ``width`` bytes.  A null text
+    counts as empty and gives a piece with the end id alone.  Rows that share a
+    ``doc_id`` are documents of their own.  ``special`` is that of ``tokens.encoded``.
     """
+    narrow = (lambda ids: ids) if width == 4 else (lambda ids: np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches):
-        for keys, texts in encoded(batches, file, end_id):
+        for keys, texts in encoded(batches, file, end_id, special):
             rows = []
             for key, ids in zip(keys, texts):
                 n = len(ids) // 4
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
-                rows += [(key, k, a, b - a, ids[4 * a:4 * b])
+                rows += [(key, k, a, b - a, narrow(ids[4 * a:4 * b]))
                          for k, (a, b) in enumerate(zip(starts, [*starts[1:], n]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
@@ -117,24 +119,32 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return rows.withColumn("_at", place("_row")).select(*pieces.columns, "_at.sequence_id", "_at.offset")
 
 
-def packed_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its token ids (``ids``), and in ``pieces`` what lies where, in order of ``offset``."""
+def packed_sequences(packed: DataFrame, width: int = 4) -> DataFrame:
+    """One row per sequence: its token ids (``ids``, of 4 bytes each), and in ``pieces`` what lies where, in order of ``offset``.
+
+    ``width`` is the bytes of an id in ``packed``, which may be 2.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("parts")
     names = ("offset", "length", "doc_id", "piece", "start")
+    digits = F.array_join(F.transform("parts", lambda x: F.hex(x["ids"])), "")
+    if width == 2:
+        digits = F.regexp_replace(digits, "(.{4})", "$10000")
     # dealt out by sequence before they are gathered, as hardly two pieces of a sequence meet earlier
     return packed.repartition("sequence_id").groupBy("sequence_id").agg(parts).select(
-        "sequence_id", F.unhex(F.array_join(F.transform("parts", lambda x: F.hex(x["ids"])), "")).alias("ids"),
-        F.transform("parts", lambda x: F.struct(*[x[c].alias(c) for c in names])).alias("pieces"))
+        "sequence_id", F.unhex(digits).alias("ids"), F.transform("parts", lambda x: F.struct(*[x[c].alias(c) for c in names])).alias("pieces"))
 
 
-def pack_documents(docs: DataFrame, file: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, file: str, capacity: int = 2048, width: int = 2, special: Mapping[str, int] | None = None) -> DataFrame:
     """Training sequences of at most ``capacity`` token ids that hold all of ``docs``, as ``packed_sequences`` gives them.
 
-    The ids wait in the written pieces until all places are known, so that they aren't sorted by length.
+    The ids wait in the written pieces until all places are known, so that they
+    aren't sorted by length.  Until they are in their sequences they take
+    ``width`` bytes: 2 for vocabularies up to 65,536 entries, 4 for larger ones.
     """
-    pieces = written(token_pieces(docs, file, capacity).withColumn("_key", F.monotonically_increasing_id()), "token_pieces", "zstd")
+    found = token_pieces(docs, file, capacity, width=width, special=special)
+    pieces = written(found.withColumn("_key", F.monotonically_increasing_id()), "token_pieces", "zstd")
     places = pack(pieces.drop("ids"), capacity)
-    return packed_sequences(places.hint("shuffle_hash").join(pieces.select("_key", "ids"), "_key"))
+    return packed_sequences(places.hint("shuffle_hash").join(pieces.select("_key", "ids"), "_key"), width)
 
 
 def piece_digests(sequences: DataFrame) -> DataFrame:
@@ -149,4 +159,4 @@ def piece_digests(sequences: DataFrame) -> DataFrame:
 def run_pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return piece_digests(pack_documents(read_documents(spark, base_dir), file))
+    return piece_digests(pack_documents(read_documents(spark, base_dir), file, special={"<|endoftext|>": 50256}))

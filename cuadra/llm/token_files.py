@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,15 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
 
 
-def write_token_files(docs: DataFrame, folder: str, file: str, end_id: int, width: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, file: str, end_id: int, width: int = 2,
+                      special: Mapping[str, int] | None = None) -> DataFrame:
     """Write the token ids of ``docs``, each followed by ``end_id``, in ascending ``doc_id``; return the manifest.
 
     ``width`` is the bytes of an id: 2 for vocabularies up to 65,536 entries,
-    4 for larger ones.  A null text counts as empty.  A repeated task writes
-    files of its own, and only those of the task that ended well are listed.
+    4 for larger ones.  A null text counts as empty.  Rows that share an id, or
+    have none, follow each other in any order.  ``special`` is that of
+    ``tokens.encoded``.  A repeated task writes files of its own, and only those
+    of the task that ended well are listed.
     """
     def write(batches):
         part = TaskContext.get().partitionId()
@@ -47,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, file: str, end_id: int, widt
         store.create_dir(path, recursive=True)
         lengths, keys = [np.zeros(1, np.int64)], []
         with store.open_output_stream(f"{path}/{name}.ids") as out:
-            for found, texts in encoded(batches, file, end_id):
+            for found, texts in encoded(batches, file, end_id, special):
                 for ids in texts:
                     out.write(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
                 lengths.append(np.array([len(x) // 4 for x in texts], np.int64))
@@ -103,5 +107,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the token ids of all documents to files, and report on each document as read back from them."""
     folder = work_folder(spark, "token_files")
-    write_token_files(read_documents(spark, base_dir), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    write_token_files(read_documents(spark, base_dir), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1,
+                      special={"<|startoftext|>": 49406, "<|endoftext|>": 49407})
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

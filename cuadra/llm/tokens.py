@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -22,17 +22,28 @@ BLANKS = regex.compile(rf"\p{{White_Space}}{{{BLANK},}}")
 
 
 class RankTokenizer:
-    """A byte-level BPE vocabulary stored as ranks (a ``.tiktoken`` file): the same ids at a third of the time."""
+    """A byte-level BPE vocabulary stored as ranks (a ``.tiktoken`` file): the same ids at a third of the time.
 
-    def __init__(self, file: str):
+    The strings in ``special`` get the ids named there; without any, they are ordinary text.
+    """
+
+    def __init__(self, file: str, special: Mapping[str, int]):
         import tiktoken
 
+        self.special = special
+        self.parts = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
+
         with open(file, "rb") as f:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding, self.whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={})
                                      for p in (PIECES, r"[\s\S]+"))
 
     def _ids(self, text: str) -> list[int]:
+        if any(s in text for s in self.special):
+            return [k for part in self.parts.split(text) for k in ([self.special[part]] if part in self.special else self._ordinary(part))]
+        return self._ordinary(text)
+
+    def _ordinary(self, text: str) -> list[int]:
         ids, at = [], 0
         for run in BLANKS.finditer(text) if len(text) > BLANK else ():
             end = run.end() - (run.end() < len(text))
@@ -51,14 +62,15 @@ class WordTokenizer:
     starts a new piece for the tokenizer, so a text's ids are those of its
     words, each with the space before it.  Texts where some word can't be
     taken apart like this (more than one space, very long words) are encoded
-    whole.  Strings of special tokens count as ordinary text.
+    whole, and so are those with a string in ``special``, which then are single
+    tokens; without any, strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, special: Mapping[str, int]):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.special = Tokenizer.from_file(file), special
+        self.tokenizer.encode_special_tokens = not special
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -87,7 +99,7 @@ class WordTokenizer:
             ids[0] = head
             for k in some:
                 ids[k] = known.get(words[k])
-            apart = len(words) == 1 or not (words[0][-1:].isspace() or some and None in ids)
+            apart = len(words) == 1 or not (words[0][-1:].isspace() or some and None in ids or any(s in text for s in self.special))
             out.append(b"".join(ids) if apart else self._whole([text])[0])
         if len(known) > WORDS:
             for w in new:
@@ -96,17 +108,21 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=4)
-def tokenizer(file: str) -> WordTokenizer | RankTokenizer:
+def tokenizer(file: str, special: tuple[tuple[str, int], ...] = ()) -> WordTokenizer | RankTokenizer:
     """The tokenizer of ``file``, loaded once in each Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-    return RankTokenizer(file) if file.endswith(".tiktoken") else WordTokenizer(file)
+    return (RankTokenizer if file.endswith(".tiktoken") else WordTokenizer)(file, dict(special))
+
 
+def encoded(batches: Iterable, file: str, end_id: int, special: Mapping[str, int] | None = None) -> Iterator[tuple[list, list[bytes]]]:
+    """Document ids and token ids of Arrow batches of (id, text); a null text is empty, ``end_id`` ends each.
 
-def encoded(batches: Iterable, file: str, end_id: int) -> Iterator[tuple[list, list[bytes]]]:
-    """Document ids and token ids of Arrow batches of (id, text); a null text is empty, ``end_id`` ends each."""
+    ``special`` names the strings that are single tokens, with their ids.
+    """
+    named = tuple(sorted((special or {}).items()))
     end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         for k in range(0, batch.num_rows, DOCUMENTS):
             some = batch.slice(k, DOCUMENTS)
             texts = [t or "" for t in some.column(1).to_pylist()]
-            yield some.column(0).to_pylist(), [x + end for x in tokenizer(file).encode(texts)]
+            yield some.column(0).to_pylist(), [x + end for x in tokenizer(file, named).encode(texts)]

@@ -49,6 +49,16 @@ def test_tokenizers_agree(rows):
         assert found == [ids_of(file, t, 0)[:-1].tobytes() for t in texts]
 
 
+def test_special_tokens(rows):
+    """Where their strings are named, special tokens are single ids, as the tokenizer's own call gives them."""
+    texts = [t or "" for _, t, *_ in rows] + ["<|endoftext|>", "a <|endoftext|> b", "x<|endoftext|><|startoftext|>  y z", "<|ENDOFTEXT|> a b", "a  <|endoftext|>\n"]
+    for file, fast, special in (("byte_bpe_50k.json", "byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256}),
+                                ("word_bpe_49k.json", "word_bpe_49k.json", {"<|startoftext|>": 49406, "<|endoftext|>": 49407})):
+        plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+        found = tokens.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], fast), tuple(special.items())).encode(texts)
+        assert found == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_very_long_white_space(monkeypatch):
     """Runs of white space of any length give the ids that a single piece has, and a word keeps the space before it."""
     fast, slow = (tokens.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")) for kind in ("tiktoken", "json"))

@@ -2,7 +2,9 @@
 
 Tokens are summed over the cells of source, language and topic.  Iterative
 proportional fitting rakes the cells until each of the three sums matches its
-targets; the factor of its cell then decides how likely a document is drawn.
+targets; the factor of its cell then tells how often a document is drawn.  The
+draws add up to a budget of tokens: documents of cells that need more tokens
+than they have are drawn more than once, and those of others not always.
 """
 
 from __future__ import annotations
@@ -112,50 +114,55 @@ def rake_in_spark(cells: DataFrame, power: float = POWER, rounds: int = 200, tol
     return cells
 
 
-def draw_chances(rows: DataFrame, power: float = POWER) -> DataFrame:
-    """One row per cell with ``chance``: the share of its documents to draw, 1 where the fit asks for the most.
+def draw_rates(rows: DataFrame, power: float = POWER, budget: float = 1.0) -> DataFrame:
+    """One row per cell with ``rate``: how often its documents are to be drawn on average.
 
     ``rows`` has the margins and ``n_tokens``.  Every value has a target of its own.
-    The more the fit lifts the rarest cell, the fewer of the other documents are drawn.
+    All draws have ``budget`` times the tokens of ``rows``, so a rare cell takes
+    only what its own tokens weigh from the others.
     """
     cells = written(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).filter("n_tokens > 0"), "mixed_cells")
     if cells.count() > CELLS:
-        raked = rake_in_spark(cells, power)
-        return raked.select(*MARGINS, (F.col("factor") / raked.agg(F.max("factor")).first()[0]).alias("chance"))
+        return rake_in_spark(cells, power).select(*MARGINS, (F.col("factor") * budget).alias("rate"))
     local = cells.toPandas()
     factors = rake(local, tempered_targets(local, power)) if len(local) else np.ones(0)
-    chances = local[list(MARGINS)].assign(chance=factors / factors.max(initial=1e-300))
-    return F.broadcast(rows.sparkSession.createDataFrame(list(chances.itertuples(index=False, name=None)),
-                                                         ", ".join(f"{c} string" for c in MARGINS) + ", chance double"))
+    rates = local[list(MARGINS)].assign(rate=factors * budget)
+    return F.broadcast(rows.sparkSession.createDataFrame(list(rates.itertuples(index=False, name=None)),
+                                                         ", ".join(f"{c} string" for c in MARGINS) + ", rate double"))
 
 
-def drawn(chances: DataFrame, rows: DataFrame, seed: int = 7) -> DataFrame:
-    """``rows`` with a struct ``_mix`` and a ``doc_id``, and their ``chance`` and whether they are ``drawn``.
+def drawn(rates: DataFrame, rows: DataFrame, seed: int = 7) -> DataFrame:
+    """``rows`` with a struct ``_mix`` and a ``doc_id``, their ``rate`` and how many ``copies`` of them are drawn.
 
-    A hash of the id decides, so a document has the same fate in every run.
-    Documents without words have no weight to fit and are drawn always.
+    Of a rate like 2.3, two copies are sure and a hash of the id decides on the
+    third, so a document has the same fate in every run, and rows that share an
+    id share it.  Documents without words have no weight to fit and are drawn once.
     """
-    chances = chances.select(*[F.col(c).alias(f"_{c}") for c in MARGINS], "chance")
+    rates = rates.select(*[F.col(c).alias(f"_{c}") for c in MARGINS], "rate")
     same = [F.col(f"_mix.{c}") == F.col(f"_{c}") for c in MARGINS]
     luck = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(chances, same, "left").drop(*[f"_{c}" for c in MARGINS]).withColumn(
-        "chance", F.when(F.col("_mix.n_tokens") > 0, F.coalesce("chance", F.lit(1.0))).otherwise(1.0)).withColumn(
-        "drawn", luck < F.col("chance"))
+    return rows.join(rates, same, "left").drop(*[f"_{c}" for c in MARGINS]).withColumn(
+        "rate", F.when(F.col("_mix.n_tokens") > 0, F.coalesce("rate", F.lit(1.0))).otherwise(1.0)).withColumn(
+        "copies", (F.floor("rate") + (luck < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
 
 
-def mix_documents(docs: DataFrame, power: float = POWER) -> DataFrame:
-    """Source, language, topic, tokens and chance of each document, and whether it is drawn."""
+def mix_documents(docs: DataFrame, power: float = POWER, budget: float = 1.0) -> DataFrame:
+    """Source, language, topic, tokens and rate of each document, and how many ``copies`` of it are drawn; no rows for no documents."""
     rows = written(with_topics(docs, learn_topics(docs)).select("doc_id", "_mix"), "mixed_documents")
-    return drawn(draw_chances(rows.select("_mix.*"), power), rows).select("doc_id", "_mix.*", "chance", "drawn")
+    return drawn(draw_rates(rows.select("_mix.*"), power, budget), rows).select("doc_id", "_mix.*", "rate", "copies")
 
 
-def draw_documents(docs: DataFrame, power: float = POWER) -> DataFrame:
-    """The drawn documents of ``docs``, with its columns; the texts aren't shuffled unless there are very many cells."""
+def draw_documents(docs: DataFrame, power: float = POWER, budget: float = 1.0) -> DataFrame:
+    """``docs`` as drawn, with its columns, each document as often as it has copies.
+
+    The texts aren't shuffled unless there are very many cells.
+    """
     rows = with_topics(docs, learn_topics(docs))
     flat = written(rows.select("_mix.*"), "mixed_documents")
-    return drawn(draw_chances(flat, power), rows).filter("drawn").select(*docs.columns)
+    some = drawn(draw_rates(flat, power, budget), rows).filter("copies > 0")
+    return some.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
 def run_mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents, with those drawn for a mix that lifts rare sources, languages and topics."""
+    """All documents, with how often each is drawn for a mix that lifts rare sources, languages and topics."""
     return mix_documents(read_documents(spark, base_dir))

@@ -194,11 +194,11 @@ def test_raking_meets_the_targets(docs):
 def test_every_source_has_its_own_target(spark, monkeypatch):
     """Equal sources are drawn alike, however many there are, and raking in Spark finds the same chances."""
     equal = spark.range(500).select(F.format_string("s%03d", "id").alias("source"), F.lit("en").alias("lang"), F.lit("0").alias("topic"), F.lit(10).alias("n_tokens"))
-    assert [r.chance for r in mixing.draw_chances(equal).collect()] == pytest.approx([1.0] * 500)
+    assert [r.rate for r in mixing.draw_rates(equal).collect()] == pytest.approx([1.0] * 500)
     mixed = spark.range(60).selectExpr("concat('s', id % 5) source", "if(id % 7 < 3, 'en', 'fr') lang", "string(id % 3) topic", "1 + id * id % 50 n_tokens")
-    here = {r[:3]: r.chance for r in mixing.draw_chances(mixed).collect()}
+    here = {r[:3]: r.rate for r in mixing.draw_rates(mixed).collect()}
     monkeypatch.setattr(mixing, "CELLS", 0)
-    assert {r[:3]: r.chance for r in mixing.draw_chances(mixed).collect()} == pytest.approx(here, abs=1e-6)
+    assert {r[:3]: r.rate for r in mixing.draw_rates(mixed).collect()} == pytest.approx(here, abs=1e-5)
 
 
 def test_neighbours(spark):
@@ -258,6 +258,24 @@ def test_tool_calls_without_identifier(spark):
     assert sorted(found, key=str) == [(1, 0, "a", "ok"), (1, 1, None, "no identifier"), (1, 2, None, "no identifier"), (None, None, "a", "no identifier")]
 
 
+def test_mix_reaches_its_targets(spark):
+    """Over made-up documents, drawn shares are those wanted for every source, language and topic, and a stray document changes little."""
+    rng = random.Random(6)
+    pick = lambda: (rng.choices(["a", "b", "c", "d"], [70, 20, 9, 1])[0], rng.choices(["en", "fr"], [9, 1])[0])
+    # the words don't depend on the language, or the targets of topics and languages would contradict each other
+    made = [(k, " ".join(rng.choices(WORDS[rng.choice(["en", "fr"])], k=rng.randint(5, 40))), lang, source) for k, (source, lang) in enumerate(pick() for _ in range(12000))]
+    total = {}
+    for name, more in (("made", []), ("stray", [(-1, "stray words", "xx", "once")])):
+        rows = mixing.mix_documents(spark.createDataFrame(made + more, "doc_id long, text string, lang string, source string")).toPandas()
+        total[name] = (rows["n_tokens"] * rows["copies"]).sum()
+        if not more:
+            for margin, goal in mixing.tempered_targets(rows).items():
+                reached = (rows["n_tokens"] * rows["copies"]).groupby(rows[margin]).sum() / total[name]
+                assert reached.to_dict() == pytest.approx(goal, rel=0.1, abs=0.005), margin
+            assert total[name] == pytest.approx(rows["n_tokens"].sum(), rel=0.01) and rows["copies"].max() > 1
+    assert total["stray"] == pytest.approx(total["made"], rel=0.01)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, simhash.near_duplicates, sharding.shard_documents, language.identify_languages, mixing.mix_documents):

@@ -49,5 +49,6 @@ def fitting(new: str, old: str, dtype: T.DecimalType) -> Column:
 def average_money(col: str) -> Column:
     """The average of a decimal(p, 2) column, rounded once, half up, to 2 places."""
     cents, n = F.sum(F.col(col) * 100).cast("decimal(38,0)"), F.count(col)
-    half_up = F.floor((F.abs(cents) * 2 + n) / (n * 2))
+    # divided as whole numbers: a decimal quotient would be rounded before this rounding
+    half_up = F.call_function("div", F.abs(cents) * 2 + n, (n * 2).cast("decimal(38,0)")).cast("decimal(20,0)")
     return F.when(n > 0, F.signum(cents).cast("int") * half_up / F.lit(100))

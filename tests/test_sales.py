@@ -92,3 +92,16 @@ def test_retention_leaves_whole_later_years(spark, sf001):
     assert sorted(r.anio for r in dropped.collect()) == [2020, 2021, 2022]
     left = spark.read.parquet(f"{out}/ventas_particionada").select(*sales.VENTAS_COLUMNS)
     assert rows_of(left) == rows_of(v.distinct().filter("year(fecha_venta) in (2023, 2024)"))
+
+
+def test_average_is_rounded_once(spark):
+    """Made-up amounts whose average lies just under half a cent, over more than a million rows, and odd cases."""
+    from decimal import Decimal
+
+    from cuadra.functions.money import average_money
+    rows = spark.range(4_000_000).select(F.when(F.col("id") < 1_999_999, 0.01).otherwise(0).cast("decimal(12,2)").alias("t"))
+    assert rows.agg(average_money("t")).first()[0] == 0
+    for amounts, average in ((["0.01", "0.00"], "0.01"), (["-0.01", "0.00"], "-0.01"), (["1.00", "1.01", "1.01"], "1.01"), ([None, "5.00"], "5.00")):
+        some = spark.createDataFrame([(a and Decimal(a),) for a in amounts], "t decimal(12,2)")
+        assert some.agg(average_money("t")).first()[0] == Decimal(average)
+    assert some.limit(0).agg(average_money("t")).first()[0] is None

@@ -85,3 +85,15 @@ def test_in_and_exists_forms_agree(spark, sf001):
     exists = retail.big_order_customers_exists(clientes, pedidos)
     assert rows_of(exists) == rows_of(retail.big_order_customers(clientes, pedidos))
     assert "LeftSemi" in exists._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranks_do_not_depend_on_reused_exchanges(spark):
+    """Made-up distinct values keep distinct ranks when Spark computes every exchange anew."""
+    from cuadra.operators.ranking import global_rank, number_rows
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(300_000).selectExpr("xxhash64(id) AS v")
+        for ranked in (global_rank(df, "v", "r"), number_rows(df, ["v"], "r")):
+            assert ranked.select("r").distinct().count() == 300_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -26,7 +26,7 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
 def apply_deltas(df: DataFrame, deltas: DataFrame, keys: Sequence[str], col: str, delta_col: str = "delta") -> DataFrame:
     """``SET col = col + delta WHERE key = k`` for a table of deltas; several deltas of a key add up."""
     summed = deltas.groupBy(*keys).agg(F.sum(delta_col).alias("_delta"))
-    out = df.join(summed, list(keys), "left")
+    out = df.join(summed.hint("merge"), list(keys), "left")
     return out.withColumn(col, (F.col(col) + F.coalesce(F.col("_delta"), F.lit(0))).cast(df.schema[col].dataType)) \
         .drop("_delta").select(*df.columns)
 

@@ -4,17 +4,22 @@ An order awaiting fulfilment is confirmed when it has lines, every line is
 complete and every product it needs still has the stock after the orders
 confirmed before it; otherwise it is rejected whole and takes nothing.
 
-Decisions use a fixed point: start with every order accepted; in each round
-a line fits when the product's stock covers it after the earlier orders
-accepted in the previous round (a running sum per product), and an order is
-accepted when all its lines fit.  An order's decision depends only on earlier
-orders, so round ``r`` settles at least the first ``r`` orders and the fixed
-point is the serial result.  Each round is written out to cut the lineage.
+Decisions are taken in rounds, each over the orders still open.  What is left
+of a product for an order lies between its stock after the earlier orders
+that are confirmed, and that after the open ones as well.  An order that asks
+for more than the first is rejected, and one whose lines all fit into the
+second is confirmed.  The first open order is always decided, so the rounds
+end, with the result of serial order.  Each round is written out to cut the
+lineage.
+
+Every table here grows with the orders.  Joins therefore shuffle both sides
+(the hint ``merge``): Spark takes the size of a compressed file for that of its
+rows and would send large tables through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,16 +32,10 @@ from cuadra.sources.tables import distinct_rows, read_table
 
 def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame, workdir: str,
                   status: str = "Procesando", max_rounds: int | None = None):
-    """Confirm orders in ``status`` against stock.  Returns ``(result, products, orders, lines, rounds)``.
-
-    Round 1 takes every order that fits alone as accepted.  An order whose
-    decision changes frees or takes stock of its products, so each later
-    round weighs only the lines of those products again.  Once no decision
-    changes, the result is that of serial order.
-    """
+    """Confirm orders in ``status`` against stock.  Returns ``(result, products, orders, lines, rounds)``."""
     spark = pedidos.sparkSession
-    orders = distinct_rows(pedidos).filter(equals_clean("estado", status)).select("pedido_id")
-    products = distinct_rows(productos).select("producto_id", "stock")
+    orders = distinct_rows(pedidos).filter(equals_clean("estado", status)).select("pedido_id").hint("merge")
+    products = distinct_rows(productos).select("producto_id", "stock").hint("merge")
     lines = distinct_rows(detalle).join(orders, "pedido_id", "left_semi").join(
         products.withColumn("_known", F.lit(True)), "producto_id", "left")
     line_ok = ((F.col("cantidad").isNotNull() & (F.col("cantidad") > 0)) & F.col("precio_unitario").isNotNull()
@@ -47,46 +46,23 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     candidates = orders.join(per_order, "pedido_id", "left").withColumn(
         "_cand", F.coalesce(F.col("_complete"), F.lit(False)))
     candidates.write.parquet(f"{workdir}/orders")
-    candidates = spark.read.parquet(f"{workdir}/orders")
+    candidates = spark.read.parquet(f"{workdir}/orders").hint("merge")
     demand = (lines.join(candidates.filter("_cand").select("pedido_id"), "pedido_id", "left_semi")
               .groupBy("pedido_id", "producto_id").agg(F.sum("cantidad").cast("bigint").alias("demanda"), F.first("stock").alias("stock")))
-    alone = demand.groupBy("pedido_id").agg(F.bool_and(F.col("demanda") <= F.col("stock")).alias("_fits_alone"))
-    demand = demand.join(alone.filter("_fits_alone").select("pedido_id"), "pedido_id", "left_semi")
     demand.write.parquet(f"{workdir}/demand")
     demand = spark.read.parquet(f"{workdir}/demand")
-    prior = Window.partitionBy("producto_id").orderBy("pedido_id").rowsBetween(Window.unboundedPreceding, -1)
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{workdir}/{name}")
-        return spark.read.parquet(f"{workdir}/{name}")
-
-    lines_now, touched, rounds = demand.withColumn("_fits", F.lit(True)).withColumn("ok", F.lit(True)), None, 0
-    while touched is None or not touched.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        used = F.coalesce(F.sum(F.when(F.col("ok"), F.col("demanda")).otherwise(F.lit(0))).over(prior), F.lit(0))
-        again = lines_now if touched is None else lines_now.join(touched, "producto_id", "left_semi")
-        weighed = again.withColumn("_fits", F.col("demanda") <= F.col("stock") - used)
-        if touched is not None:
-            weighed = weighed.unionByName(lines_now.join(touched, "producto_id", "left_anti"))
-        orders_now = weighed.groupBy("pedido_id").agg(F.bool_and("_fits").alias("_ok"))
-        lines_now = save(weighed.join(orders_now, "pedido_id").select(
-            "pedido_id", "producto_id", "demanda", "stock", "_fits", F.col("_ok").alias("ok"),
-            (F.col("ok") != F.col("_ok")).alias("_changed")), f"round_{rounds:04d}")
-        touched = save(lines_now.filter("_changed").select("producto_id").distinct(), f"products_{rounds:04d}")
-        lines_now = lines_now.drop("_changed")
-    accepted = lines_now.select("pedido_id", "ok").distinct()
+    decided, rounds = decide_orders(demand, f"{workdir}/rounds", max_rounds)
+    accepted = decided.filter("ok").select("pedido_id", "ok").distinct()
     result = candidates.join(accepted, "pedido_id", "left").select(
         "pedido_id", F.coalesce(F.col("ok"), F.lit(False)).alias("confirmado"),
         F.when(F.coalesce(F.col("ok"), F.lit(False)), F.col("_total")).alias("total"))
     result.write.parquet(f"{workdir}/result")
     result = spark.read.parquet(f"{workdir}/result")
-    confirmed = result.filter("confirmado").select("pedido_id")
+    confirmed = result.filter("confirmado").select("pedido_id").hint("merge")
     taken = (demand.join(confirmed, "pedido_id", "left_semi")
              .select("producto_id", (-F.col("demanda")).alias("delta")))
     new_products = mutate.apply_deltas(distinct_rows(productos), taken, ["producto_id"], "stock")
-    res = result.select("pedido_id", F.col("confirmado").alias("_c"), F.col("total").alias("_t"))
+    res = result.select("pedido_id", F.col("confirmado").alias("_c"), F.col("total").alias("_t")).hint("merge")
     new_orders = mutate.update_where(
         distinct_rows(pedidos).join(res, "pedido_id", "left"), F.col("_c"),
         {"estado": F.lit("CONFIRMADO"), "total": fitting("_t", "total", pedidos.schema["total"].dataType)},
@@ -96,6 +72,38 @@ def fulfil_orders(productos: DataFrame, pedidos: DataFrame, detalle: DataFrame,
     return result, new_products, new_orders, subtotals, rounds
 
 
+def decide_orders(demand: DataFrame, path: str, max_rounds: int | None = None) -> tuple[DataFrame, int]:
+    """Whether each order gets all it asks for (``ok``) when they are served by ascending id, and the number of rounds.
+
+    ``demand`` has one row for each order and product: ``pedido_id``,
+    ``producto_id``, ``demanda`` and the product's ``stock``.  The decisions
+    have a row for each of these and round in which the order was open; ``ok``
+    is null in all but the last.
+    """
+    spark = demand.sparkSession
+    earlier = Window.partitionBy("producto_id").orderBy("pedido_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("pedido_id")
+
+    def asked(by: Column) -> Column:
+        return F.coalesce(F.sum(F.when(by, F.col("demanda"))).over(earlier), F.lit(0))
+
+    ok, left = F.col("ok"), F.col("queda")
+    now = demand.select("pedido_id", "producto_id", "demanda", F.col("stock").cast("bigint").alias("queda"),
+                        F.lit(None).cast("boolean").alias("ok"))
+    schema, rounds = now.schema, 0
+    while rounds == 0 or not now.filter(ok.isNull()).isEmpty():
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"orders still open after {max_rounds} rounds")
+        weighed = now.withColumns({"queda": left - asked(ok), "_abiertos": asked(ok.isNull())}).filter(ok.isNull())
+        weighed.withColumn("ok", F.when(F.bool_or(F.col("demanda") > left).over(order), F.lit(False)).when(
+            F.bool_and(F.col("demanda") <= left - F.col("_abiertos")).over(order), F.lit(True))) \
+            .drop("_abiertos").write.parquet(f"{path}/round={rounds}")
+        # those rejected take nothing and are left out from here on
+        now = spark.read.schema(schema).parquet(f"{path}/round={rounds}").filter(ok.isNull() | ok)
+    return spark.read.schema(schema).parquet(path), rounds
+
+
 def run_fulfil_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "fulfil_orders")
     result, products, orders, lines, _ = fulfil_orders(

@@ -19,6 +19,21 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def written_plans(monkeypatch, job) -> list[str]:
+    """The plans of all tables that ``job`` writes as Parquet."""
+    from pyspark.sql import DataFrameWriter
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        parquet(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", write)
+        job()
+    return plans
+
+
 def rows_of(df) -> Counter:
     return Counter(tuple(r) for r in df.collect())
 

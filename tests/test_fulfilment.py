@@ -8,6 +8,7 @@ from cuadra.session import run_dir
 from cuadra.sources.schemas import DETALLE_PEDIDOS, PEDIDOS, PRODUCTOS
 from cuadra.sources.tables import read_table
 from tests import serial_model
+from tests.helpers import written_plans
 
 
 def rows(spark, b, name):
@@ -57,3 +58,8 @@ def test_written_order_snapshots_are_read_with_the_declared_schema(spark, sf0001
     confirmed.write.parquet(f"{out}/confirmed/pedidos.parquet")
     for name in ("totals", "confirmed"):
         assert read_table(spark, f"{out}/{name}", "pedidos").filter("total is not null").collect()
+
+
+def test_no_table_goes_through_the_driver(spark, sf0001, monkeypatch):
+    plans = written_plans(monkeypatch, lambda: fulfilment.run_fulfil_orders(spark, sf0001))
+    assert len(plans) > 6 and not [p for p in plans if "BroadcastExchange" in p]

@@ -303,13 +303,14 @@ def append_order_batch(batch: DataFrame, lines: DataFrame, target: DataFrame, cl
     customer is unknown, or one of its lines lacks a quantity or a price or
     names an unknown product.  An order without lines can load.
     """
-    there = target.select("pedido_id").distinct().withColumn("_ya", F.lit(True))
-    customers = clientes.select("cliente_id").distinct().withColumn("_cliente", F.lit(True))
-    products = productos.select("producto_id").distinct().withColumn("_producto", F.lit(True))
+    # all of these grow with the shop, so none is sent to every task through the driver
+    there = target.select("pedido_id").distinct().withColumn("_ya", F.lit(True)).hint("merge")
+    customers = clientes.select("cliente_id").distinct().withColumn("_cliente", F.lit(True)).hint("merge")
+    products = productos.select("producto_id").distinct().withColumn("_producto", F.lit(True)).hint("merge")
     bad = (F.col("cantidad").isNull() | F.col("precio_unitario").isNull()
            | (F.col("producto_id").isNotNull() & F.col("_producto").isNull()))
     per_order = lines.join(products, "producto_id", "left").groupBy("pedido_id").agg(
-        F.count(F.lit(1)).alias("lineas"), F.bool_or(bad).alias("_mala"))
+        F.count(F.lit(1)).alias("lineas"), F.bool_or(bad).alias("_mala")).hint("merge")
     reason = (F.when(F.col("_ya").isNotNull(), F.lit("ya_cargado"))
               .when(F.col("cliente_id").isNotNull() & F.col("_cliente").isNull(), F.lit("cliente_inexistente"))
               .when(F.col("_mala"), F.lit("linea_invalida")))
@@ -353,7 +354,8 @@ def load_order_batch(batch: DataFrame, lines: DataFrame, clientes: DataFrame, pr
         folder = run_dir(spark, "order_batch")
         append_order_batch(batch, lines, commits.read_table(spark, store, "pedidos", batch.schema), clientes, productos).write.parquet(folder)
         outcome = spark.read.schema(OUTCOME).parquet(folder)
-        loaded, rejected = outcome.filter("cargado").select("pedido_id"), outcome.filter("not cargado").select("pedido_id", "motivo")
+        loaded = outcome.filter("cargado").select("pedido_id").hint("merge")
+        rejected = outcome.filter("not cargado").select("pedido_id", "motivo").hint("merge")
         commits.write_tables(spark, store, run, {
             "detalle_pedidos": lines.join(loaded, "pedido_id", "left_semi"), "pedidos": batch.join(loaded, "pedido_id", "left_semi"),
             "detalle_rechazado": lines.join(rejected, "pedido_id"), "pedidos_rechazados": batch.join(rejected, "pedido_id"), "lotes": outcome})
@@ -366,7 +368,8 @@ def split_orders(pedidos: DataFrame, detalle: DataFrame, split: dt.datetime = dt
     orders, lines, loaded_at = distinct_rows(pedidos), distinct_rows(detalle), F.col("cargado_en")
     moment = lambda t: F.lit(t).cast("timestamp_ntz")
     target, batch = orders.filter(loaded_at < moment(split)), orders.filter(loaded_at >= moment(since))
-    return target, lines.join(target, "pedido_id", "left_semi"), batch, lines.join(batch, "pedido_id", "left_semi")
+    of = lambda some: lines.join(some.hint("merge"), "pedido_id", "left_semi")
+    return target, of(target), batch, of(batch)
 
 
 def run_append_order_batch(spark: SparkSession, base_dir: str) -> DataFrame:

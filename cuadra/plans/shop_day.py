@@ -20,7 +20,7 @@ STOCK = T.StructType([T.StructField("producto_id", T.LongType()), T.StructField(
 def stock_report(productos: DataFrame, confirmed_lines: DataFrame) -> DataFrame:
     """Per product: stock before, confirmed orders that contain it, units they take, and stock after (null if unknown before)."""
     sold = confirmed_lines.groupBy("producto_id").agg(
-        F.count_distinct("pedido_id").alias("pedidos"), F.sum("cantidad").cast("long").alias("vendido"))
+        F.count_distinct("pedido_id").alias("pedidos"), F.sum("cantidad").cast("long").alias("vendido")).hint("merge")
     number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
     return productos.select("producto_id", F.col("stock").alias("stock_inicial")).join(sold, "producto_id", "left").select(
         "producto_id", "stock_inicial", number("pedidos").alias("pedidos"), number("vendido").alias("vendido"),
@@ -43,7 +43,8 @@ def shop_day(clientes: DataFrame, batch: DataFrame, lines: DataFrame, store: str
         productos, target = table("productos", PRODUCTOS), table("pedidos", PEDIDOS)
         append_order_batch(batch, lines, target, clientes, productos).write.parquet(f"{folder}/lote")
         outcome = spark.read.parquet(f"{folder}/lote")
-        loaded, rejected = outcome.filter("cargado").select("pedido_id"), outcome.filter("not cargado").select("pedido_id", "motivo")
+        loaded = outcome.filter("cargado").select("pedido_id").hint("merge")
+        rejected = outcome.filter("not cargado").select("pedido_id", "motivo").hint("merge")
         orders = target.unionByName(batch.join(loaded, "pedido_id", "left_semi"))
         all_lines = table("detalle_pedidos", DETALLE_PEDIDOS).unionByName(lines.join(loaded, "pedido_id", "left_semi"))
         _, new_products, new_orders, confirmed, _ = fulfil_orders(productos, orders, all_lines, f"{folder}/surtido")

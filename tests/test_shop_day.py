@@ -9,7 +9,7 @@ from cuadra.plans import loads, shop_day
 from cuadra.sources.schemas import CLIENTES, DETALLE_PEDIDOS, PEDIDOS, PRODUCTOS
 from cuadra.sources.tables import read_table
 from tests import serial_model
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import rows_of, sql_rows, written_plans
 from tests.test_loads import stopped_after, store_rows
 
 
@@ -58,3 +58,8 @@ def test_a_stopped_day_can_be_repeated(spark, tmp_path, monkeypatch):
         assert sum(after["detalle_pedidos"].values()) == 2
         ends.append(after)
     assert all(e == ends[0] for e in ends)
+
+
+def test_no_table_goes_through_the_driver(spark, sf0001, monkeypatch):
+    plans = written_plans(monkeypatch, lambda: shop_day.run_shop_day(spark, sf0001))
+    assert len(plans) > 12 and not [p for p in plans if "BroadcastExchange" in p]

@@ -5,6 +5,7 @@ customer snapshots, id assignment and extracts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,18 +204,24 @@ def run_table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct non-null values, minimum and maximum (as text) of every column."""
+    """Rows, nulls, distinct non-null values, minimum and maximum (as text) of every column.
+
+    Distinct values are counted for each column by itself.  Counted together,
+    every row would be held once for each column, with all columns.
+    """
     out = None
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in df.columns:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.count_distinct(c).alias(f"d_{c}"),
-                     F.min(c).cast("string").alias(f"lo_{c}"), F.max(c).cast("string").alias(f"hi_{c}")]
+            aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.min(c).cast("string").alias(f"lo_{c}"),
+                     F.max(c).cast("string").alias(f"hi_{c}")]
         wide = df.agg(*aggs)
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulos"),
-                                   F.col(f"d_{c}").alias("distintos"), F.col(f"lo_{c}").alias("minimo"),
-                                   F.col(f"hi_{c}").alias("maximo")) for c in df.columns])
-        long = wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("filas"), F.inline(cells))
+                                   F.col(f"lo_{c}").alias("minimo"), F.col(f"hi_{c}").alias("maximo")) for c in df.columns])
+        distinct = reduce(DataFrame.unionByName, [
+            df.agg(F.count_distinct(c).alias("distintos")).select(F.lit(c).alias("column_name"), "distintos") for c in df.columns])
+        long = wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("filas"), F.inline(cells)).join(
+            distinct.hint("merge"), "column_name")
         out = long if out is None else out.unionByName(long)
     return out.select("table_name", "column_name", "filas", "nulos", "distintos", "minimo", "maximo")
 

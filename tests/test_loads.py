@@ -114,3 +114,10 @@ def test_order_batch_loads_once_and_whole(spark, sf0001, tmp_path, monkeypatch):
         assert not any(store_rows(spark, store, tables).values())
         assert rows_of(job()) == Counter(tuple(r) for r in first) and store_rows(spark, store, tables) == expected
     assert not stopped_after(monkeypatch, 7, lambda: loads.load_order_batch(orders, lines, clientes, productos, str(tmp_path / "last"), "a"))
+
+
+def test_profile_holds_no_row_more_than_once(spark, sf0001):
+    """Several distinct counts in one step would multiply the rows by the columns."""
+    from cuadra.sources.tables import read_table
+    plan = loads.column_profile({"pedidos": read_table(spark, sf0001, "pedidos")})._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan

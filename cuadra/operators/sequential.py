@@ -17,7 +17,8 @@ previous round until no decision changes.  A decision depends only on earlier
 requests, so round ``r`` settles at least the first ``r`` requests and the
 fixed point is the serial result.  Each round writes the decisions that it
 changes, which cuts the lineage and lets a lost executor recompute one round
-only.
+only.  Accounts and decisions grow with the batch, so they are joined by
+shuffling both sides (the hint ``merge``) and never go through the driver.
 """
 
 from __future__ import annotations
@@ -271,7 +272,7 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
         opens = book.select(*[F.lit(None).cast(first.schema[c].dataType).alias(c) for c in columns if c != "amt"], "amt",
                             F.lit(None).cast("boolean").alias("accepted"), "acct", F.lit(OPEN).alias("kind"), F.lit(-1).alias("_k"))
         both = opens.unionByName(legs)
-        return both.join(origins if touched is None else touched, "acct", "left_semi")
+        return both.join((origins if touched is None else touched).hint("merge"), "acct", "left_semi")
 
     book = save(accounts.select("acct", "amt"), "accounts")
     first = save(candidates.select(*columns), "candidates")
@@ -289,10 +290,10 @@ def serial_fixed_point(candidates: DataFrame, accounts: DataFrame, workdir: str,
         again = fold(events(now, touched).withColumnRenamed("accepted", "_prev"), order, ["dest", "moves", "origin", "_prev"], busy)
         turned = save(again.filter(F.col("accepted") != F.col("_prev")).select("rid", "dest", "moves", "origin"), f"turned/round={rounds}")
         odd = spark.read.parquet(f"{workdir}/turned").groupBy("rid").agg((F.count(F.lit(1)) % 2 == 1).alias("_odd"))
-        now = start.join(odd, "rid", "left").select(*columns, (F.col("accepted") != F.coalesce("_odd", F.lit(False))).alias("accepted"))
+        now = start.join(odd.hint("merge"), "rid", "left").select(*columns, (F.col("accepted") != F.coalesce("_odd", F.lit(False))).alias("accepted"))
     moved = now.filter(F.col("accepted") & moving).select(F.inline(F.array(
         F.struct(F.col("origin").alias("acct"), (-F.col("amt")).alias("_d")), F.struct(F.col("dest").alias("acct"), F.col("amt").alias("_d")))))
-    balances = book.join(moved.groupBy("acct").agg(F.sum("_d").alias("_d")), "acct", "left").select(
+    balances = book.join(moved.groupBy("acct").agg(F.sum("_d").alias("_d")).hint("merge"), "acct", "left").select(
         "acct", (F.col("amt") + F.coalesce(F.col("_d"), F.lit(0))).alias("balance"))
     return now.select("rid", "accepted"), balances, rounds
 

@@ -61,7 +61,7 @@ def settle_stream(stream: DataFrame, cuentas: DataFrame, root: str, checkpoint_d
         accounts = _snapshot(spark, root, batch_id, cuentas)
         requests = batch.select(*REQUEST_COLUMNS)
         if _exists(spark, f"{root}/decisions"):
-            done = spark.read.parquet(f"{root}/decisions").filter(F.col("lote") < batch_id).select("txn_id")
+            done = spark.read.parquet(f"{root}/decisions").filter(F.col("lote") < batch_id).select("txn_id").hint("merge")
             requests = requests.join(done, "txn_id", "left_anti")
         book = account_book(accounts)
         classified = classify_requests(requests, book)

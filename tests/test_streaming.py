@@ -11,7 +11,7 @@ from cuadra.session import run_dir
 from cuadra.sources.tables import read_table
 from cuadra.streaming import sales as stream_sales
 from cuadra.streaming import transfers as stream_transfers
-from tests.helpers import assert_same_as_sql, rows_of
+from tests.helpers import assert_same_as_sql, rows_of, written_plans
 
 
 def split_feed(src: str, folder: str, parts: int, order_col: str) -> list[str]:
@@ -112,3 +112,8 @@ def test_an_old_file_that_arrives_last_loses_no_row(spark, sf0001):
             q.awaitTermination()
     report = stream_sales.ingest_report(spark, f"{out}/t", f"{out}/r")
     assert sum(r.filas for r in report.collect()) == sales.distinct().count()
+
+
+def test_settlement_sends_no_table_through_the_driver(spark, sf0001, monkeypatch):
+    plans = written_plans(monkeypatch, lambda: stream_transfers.run_stream_transfer_settlement(spark, sf0001))
+    assert len(plans) > 4 and not [p for p in plans if "BroadcastExchange" in p]

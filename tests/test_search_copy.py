@@ -50,3 +50,15 @@ def test_searches_skip_files(spark, tmp_path, folder):
 def test_no_sales(spark, sf0001, tmp_path):
     search_copy.write_search_copy(read_table(spark, sf0001, "ventas").limit(0), str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "copia")).count() == 0
+
+
+def test_tasks_grow_with_the_table(spark, sf0001, tmp_path, monkeypatch):
+    """With at most 100 rows a task, the report deals its rows out to as many tasks as that takes, and stays the same."""
+    from cuadra.sources import tables
+    search_copy.write_search_copy(read_table(spark, sf0001, "ventas"), str(tmp_path))
+    copy = spark.read.parquet(str(tmp_path / "copia"))
+    before = rows_of(search_copy.search_report(copy))
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    report = search_copy.search_report(copy)
+    assert f"{-(-copy.count() // 100)}), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(report) == before

@@ -19,16 +19,21 @@ from cuadra.functions.money import average_money, money_sum
 from cuadra.operators import layout
 from cuadra.operators.ranking import distinct_top_k, top_n_per_group
 from cuadra.session import run_dir
-from cuadra.sources.tables import distinct_rows, read_table
+from cuadra.sources.tables import distinct_rows, read_table, tasks_for
 
 YEARS = (2020, 2021, 2022, 2023, 2024)
 VENTAS_COLUMNS = ["id", "fecha_venta", "cliente_id", "producto_id", "cantidad", "precio_unitario", "total",
                   "sucursal_id", "vendedor_id", "created_at"]
 
 
-def sale_rows(ventas: DataFrame, *columns: str) -> DataFrame:
-    """Each sale once, with only ``columns`` shuffled beside its id: rows with the same id are copies."""
-    return distinct_rows(ventas.select("id", *columns))
+def sale_rows(ventas: DataFrame, *columns: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each sale once, with only ``columns`` shuffled beside its id: rows with the same id are copies.
+
+    With ``by``, sales are dealt out by these columns to as many tasks as
+    their number takes, so a task holds few of them whatever the table's size.
+    """
+    rows = ventas.select("id", *columns)
+    return distinct_rows(rows.repartition(tasks_for(ventas), *by) if by else rows)
 
 
 # -- reports ----------------------------------------------------------------------------------------------
@@ -143,7 +148,7 @@ GROUP BY id HAVING count(*) > 1
 
 def monthly_branch_sales(ventas: DataFrame) -> DataFrame:
     """Rows, units, amount and distinct customers per branch and calendar month."""
-    rows = sale_rows(ventas, "sucursal_id", "fecha_venta", "cantidad", "total", "cliente_id")
+    rows = sale_rows(ventas, "sucursal_id", "fecha_venta", "cantidad", "total", "cliente_id", by=("id",))
     return rows.groupBy("sucursal_id", month_start("fecha_venta").alias("mes")).agg(
         F.count(F.lit(1)).alias("ventas"), F.sum("cantidad").cast("bigint").alias("unidades"),
         money_sum("total").alias("importe"), F.count_distinct("cliente_id").alias("clientes"))
@@ -160,10 +165,10 @@ FROM (SELECT DISTINCT * FROM ventas) GROUP BY 1, 2
 def customer_yearly_sales(ventas: DataFrame) -> DataFrame:
     """Per customer and year of sale: sales, amount, distinct products and last sale date.
 
-    Partial aggregation before the shuffle folds the hot customer's rows
-    map side, so its group is no heavier than any other after the exchange.
+    Sales are dealt out by customer and product, so each task sums up its
+    products of the hot customer before the customer's rows meet.
     """
-    rows = sale_rows(ventas, "cliente_id", "fecha_venta", "total", "producto_id")
+    rows = sale_rows(ventas, "cliente_id", "fecha_venta", "total", "producto_id", by=("cliente_id", "producto_id"))
     return rows.groupBy("cliente_id", F.year("fecha_venta").cast("int").alias("anio")).agg(
         F.count(F.lit(1)).alias("ventas"), money_sum("total").alias("importe"),
         F.count_distinct("producto_id").alias("productos"), F.max("fecha_venta").alias("ultima_venta"))
@@ -179,7 +184,7 @@ FROM (SELECT DISTINCT * FROM ventas) GROUP BY 1, 2
 
 def product_customer_reach(ventas: DataFrame) -> DataFrame:
     """Per product: distinct buying customers, sales rows, units and amount."""
-    rows = sale_rows(ventas, "producto_id", "cliente_id", "cantidad", "total")
+    rows = sale_rows(ventas, "producto_id", "cliente_id", "cantidad", "total", by=("producto_id", "cliente_id"))
     return rows.groupBy("producto_id").agg(
         F.count_distinct("cliente_id").alias("clientes_distintos"), F.count(F.lit(1)).alias("ventas"),
         F.sum("cantidad").cast("bigint").alias("unidades"), money_sum("total").alias("importe"))

@@ -105,3 +105,14 @@ def test_average_is_rounded_once(spark):
         some = spark.createDataFrame([(a and Decimal(a),) for a in amounts], "t decimal(12,2)")
         assert some.agg(average_money("t")).first()[0] == Decimal(average)
     assert some.limit(0).agg(average_money("t")).first()[0] is None
+
+
+def test_tasks_grow_with_the_sales(spark, sf0001, monkeypatch):
+    """With at most 100 rows a task, sales are dealt out to as many tasks as that takes, and the report stays the same."""
+    from cuadra.sources import tables
+    ventas = tables.read_table(spark, sf0001, "ventas")
+    before = rows_of(sales.customer_yearly_sales(ventas))
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    report = sales.customer_yearly_sales(ventas)
+    assert f"{-(-ventas.count() // 100)}), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(report) == before
